@@ -26,4 +26,5 @@ def pct(value: Column) -> Column:
     """Percentage with one decimal and a decimal point: 0.25 -> '+0.2%',
     0 -> '0.0%', -3.26 -> '-3.3%'. '+' only above zero."""
     sign = F.when(value > F.lit(0), F.lit("+")).otherwise(F.lit(""))
-    return F.concat(sign, F.format_number(value.cast("double"), "0.0"), F.lit("%"))
+    one_decimal = F.call_function("format_number", value.cast("double"), F.lit("0.0"))
+    return F.concat(sign, one_decimal, F.lit("%"))

@@ -102,6 +102,29 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
     return h.hexdigest()
 
 
+def write_json(spark: SparkSession, path: str, obj) -> None:
+    """Writes a small JSON document to any Hadoop-compatible file system."""
+    fs, p = _hadoop(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(obj, default=str).encode()))
+    finally:
+        out.close()
+
+
+def read_json(spark: SparkSession, path: str):
+    """Reads a small JSON document, or None when it does not exist."""
+    fs, p = _hadoop(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -156,15 +179,7 @@ class TableStore:
         v = self.latest_version(name) if version is None else version
         if v is None:
             return {}
-        fs, p = _hadoop(self.spark, f"{self.table_path(name)}/v{v:08d}.json")
-        if not fs.exists(p):
-            return {}
-        stream = fs.open(p)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
+        return read_json(self.spark, f"{self.table_path(name)}/v{v:08d}.json") or {}
 
     def write(self, df: DataFrame, name: str, meta: dict | None = None, partition_by=None) -> int:
         """Replaces a table whole by committing a new version; returns it.
@@ -175,12 +190,7 @@ class TableStore:
         existing = self._versions(name, committed_only=False)
         version = (existing[-1] + 1) if existing else 1
         if meta is not None:
-            fs, p = _hadoop(self.spark, f"{self.table_path(name)}/v{version:08d}.json")
-            out = fs.create(p, True)
-            try:
-                out.write(bytearray(json.dumps(meta, default=str).encode()))
-            finally:
-                out.close()
+            write_json(self.spark, f"{self.table_path(name)}/v{version:08d}.json", meta)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
