@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from vitrine.functions import formatting
 from vitrine.functions.rules import posicao_dia_semana, rotulo_mes
 
-_ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+
+def _zero_money():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def filter_month(vendas_temporais: DataFrame, month=0) -> DataFrame:
@@ -58,7 +60,7 @@ def sales_kpis(vendas_temporais: DataFrame, month=0) -> DataFrame:
         F.max("total_clientes_unicos").alias("_c"),
     )
     totals = per_day.agg(
-        F.coalesce(F.sum("_r"), _ZERO_MONEY).cast("decimal(38,2)").alias("receita"),
+        F.coalesce(F.sum("_r"), _zero_money()).cast("decimal(38,2)").alias("receita"),
         F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("vendas"),
         F.coalesce(
             F.sum(F.when(F.col("data_venda").isNotNull(), F.col("_c"))), F.lit(0)
@@ -74,7 +76,7 @@ def revenue_by_day(vendas_temporais: DataFrame, month=0) -> DataFrame:
         filter_month(vendas_temporais, month)
         .where(F.col("data_venda").isNotNull())
         .groupBy("data_venda")
-        .agg(F.coalesce(F.sum("receita_total"), _ZERO_MONEY).cast("decimal(38,2)").alias("receita_total"))
+        .agg(F.coalesce(F.sum("receita_total"), _zero_money()).cast("decimal(38,2)").alias("receita_total"))
         .orderBy("data_venda")
     )
 
@@ -85,7 +87,7 @@ def revenue_by_weekday(vendas_temporais: DataFrame, month=0) -> DataFrame:
         filter_month(vendas_temporais, month)
         .where(F.col("dia_semana_nome").isNotNull())
         .groupBy("dia_semana_nome")
-        .agg(F.coalesce(F.sum("receita_total"), _ZERO_MONEY).cast("decimal(38,2)").alias("receita_total"))
+        .agg(F.coalesce(F.sum("receita_total"), _zero_money()).cast("decimal(38,2)").alias("receita_total"))
         .select("dia_semana_nome", posicao_dia_semana(F.col("dia_semana_nome")).alias("posicao"), "receita_total")
         .orderBy("posicao")
     )
@@ -108,7 +110,7 @@ def customer_kpis(clientes_segmentacao: DataFrame) -> DataFrame:
     return clientes_segmentacao.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(vip).alias("n_vip"),
-        F.coalesce(F.sum(F.when(vip, F.col("receita_total"))), _ZERO_MONEY).cast("decimal(38,2)").alias("rec_vip"),
+        F.coalesce(F.sum(F.when(vip, F.col("receita_total"))), _zero_money()).cast("decimal(38,2)").alias("rec_vip"),
         F.avg("ticket_medio").alias("ticket_med"),
     )
 
@@ -119,7 +121,7 @@ def customers_by_segment(clientes_segmentacao: DataFrame) -> DataFrame:
 
 def revenue_by_segment(clientes_segmentacao: DataFrame) -> DataFrame:
     return clientes_segmentacao.groupBy("segmento_cliente").agg(
-        F.coalesce(F.sum("receita_total"), _ZERO_MONEY).cast("decimal(38,2)").alias("receita_total")
+        F.coalesce(F.sum("receita_total"), _zero_money()).cast("decimal(38,2)").alias("receita_total")
     )
 
 
