@@ -85,19 +85,35 @@ def int_vendas_por_produto(silver_vendas: DataFrame) -> DataFrame:
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_r_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*["_r_" + k for k in keys])
+
+
 def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
     """Hourly sales mart: one row per (date, hour) with sales; NULL times form
-    one group. Calendar parts are derived from the date after aggregating,
-    so the shuffle carries two grouping keys instead of six."""
-    hourly = silver_vendas.groupBy(
-        F.col("data_venda_date").alias("data_venda"), "hora_venda"
-    ).agg(
+    one group.
+
+    Two distinct counts in one aggregate make Spark replicate every row once
+    per distinct column (Expand). Instead, sums and each distinct count are
+    separate aggregates over the same hours (each reads only its columns and
+    combines partially per task), joined on the hour afterwards: one row per
+    hour on each side. Calendar parts are derived from the date after
+    aggregating, so shuffles carry two grouping keys instead of six."""
+    keys = ["data_venda", "hora_venda"]
+    hours = silver_vendas.withColumnRenamed("data_venda", "_ts").withColumnRenamed("data_venda_date", "data_venda")
+    sums = hours.groupBy(*keys).agg(
         F.sum("receita_total").cast("decimal(38,2)").alias("receita_total"),
         F.sum("quantidade").alias("quantidade_total"),
-        F.count_distinct("id_venda").alias("total_vendas"),
-        F.count_distinct("id_cliente").alias("total_clientes_unicos"),
         F.count("receita_total").alias("_n"),
     )
+    sales = hours.groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
+    buyers = hours.groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
+    hourly = _null_safe_join(_null_safe_join(sums, sales, keys), buyers, keys)
     d = F.col("data_venda")
     return hourly.select(
         "data_venda",

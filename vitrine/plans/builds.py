@@ -9,6 +9,8 @@ by the same code and builds it otherwise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,24 @@ def _silver_quotes(spark, lake_root) -> DataFrame:
     )
 
 
+# silver_vendas is stored by calendar month: month filters and time-bounded
+# reads prune to the months they need, and every downstream scan gets many
+# files. The rebalance hint lets adaptive execution size the files and split
+# a month that holds a large share of all sales.
+SILVER_VENDAS_PARTITIONS = ["ano_venda", "mes_venda"]
+
+
+def store_silver_vendas(store: TableStore, df: DataFrame, name: str = "silver_vendas", meta=None) -> DataFrame:
+    """Replaces a silver sales table whole, partitioned by year and month."""
+    return store.store_and_read(
+        df.hint("rebalance", *SILVER_VENDAS_PARTITIONS), name, meta=meta, partition_by=SILVER_VENDAS_PARTITIONS
+    )
+
+
 def silver_sales_build(spark: SparkSession, lake_root: str) -> DataFrame:
     """Full build of silver_vendas from every raw sale, stored replaced whole."""
     store = TableStore.for_lake(spark, lake_root)
-    return store.store_and_read(_silver_vendas(spark, lake_root), "silver_vendas")
+    return store_silver_vendas(store, _silver_vendas(spark, lake_root))
 
 
 def silver_products_build(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -66,32 +82,33 @@ def product_sales_totals(spark: SparkSession, lake_root: str) -> DataFrame:
     return marts.int_vendas_por_produto(_silver_vendas(spark, lake_root))
 
 
-def _build_vendas_temporais(store: TableStore, silver_vendas: DataFrame) -> DataFrame:
-    return store.store_and_read(marts.vendas_temporais(silver_vendas), "vendas_temporais")
+def _build_vendas_temporais(store: TableStore, silver_vendas: DataFrame, meta=None) -> DataFrame:
+    return store.store_and_read(marts.vendas_temporais(silver_vendas), "vendas_temporais", meta=meta)
 
 
-def _build_clientes_segmentacao(store, silver_vendas, silver_clientes, vip, top_tier) -> DataFrame:
+def _build_clientes_segmentacao(store, silver_vendas, silver_clientes, vip, top_tier, meta=None) -> DataFrame:
     receita = marts.int_receita_por_cliente(silver_vendas, silver_clientes)
     return store.store_and_read(
         marts.clientes_segmentacao(receita, vip, top_tier),
         "clientes_segmentacao",
-        meta={"vip": vip, "top_tier": top_tier},
+        meta={**(meta or {}), "vip": vip, "top_tier": top_tier},
     )
 
 
-def _build_precos_competitividade(store, silver_produtos, silver_quotes, silver_vendas) -> DataFrame:
+def _build_precos_competitividade(store, silver_produtos, silver_quotes, silver_vendas, meta=None) -> DataFrame:
     return store.store_and_read(
         marts.precos_competitividade(
             silver_produtos, silver_quotes, marts.int_vendas_por_produto(silver_vendas)
         ),
         "precos_competitividade",
+        meta=meta,
     )
 
 
 def hourly_sales_mart_build(spark: SparkSession, lake_root: str) -> DataFrame:
     """Writes silver_vendas and stores the hourly mart vendas_temporais."""
     store = TableStore.for_lake(spark, lake_root)
-    sv = store.store_and_read(_silver_vendas(spark, lake_root), "silver_vendas")
+    sv = store_silver_vendas(store, _silver_vendas(spark, lake_root))
     return _build_vendas_temporais(store, sv)
 
 
@@ -101,7 +118,7 @@ def customer_segmentation_build(
     """Writes silver_vendas and silver_clientes and stores the customer
     segmentation mart clientes_segmentacao."""
     store = TableStore.for_lake(spark, lake_root)
-    sv = store.store_and_read(_silver_vendas(spark, lake_root), "silver_vendas")
+    sv = store_silver_vendas(store, _silver_vendas(spark, lake_root))
     sc = store.store_and_read(_silver_clientes(spark, lake_root), "silver_clientes")
     return _build_clientes_segmentacao(store, sv, sc, vip, top_tier)
 
@@ -154,16 +171,21 @@ def medallion_full_build(
     store = TableStore.for_lake(spark, lake_root)
     raw = {t: read_lake_table(spark, lake_root, t) for t in RAW_TABLES}
     register_bronze_views(spark, raw)
-    sv = store.store_and_read(layers.silver_vendas(spark.table("bronze_vendas")), "silver_vendas")
-    sc = store.store_and_read(layers.silver_clientes(spark.table("bronze_clientes")), "silver_clientes")
-    sp = store.store_and_read(layers.silver_produtos(spark.table("bronze_produtos")), "silver_produtos")
+    # Every table of one build carries its id, so later jobs can tell a
+    # complete, consistent build from tables replaced one by one.
+    meta = {"build": uuid.uuid4().hex}
+    sv = store_silver_vendas(store, layers.silver_vendas(spark.table("bronze_vendas")), meta=meta)
+    sc = store.store_and_read(layers.silver_clientes(spark.table("bronze_clientes")), "silver_clientes", meta=meta)
+    sp = store.store_and_read(layers.silver_produtos(spark.table("bronze_produtos")), "silver_produtos", meta=meta)
     sq = store.store_and_read(
-        layers.silver_preco_competidores(spark.table("bronze_preco_competidores")), "silver_preco_competidores"
+        layers.silver_preco_competidores(spark.table("bronze_preco_competidores")),
+        "silver_preco_competidores",
+        meta=meta,
     )
     gold = {
-        "vendas_temporais": _build_vendas_temporais(store, sv),
-        "clientes_segmentacao": _build_clientes_segmentacao(store, sv, sc, vip, top_tier),
-        "precos_competitividade": _build_precos_competitividade(store, sp, sq, sv),
+        "vendas_temporais": _build_vendas_temporais(store, sv, meta),
+        "clientes_segmentacao": _build_clientes_segmentacao(store, sv, sc, vip, top_tier, meta),
+        "precos_competitividade": _build_precos_competitividade(store, sp, sq, sv, meta),
     }
     tables = [
         ("silver", "silver_vendas", sv),
@@ -174,6 +196,31 @@ def medallion_full_build(
     return row_counts(spark, tables)
 
 
+LAYER_TABLES = [
+    "silver_vendas", "silver_clientes", "silver_produtos", "silver_preco_competidores",
+    "vendas_temporais", "clientes_segmentacao", "precos_competitividade",
+]
+
+
+def built_layers(spark: SparkSession, lake_root: str, vip=VIP_DEFAULT, top_tier=TOP_TIER_DEFAULT) -> dict:
+    """The stored silver and gold tables of one complete medallion build.
+
+    Reused when the newest version of all seven tables comes from the same
+    build with these thresholds (the warehouse is already keyed by the lake
+    files and the code); built afresh otherwise, for example after another
+    job replaced one of them. Bronze views are registered in either case."""
+    store = TableStore.for_lake(spark, lake_root)
+    metas = [store.meta(t) if store.exists(t) else {} for t in LAYER_TABLES]
+    builds = {m.get("build") for m in metas}
+    seg = metas[LAYER_TABLES.index("clientes_segmentacao")]
+    consistent = len(builds) == 1 and None not in builds and (seg.get("vip"), seg.get("top_tier")) == (vip, top_tier)
+    if consistent:
+        register_bronze_views(spark, {t: read_lake_table(spark, lake_root, t) for t in RAW_TABLES})
+    else:
+        medallion_full_build(spark, lake_root, vip, top_tier).collect()
+    return {t: store.read(t) for t in LAYER_TABLES}
+
+
 def row_counts(spark: SparkSession, tables) -> DataFrame:
     """(layer, table_name, row_count) for stored tables, in one Spark job."""
     parts = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
 from vitrine.operators import layers
-from vitrine.plans.builds import silver_sales_build
+from vitrine.plans.builds import silver_sales_build, store_silver_vendas
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.tables import TableStore
 
@@ -38,14 +38,14 @@ def incremental_load(store: TableStore, table: str, extract: DataFrame, full_ref
     the same extract changes nothing: the mark has moved past its rows."""
     silver_extract = layers.silver_vendas(layers.bronze_vendas(extract))
     if full_refresh or not store.exists(table):
-        return store.store_and_read(silver_extract, table, meta={"mode": "full"})
+        return store_silver_vendas(store, silver_extract, table, meta={"mode": "full"})
     state = store.read(table)
     mark = ops.high_water_mark(state)
     delta = ops.incremental_delta(silver_extract, mark).checkpoint(eager=True)
     if delta.isEmpty():
         return state
     merged = ops.incremental_upsert(state, delta, "id_venda")
-    return store.store_and_read(merged, table, meta={"mode": "incremental", "mark": str(mark)})
+    return store_silver_vendas(store, merged, table, meta={"mode": "incremental", "mark": str(mark)})
 
 
 def silver_sales_incremental_load(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -27,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 import vitrine
 from vitrine.sources.lake import lake_path
@@ -84,19 +85,30 @@ def code_digest() -> str:
 
 
 def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
-    """Hash of the lake folder and the size and modification time of every
-    file of its tables, from file-system metadata only (no data is read)."""
+    """Hash of the lake folder and the state of each table, from file-system
+    metadata only (no data is read). A single-file table contributes its size
+    and modification time; a folder written by a committed job contributes
+    its ``_SUCCESS`` marker's time, so the cost does not grow with the number
+    of files. Only a folder without a marker is listed file by file."""
     h = hashlib.sha1(lake_root.encode())
     for t in tables or sorted(LAKE_TABLES):
         fs, p = _hadoop(spark, lake_path(lake_root, t))
         if not fs.exists(p):
             h.update(f"{t}:absent".encode())
             continue
+        st = fs.getFileStatus(p)
+        if not st.isDirectory():
+            h.update(f"{t}:{st.getLen()}:{st.getModificationTime()}".encode())
+            continue
+        marker = _path(spark, f"{st.getPath().toString()}/_SUCCESS")
+        if fs.exists(marker):
+            h.update(f"{t}:{fs.getFileStatus(marker).getModificationTime()}".encode())
+            continue
         it = fs.listFiles(p, True)
         parts = []
         while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+            f = it.next()
+            parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
         for s in sorted(parts):
             h.update(s.encode())
     return h.hexdigest()
@@ -172,7 +184,13 @@ class TableStore:
         v = self.latest_version(name) if version is None else version
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, v))
+        stored = self.meta(name, v).get("schema")
+        if stored is None:
+            return self.spark.read.parquet(self.version_path(name, v))
+        # Partitioned versions: the stored schema fixes partition column types
+        # and restores the column order (partition columns are read last).
+        schema = T.StructType.fromJson(json.loads(stored))
+        return self.spark.read.schema(schema).parquet(self.version_path(name, v)).select(*schema.fieldNames())
 
     def meta(self, name: str, version: int | None = None) -> dict:
         """Run metadata stored with a committed version ({} if none)."""
@@ -189,6 +207,8 @@ class TableStore:
         """
         existing = self._versions(name, committed_only=False)
         version = (existing[-1] + 1) if existing else 1
+        if partition_by:
+            meta = dict(meta or {}, schema=df.schema.json())
         if meta is not None:
             write_json(self.spark, f"{self.table_path(name)}/v{version:08d}.json", meta)
         writer = df.write.mode("overwrite")

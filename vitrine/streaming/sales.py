@@ -12,6 +12,7 @@ from vitrine.operators import layers
 from vitrine.operators.history import high_water_mark
 from vitrine.operators.joins import bounded_broadcast
 from vitrine.operators.marts import VENDAS_TEMPORAIS_COLUMNS
+from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.tables import TableStore, read_json, write_json
 from vitrine.streaming.common import already_applied, lake_stream, upsert_batch
@@ -72,7 +73,7 @@ def stream_sales_into_silver(
             result = kept_new.unionByName(kept_old.select(*state.columns)).unionByName(fresh.select(*state.columns))
         else:
             result = fresh
-        store.write(result, table, meta={"stream": checkpoint, "batch_id": int(batch_id)})
+        store_silver_vendas(store, result, table, meta={"stream": checkpoint, "batch_id": int(batch_id)})
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if trigger_available_now:
@@ -87,7 +88,7 @@ def sales_stream_to_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     warehouse, so each run starts from the full build."""
     store = TableStore(spark, TableStore.for_lake(spark, lake_root).scratch("sales_stream"))
     base = layers.silver_vendas(layers.bronze_vendas(read_lake_table(spark, lake_root, "vendas")))
-    store.write(base, "silver_vendas", meta={"mode": "full"})
+    store_silver_vendas(store, base, "silver_vendas", meta={"mode": "full"})
     q = stream_sales_into_silver(
         spark, store, lake_stream(spark, lake_root, "vendas_lote"), f"{store.root}/_checkpoints/silver_vendas"
     )
