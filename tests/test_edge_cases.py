@@ -154,3 +154,9 @@ def test_display_texts(spark):
     got = df.select(formatting.brl(F.col("m")), formatting.intbr(F.col("i")), formatting.pct(F.col("p"))).collect()
     assert [tuple(r) for r in got] == [("R$ 1.234.567,89", "1.234", "+0.2%"), ("R$ -5,50", "0", "0.0%"),
                                        (None, None, "-3.3%")]
+
+
+def test_display_columns_on_any_frame(spark):
+    df = spark.createDataFrame([(D("1000.5"), 12345, 3.25)], "m decimal(18,2), q bigint, p double")
+    r = dashboard.display_columns(df, money=["m"], ints=["q"], pcts={"p": "p_txt"}).first()
+    assert (r.m_fmt, r.q_fmt, r.p_txt) == ("R$ 1.000,50", "12.345", "+3.2%")

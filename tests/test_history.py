@@ -6,7 +6,6 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
-from vitrine.operators import layers
 from vitrine.plans.history import incremental_load, replay_history, snapshot_run
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS

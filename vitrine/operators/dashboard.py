@@ -217,16 +217,32 @@ def price_alerts(precos: DataFrame, categories=None) -> DataFrame:
     )
 
 
+def display_columns(df: DataFrame, money=None, ints=None, pcts=None, suffix: str = "_fmt") -> DataFrame:
+    """Adds Brazilian display text next to chosen columns of any mart: money
+    (``R$ 1.234,50``), whole numbers (``1.234``) and percentages (``+3.2%``).
+    ``money``, ``ints`` and ``pcts`` map a column to its text column's name,
+    or list columns whose text is named ``<column><suffix>``."""
+
+    def named(spec):
+        if not spec:
+            return {}
+        return dict(spec) if isinstance(spec, dict) else {c: c + suffix for c in spec}
+
+    texts = []
+    for fmt, spec in ((formatting.brl, money), (formatting.intbr, ints), (formatting.pct, pcts)):
+        texts += [fmt(F.col(c)).alias(out) for c, out in named(spec).items()]
+    return df.select("*", *texts)
+
+
 def display_formatting(precos: DataFrame) -> DataFrame:
     """Adds Brazilian display texts to every pricing mart row."""
-    return precos.select(
-        "produto_id",
-        "nome_produto",
-        "categoria",
-        "marca",
-        "nosso_preco",
-        formatting.brl(F.col("nosso_preco")).alias("preco_fmt"),
-        formatting.brl(F.col("receita_total")).alias("receita_fmt"),
-        formatting.intbr(F.col("quantidade_total")).alias("quantidade_fmt"),
-        formatting.pct(F.col("diferenca_percentual_vs_media")).alias("gap_fmt"),
+    shown = display_columns(
+        precos,
+        money={"nosso_preco": "preco_fmt", "receita_total": "receita_fmt"},
+        ints={"quantidade_total": "quantidade_fmt"},
+        pcts={"diferenca_percentual_vs_media": "gap_fmt"},
+    )
+    return shown.select(
+        "produto_id", "nome_produto", "categoria", "marca", "nosso_preco",
+        "preco_fmt", "receita_fmt", "quantidade_fmt", "gap_fmt",
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.sources.checkpoints import checkpointed
+
 # Largest key set broadcast to every task (rows of one or two id columns).
 BROADCAST_KEY_ROWS = 2_000_000
 
@@ -21,7 +23,7 @@ BROADCAST_KEY_ROWS = 2_000_000
 def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Materializes a key set and marks it for broadcast if it has at most
     ``max_rows`` rows; otherwise returns it unmarked."""
-    keys = keys.checkpoint(eager=True)
+    keys = checkpointed(keys)
     if keys.count() <= max_rows:
         return F.broadcast(keys)
     return keys

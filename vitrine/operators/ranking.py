@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.sources.checkpoints import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -23,7 +25,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     positioned = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     # Materialize once in the shared checkpoint folder: the range bounds of the
     # sort come from sampling, so two evaluations could place rows differently.
-    positioned = positioned.checkpoint(eager=True)
+    positioned = checkpointed(positioned)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sort: bounded by the partition count.

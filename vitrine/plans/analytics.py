@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import analytics as ops
 from vitrine.operators import approx, layers
+from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
 
 
@@ -89,6 +90,6 @@ def approx_top_products(spark: SparkSession, lake_root: str, percent: int = 1) -
     Sales are read once: the per-product units (one row per product) are
     materialized in the checkpoint folder, and the total is summed from that
     small table."""
-    per_product = approx.product_units(_t(spark, lake_root, "vendas")).checkpoint(eager=True)
+    per_product = checkpointed(approx.product_units(_t(spark, lake_root, "vendas")))
     total = per_product.agg(F.sum("quantidade_aprox")).first()[0]
     return approx.heavy_hitters(per_product, total, percent)

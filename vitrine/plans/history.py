@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import history as ops
 from vitrine.operators import layers
 from vitrine.plans.builds import silver_sales_build, store_silver_vendas
+from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.tables import TableStore
 
@@ -41,7 +42,7 @@ def incremental_load(store: TableStore, table: str, extract: DataFrame, full_ref
         return store_silver_vendas(store, silver_extract, table, meta={"mode": "full"})
     state = store.read(table)
     mark = ops.high_water_mark(state)
-    delta = ops.incremental_delta(silver_extract, mark).checkpoint(eager=True)
+    delta = checkpointed(ops.incremental_delta(silver_extract, mark))
     if delta.isEmpty():
         return state
     merged = ops.incremental_upsert(state, delta, "id_venda")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 import vitrine
+from vitrine.sources.checkpoints import checkpoint_folder
 from vitrine.sources.lake import lake_path
 from vitrine.sources.schemas import LAKE_TABLES
 
@@ -48,16 +49,13 @@ def _path(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for stored state: ``vitrine.warehouse.dir`` or
-    ``<spark.checkpoint.dir>/vitrine``. Fails when neither is set, because a
-    machine-local default would be wrong on a cluster."""
+    """The shared folder for stored state: ``vitrine.warehouse.dir`` when set,
+    else ``vitrine`` under the session's checkpoint folder (see
+    ``vitrine.sources.checkpoints``)."""
     explicit = spark.conf.get("vitrine.warehouse.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError("set spark.checkpoint.dir (or vitrine.warehouse.dir) to a shared folder")
-    return f"{ckpt.rstrip('/')}/vitrine"
+    return f"{checkpoint_folder(spark)}/vitrine"
 
 
 def _code_digest() -> str:

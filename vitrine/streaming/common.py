@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import conform
 from vitrine.sources.schemas import LAKE_TABLES
 from vitrine.sources.tables import TableStore
@@ -57,7 +58,7 @@ def upsert_batch(store: TableStore, table: str, updates: DataFrame, keys: list[s
     facts, such as one row per hour or per product and competitor."""
     if already_applied(store, table, stream, batch_id):
         return
-    updates = updates.checkpoint(eager=True)
+    updates = checkpointed(updates)
     if store.exists(table):
         current = store.read(table)
         u = updates.select(*keys)

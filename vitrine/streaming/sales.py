@@ -13,6 +13,7 @@ from vitrine.operators.history import high_water_mark
 from vitrine.operators.joins import bounded_broadcast
 from vitrine.operators.marts import VENDAS_TEMPORAIS_COLUMNS
 from vitrine.plans.builds import store_silver_vendas
+from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.tables import TableStore, read_json, write_json
 from vitrine.streaming.common import already_applied, lake_stream, upsert_batch
@@ -50,7 +51,7 @@ def stream_sales_into_silver(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, table, checkpoint, batch_id):
             return
-        batch = batch.checkpoint(eager=True)
+        batch = checkpointed(batch)
         t = F.col("data_venda")
         if mark is None:
             late_cond = F.lit(False)
