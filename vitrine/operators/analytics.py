@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import latest_quotes
-from vitrine.operators.joins import distinct_keys
+from vitrine.operators.joins import distinct_keys, null_safe_join
 
 
 def _revenue():
@@ -114,15 +114,6 @@ def customer_first_purchase_cohorts(vendas: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_r_" + k))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
-
-
 def revenue_by_category_month(silver_vendas: DataFrame, produtos: DataFrame) -> DataFrame:
     """Revenue, units and distinct sales per category and calendar month.
 
@@ -154,7 +145,7 @@ def revenue_by_category_month(silver_vendas: DataFrame, produtos: DataFrame) ->
         .agg(F.count_distinct("id_venda").alias("total_vendas"))
     )
     keys = ["ano_venda", "mes_venda", "categoria"]
-    return _null_safe_join(sums, distinct_sales, keys, "left").select(
+    return null_safe_join(sums, distinct_sales, keys, "left").select(
         *keys, "receita_total", "quantidade_total",
         F.coalesce(F.col("total_vendas"), F.lit(0)).cast("long").alias("total_vendas"),
     )

@@ -51,3 +51,23 @@ def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, max_rows: int
     marked = keys.select(col).withColumn(flag, F.lit(True))
     out = df.join(bounded_broadcast(marked, max_rows), col, "left")
     return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Joins on ``keys`` where NULL matches NULL (a NULL date or category is
+    a group of its own in the aggregates joined here). Spark plans the
+    NULL-safe equalities as ordinary join keys."""
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_r_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stacks DataFrames with the same columns, matched by name."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -24,6 +24,7 @@ from vitrine.functions.rules import (
     percent_gap,
     segmento_cliente,
 )
+from vitrine.operators.joins import null_safe_join
 from vitrine.operators.ranking import global_row_number
 
 CLIENTES_SEGMENTACAO_COLUMNS = [
@@ -85,15 +86,6 @@ def int_vendas_por_produto(silver_vendas: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_r_" + k))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*["_r_" + k for k in keys])
-
-
 def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
     """Hourly sales mart: one row per (date, hour) with sales; NULL times form
     one group.
@@ -113,7 +105,7 @@ def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
     )
     sales = hours.groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
     buyers = hours.groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
-    hourly = _null_safe_join(_null_safe_join(sums, sales, keys), buyers, keys)
+    hourly = null_safe_join(null_safe_join(sums, sales, keys), buyers, keys)
     d = F.col("data_venda")
     return hourly.select(
         "data_venda",

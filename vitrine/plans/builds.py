@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.rules import TOP_TIER_DEFAULT, VIP_DEFAULT
 from vitrine.operators import layers, marts
+from vitrine.operators.joins import union_all
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.tables import TableStore
@@ -229,7 +230,4 @@ def row_counts(spark: SparkSession, tables) -> DataFrame:
         )
         for layer, name, df in tables
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
