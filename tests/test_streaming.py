@@ -8,9 +8,16 @@ from vitrine.operators import history as ops
 from vitrine.operators import layers
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 from vitrine.sources.tables import TableStore
-from vitrine.streaming.common import lake_stream, upsert_batch
-from vitrine.streaming.quotes import LATEST_TABLE, start_latest_quotes_stream
-from vitrine.streaming.sales import hourly_mart_from_state, start_hourly_sales_streams, stream_sales_into_silver
+from vitrine.streaming.common import BatchLog, lake_stream, upsert_batch
+from vitrine.streaming.quotes import latest_quotes_view, start_latest_quotes_stream
+from vitrine.streaming.sales import (
+    compact_sales_stream,
+    hourly_mart_from_state,
+    late_rows_count,
+    silver_sales_view,
+    start_hourly_sales_streams,
+    stream_sales_into_silver,
+)
 from vitrine.operators.marts import vendas_temporais
 
 T0 = dt.datetime(2025, 6, 30, 12)
@@ -37,9 +44,10 @@ def test_sales_stream_restart_equals_incremental_load(spark):
     stream_sales_into_silver(spark, store, lake_stream(spark, lake, "vendas_lote"), ckpt).awaitTermination()
     _append(spark, lake, "vendas_lote", part2, VENDAS)  # arrives while the stream is stopped
     stream_sales_into_silver(spark, store, lake_stream(spark, lake, "vendas_lote"), ckpt).awaitTermination()
-    got = _bag(store.read("silver_vendas"), ["id_venda", "quantidade"])
+    got = _bag(silver_sales_view(spark, store, ckpt), ["id_venda", "quantidade"])
     assert got == [(1, 5), (2, 1), (3, 1), (3, 2)]
-    assert sum(r.linhas for r in store.read("silver_vendas_atrasadas").collect()) == 2
+    assert late_rows_count(spark, ckpt) == 2
+    assert _bag(compact_sales_stream(spark, store, ckpt), ["id_venda", "quantidade"]) == got
     expected = ops.incremental_upsert(
         layers.silver_vendas(spark.createDataFrame(base, VENDAS)),
         layers.silver_vendas(ops.incremental_delta(spark.createDataFrame(part1 + part2, VENDAS), T0)))
@@ -59,18 +67,17 @@ def test_replayed_batch_is_not_applied_twice(spark):
 
 def test_quote_stream_keeps_newest_across_restarts(spark):
     lake = tempfile.mkdtemp(prefix="lake-")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="st-"))
-    ckpt = f"{store.root}/_checkpoints/q"
+    ckpt = f"{tempfile.mkdtemp(prefix='st-')}/_checkpoints/q"
     _append(spark, lake, "preco_competidores",
             [(1, "A", D("10"), T0), (1, "A", D("10"), T0), (2, "B", D("5"), T0), (3, None, D("1"), T0)],
             PRECO_COMPETIDORES)
-    start_latest_quotes_stream(store, lake_stream(spark, lake, "preco_competidores"), ckpt).awaitTermination()
+    start_latest_quotes_stream(lake_stream(spark, lake, "preco_competidores"), ckpt).awaitTermination()
     # Late file: an older quote for key 1 and a newer one for key 2.
     _append(spark, lake, "preco_competidores",
             [(1, "A", D("99"), T0 - dt.timedelta(days=1)), (2, "B", D("6"), T0 + dt.timedelta(days=1)),
              (2, "B", None, T0 + dt.timedelta(days=1))], PRECO_COMPETIDORES)
-    start_latest_quotes_stream(store, lake_stream(spark, lake, "preco_competidores"), ckpt).awaitTermination()
-    got = {(r.id_produto, r.nome_concorrente): r.preco_concorrente for r in store.read(LATEST_TABLE).collect()}
+    start_latest_quotes_stream(lake_stream(spark, lake, "preco_competidores"), ckpt).awaitTermination()
+    got = {(r.id_produto, r.nome_concorrente): r.preco_concorrente for r in latest_quotes_view(spark, ckpt).collect()}
     assert got == {(1, "A"): D("10"), (2, "B"): D("6")}
 
 
@@ -87,3 +94,11 @@ def test_hourly_stream_restart_equals_batch_mart(spark):
     got = _bag(hourly_mart_from_state(store))
     expected = _bag(vendas_temporais(layers.silver_vendas(spark.createDataFrame(a + b, VENDAS))))
     assert got == expected
+
+
+def test_replayed_batch_rewrites_its_own_folder(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="log-"))
+    log.write(spark.createDataFrame([(1,), (2,)], "k int"), 0)
+    log.write(spark.createDataFrame([(1,), (2,)], "k int"), 0)
+    log.write(spark.createDataFrame([(3,)], "k int"), 1)
+    assert _bag(log.read("k int")) == [(1,), (2,), (3,)]

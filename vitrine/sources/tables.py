@@ -37,14 +37,14 @@ from vitrine.sources.schemas import LAKE_TABLES
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, p
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
@@ -90,7 +90,7 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
     of files. Only a folder without a marker is listed file by file."""
     h = hashlib.sha1(lake_root.encode())
     for t in tables or sorted(LAKE_TABLES):
-        fs, p = _hadoop(spark, lake_path(lake_root, t))
+        fs, p = hadoop_fs(spark, lake_path(lake_root, t))
         if not fs.exists(p):
             h.update(f"{t}:absent".encode())
             continue
@@ -98,7 +98,7 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
         if not st.isDirectory():
             h.update(f"{t}:{st.getLen()}:{st.getModificationTime()}".encode())
             continue
-        marker = _path(spark, f"{st.getPath().toString()}/_SUCCESS")
+        marker = hadoop_path(spark, f"{st.getPath().toString()}/_SUCCESS")
         if fs.exists(marker):
             h.update(f"{t}:{fs.getFileStatus(marker).getModificationTime()}".encode())
             continue
@@ -114,7 +114,7 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
 
 def write_json(spark: SparkSession, path: str, obj) -> None:
     """Writes a small JSON document to any Hadoop-compatible file system."""
-    fs, p = _hadoop(spark, path)
+    fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(obj, default=str).encode()))
@@ -124,7 +124,7 @@ def write_json(spark: SparkSession, path: str, obj) -> None:
 
 def read_json(spark: SparkSession, path: str):
     """Reads a small JSON document, or None when it does not exist."""
-    fs, p = _hadoop(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -154,7 +154,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str, committed_only: bool = True) -> list[int]:
-        fs, p = _hadoop(self.spark, self.table_path(name))
+        fs, p = hadoop_fs(self.spark, self.table_path(name))
         if not fs.exists(p):
             return []
         out = []
@@ -162,7 +162,7 @@ class TableStore:
             m = _VERSION.match(st.getPath().getName())
             if not m or not st.isDirectory():
                 continue
-            if committed_only and not fs.exists(_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")):
+            if committed_only and not fs.exists(hadoop_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")):
                 continue
             out.append(int(m.group(1)))
         return sorted(out)

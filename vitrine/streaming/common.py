@@ -4,11 +4,14 @@ Lake tables are read as file streams: every file that appears under the
 table's path is read once, and the stream's checkpoint remembers which files
 were consumed, so a restarted stream neither skips nor repeats a file.
 
-Micro-batch results are applied to versioned tables of a ``TableStore``
-inside ``foreachBatch``. Each applied batch commits a version tagged with
-its stream and batch id; when Spark replays a batch after a failure (the
-table saw it, the checkpoint did not), the tag shows it was applied and it
-is skipped.
+Micro-batch results leave ``foreachBatch`` in one of two ways. Output that
+grows with the data goes to a ``BatchLog``: each batch writes only its own
+rows to its own folder, and a replayed batch rewrites that folder, so the
+cost of a batch follows the batch and nothing is doubled. Small keyed state
+(one row per hour, say) is upserted into a versioned table whose versions
+are tagged with the stream and batch id; when Spark replays a batch after a
+failure (the table saw it, the checkpoint did not), the tag shows it was
+applied and it is skipped.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import conform
 from vitrine.sources.schemas import LAKE_TABLES
-from vitrine.sources.tables import TableStore
+from vitrine.sources.tables import TableStore, hadoop_fs, hadoop_path
 
 
 def lake_stream(spark: SparkSession, lake_root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,3 +70,39 @@ def upsert_batch(store: TableStore, table: str, updates: DataFrame, keys: list[s
     else:
         merged = updates
     store.write(merged, table, meta={"stream": stream, "batch_id": int(batch_id)})
+
+
+class BatchLog:
+    """Per-batch output of a stream, one folder per micro-batch.
+
+    A batch writes only its own rows, to ``<root>/batch=<id>``; replaying a
+    batch rewrites the same folder, and a folder counts only once its
+    ``_SUCCESS`` marker is committed. Readers take the committed batches, so
+    the cost of a batch is proportional to the batch, not to the table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
+
+    def committed(self) -> list[str]:
+        fs, p = hadoop_fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        folders = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch=") and fs.exists(
+                hadoop_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")
+            ):
+                folders.append(st.getPath().toString())
+        return sorted(folders)
+
+    def read(self, schema) -> DataFrame:
+        """Rows of every committed batch (an empty frame before the first)."""
+        folders = self.committed()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.history import HISTORY_KEYS
 from vitrine.sources.tables import TableStore
-from vitrine.streaming.common import lake_stream, upsert_batch
+from vitrine.streaming.common import BatchLog, lake_stream
 
 LATEST_TABLE = "cotacoes_atuais"
+QUOTE_COLUMNS = "id_produto bigint, nome_concorrente string, preco_concorrente decimal(18,2), data_coleta timestamp_ntz"
 
 
-def start_latest_quotes_stream(store: TableStore, quotes: DataFrame, checkpoint: str,
-                               trigger_available_now: bool = True):
+def _updates_log(spark: SparkSession, checkpoint: str) -> BatchLog:
+    return BatchLog(spark, f"{checkpoint}_atualizacoes")
+
+
+def start_latest_quotes_stream(quotes: DataFrame, checkpoint: str, trigger_available_now: bool = True):
     """Keeps the latest quote per key in the streaming state store (a max
     over (data_coleta, price), so a quote arriving out of time order never
-    overwrites a newer one, and identical rows collapse) and upserts the keys
-    each batch touched into ``cotacoes_atuais``. Rows with a NULL key or
-    time are ignored."""
+    overwrites a newer one, and identical rows collapse). Each batch logs
+    only the keys it changed, with their new latest quote; rows with a NULL
+    key or time are ignored."""
     keyed = quotes.where(
         F.col("id_produto").isNotNull() & F.col("nome_concorrente").isNotNull() & F.col("data_coleta").isNotNull()
     )
@@ -28,8 +32,10 @@ def start_latest_quotes_stream(store: TableStore, quotes: DataFrame, checkpoint:
         F.col("_l.data_coleta").alias("data_coleta"),
     )
 
+    log = _updates_log(quotes.sparkSession, checkpoint)
+
     def apply(batch, batch_id):
-        upsert_batch(store, LATEST_TABLE, batch, HISTORY_KEYS, checkpoint, batch_id)
+        log.write(batch, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if trigger_available_now:
@@ -37,12 +43,23 @@ def start_latest_quotes_stream(store: TableStore, quotes: DataFrame, checkpoint:
     return writer.start()
 
 
+def latest_quotes_view(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latest quote per key across all logged batches. Each logged row
+    is a running maximum, so the maximum over the log is the current one."""
+    log = _updates_log(spark, checkpoint).read(QUOTE_COLUMNS)
+    best = log.groupBy(*HISTORY_KEYS).agg(F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l"))
+    return best.select(
+        *HISTORY_KEYS,
+        F.col("_l.preco_concorrente").alias("preco_concorrente"),
+        F.col("_l.data_coleta").alias("data_coleta"),
+    )
+
+
 def quote_stream_latest(spark: SparkSession, lake_root: str) -> DataFrame:
     """Reads the quote table as a stream and returns the latest price per
-    product and competitor once every available file is consumed."""
+    product and competitor once every available file is consumed, committed
+    as the table cotacoes_atuais."""
     store = TableStore(spark, TableStore.for_lake(spark, lake_root).scratch("quote_stream"))
-    q = start_latest_quotes_stream(
-        store, lake_stream(spark, lake_root, "preco_competidores"), f"{store.root}/_checkpoints/{LATEST_TABLE}"
-    )
-    q.awaitTermination()
-    return store.read(LATEST_TABLE)
+    checkpoint = f"{store.root}/_checkpoints/{LATEST_TABLE}"
+    start_latest_quotes_stream(lake_stream(spark, lake_root, "preco_competidores"), checkpoint).awaitTermination()
+    return store.store_and_read(latest_quotes_view(spark, checkpoint), LATEST_TABLE)

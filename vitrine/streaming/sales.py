@@ -15,12 +15,17 @@ from vitrine.operators.marts import VENDAS_TEMPORAIS_COLUMNS
 from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
+from vitrine.sources.schemas import VENDAS
 from vitrine.sources.tables import TableStore, read_json, write_json
-from vitrine.streaming.common import already_applied, lake_stream, upsert_batch
+from vitrine.streaming.common import BatchLog, lake_stream, upsert_batch
 
 
-def _mark_literal(mark):
-    return F.lit(mark).cast("timestamp_ntz")
+def _arrivals_log(spark: SparkSession, checkpoint: str) -> BatchLog:
+    return BatchLog(spark, f"{checkpoint}_chegadas")
+
+
+def _late_log(spark: SparkSession, checkpoint: str) -> BatchLog:
+    return BatchLog(spark, f"{checkpoint}_atrasadas")
 
 
 def stream_sales_into_silver(
@@ -33,48 +38,40 @@ def stream_sales_into_silver(
 ):
     """Loads a stream of raw sale rows into a stored silver sales table.
 
-    The high-water mark is the newest data_venda of the stored table when
-    the stream first starts; it is saved in the checkpoint folder, so a
-    restarted stream keeps the same mark. Arriving rows at or before the
-    mark, or without a time, are dropped as late and counted per batch in
-    ``<table>_atrasadas``. Every other row is stored in silver form and
-    replaces the stored rows with its id that predate the stream (those
-    are exactly the rows at or before the mark); arriving rows never
-    replace each other. Each batch commits one table version."""
-    saved = read_json(spark, f"{checkpoint}/_mark.json")
+    When the stream first starts it fixes its base: the table's current
+    version and its high-water mark (the newest data_venda), saved in the
+    checkpoint folder so a restarted stream keeps both. Arriving rows at or
+    before the mark, or without a time, are dropped as late and counted per
+    batch. Every other row is kept in silver form in the stream's batch log;
+    it replaces the base rows with its id (all base rows lie at or before the
+    mark), and arriving rows never replace each other. A batch writes only
+    its own rows, so its cost follows the batch, not the table;
+    ``silver_sales_view`` reads the current table and
+    ``compact_sales_stream`` commits it as a new version."""
+    saved = read_json(spark, f"{checkpoint}/_base.json")
     if saved is None:
-        mark = high_water_mark(store.read(table)) if store.exists(table) else None
-        write_json(spark, f"{checkpoint}/_mark.json", {"mark": mark.isoformat(sep=" ") if mark else None})
+        base_version = store.latest_version(table)
+        mark = high_water_mark(store.read(table)) if base_version is not None else None
+        write_json(
+            spark,
+            f"{checkpoint}/_base.json",
+            {"version": base_version, "mark": mark.isoformat(sep=" ") if mark else None},
+        )
     else:
         mark = dt.datetime.fromisoformat(saved["mark"]) if saved["mark"] else None
+    arrived, late = _arrivals_log(spark, checkpoint), _late_log(spark, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(store, table, checkpoint, batch_id):
-            return
         batch = checkpointed(batch)
         t = F.col("data_venda")
-        if mark is None:
-            late_cond = F.lit(False)
-        else:
-            late_cond = t.isNull() | (t <= _mark_literal(mark))
-        late = batch.where(late_cond).agg(F.count(F.lit(1)).alias("linhas")).select(
-            F.lit(int(batch_id)).cast("long").alias("batch_id"), "linhas"
+        late_rows = F.lit(False) if mark is None else t.isNull() | (t <= F.lit(mark).cast("timestamp_ntz"))
+        late.write(
+            batch.where(late_rows).agg(F.count(F.lit(1)).alias("linhas")).select(
+                F.lit(int(batch_id)).cast("long").alias("batch_id"), "linhas"
+            ),
+            batch_id,
         )
-        upsert_batch(store, f"{table}_atrasadas", late, ["batch_id"], checkpoint, batch_id)
-        fresh = layers.silver_vendas(layers.bronze_vendas(batch.where(~late_cond)))
-        if store.exists(table):
-            state = store.read(table)
-            ids = fresh.where(F.col("id_venda").isNotNull()).select("id_venda").distinct()
-            if mark is None:
-                older = F.lit(False)
-            else:
-                older = t.isNull() | (t <= _mark_literal(mark))
-            kept_new = state.where(~older)
-            kept_old = state.where(older).join(bounded_broadcast(ids), "id_venda", "left_anti")
-            result = kept_new.unionByName(kept_old.select(*state.columns)).unionByName(fresh.select(*state.columns))
-        else:
-            result = fresh
-        store_silver_vendas(store, result, table, meta={"stream": checkpoint, "batch_id": int(batch_id)})
+        arrived.write(layers.silver_vendas(layers.bronze_vendas(batch.where(~late_rows))), batch_id)
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if trigger_available_now:
@@ -82,6 +79,35 @@ def stream_sales_into_silver(
     return writer.start()
 
 
+def silver_sales_view(spark: SparkSession, store: TableStore, checkpoint: str, table: str = "silver_vendas") -> DataFrame:
+    """The silver sales table as the stream has made it: base rows whose id
+    did not arrive, plus every arrived row. The arrived ids are broadcast
+    when their count is within bound, so the base is filtered in place."""
+    saved = read_json(spark, f"{checkpoint}/_base.json") or {"version": None}
+    arrived = _arrivals_log(spark, checkpoint).read(silver_vendas_schema(spark))
+    if saved["version"] is None:
+        return arrived
+    base = store.read(table, saved["version"])
+    ids = arrived.where(F.col("id_venda").isNotNull()).select("id_venda").distinct()
+    kept = base.join(bounded_broadcast(ids), "id_venda", "left_anti").select(*base.columns)
+    return kept.unionByName(arrived.select(*base.columns))
+
+
+def late_rows_count(spark: SparkSession, checkpoint: str) -> int:
+    """Arriving rows the stream dropped as late, over all batches."""
+    late = _late_log(spark, checkpoint).read("batch_id long, linhas long")
+    return late.agg(F.coalesce(F.sum("linhas"), F.lit(0))).first()[0]
+
+
+def compact_sales_stream(spark: SparkSession, store: TableStore, checkpoint: str, table: str = "silver_vendas") -> DataFrame:
+    """Commits the stream's current view as a new version of the table."""
+    return store_silver_vendas(store, silver_sales_view(spark, store, checkpoint, table), table, meta={"stream": checkpoint})
+
+
+def silver_vendas_schema(spark: SparkSession):
+    return layers.silver_vendas(spark.createDataFrame([], VENDAS)).schema
+
+
 def sales_stream_to_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     """Builds silver_vendas from every stored sale, then loads the next
     extract into it as a stream; returns the table once the stream has
@@ -90,11 +116,9 @@ def sales_stream_to_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     store = TableStore(spark, TableStore.for_lake(spark, lake_root).scratch("sales_stream"))
     base = layers.silver_vendas(layers.bronze_vendas(read_lake_table(spark, lake_root, "vendas")))
     store_silver_vendas(store, base, "silver_vendas", meta={"mode": "full"})
-    q = stream_sales_into_silver(
-        spark, store, lake_stream(spark, lake_root, "vendas_lote"), f"{store.root}/_checkpoints/silver_vendas"
-    )
-    q.awaitTermination()
-    return store.read("silver_vendas")
+    checkpoint = f"{store.root}/_checkpoints/silver_vendas"
+    stream_sales_into_silver(spark, store, lake_stream(spark, lake_root, "vendas_lote"), checkpoint).awaitTermination()
+    return compact_sales_stream(spark, store, checkpoint)
 
 
 def _hourly_sales_rows(raw: DataFrame) -> DataFrame:
