@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
-from vitrine.plans.history import incremental_load, replay_history, snapshot_run
+from vitrine.plans.history import PriceHistory, incremental_load, replay_history, snapshot_run
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 
@@ -48,15 +48,16 @@ def _q(spark, price, when=T0):
 def test_snapshot_versions_only_on_price_change(spark, store):
     for day, price in enumerate(["10", "10", None, "10"]):
         snapshot_run(store, "h", _q(spark, price, T0 + dt.timedelta(days=day)), dt.datetime(2025, 7, 1 + day))
-    h = store.read("h").orderBy("valid_from").collect()
+    h = PriceHistory(store, "h").read().orderBy("valid_from").collect()
     assert [(r.preco_concorrente, r.valid_from.day, r.valid_to.day if r.valid_to else None) for r in h] == [
         (D("10"), 1, 3), (None, 3, 4), (D("10"), 4, None)]
     assert h[0].data_coleta == T0  # an equal price keeps the stored collection time
     assert len({r.scd_id for r in h}) == 3 and all(r.updated_at == r.valid_from for r in h)
-    version = store.latest_version("h")
+    runs = PriceHistory(store, "h").runs.committed_ids()
     snapshot_run(store, "h", _q(spark, "99"), dt.datetime(2025, 7, 4))  # same as_of: already applied
     snapshot_run(store, "h", _q(spark, "99"), dt.datetime(2025, 7, 2))  # older as_of: never applied
-    assert store.latest_version("h") == version
+    assert PriceHistory(store, "h").runs.committed_ids() == runs
+    assert _rows(PriceHistory(store, "h").read()) == _rows(spark.createDataFrame(h, ops.HISTORY_SCHEMA))
 
 
 def test_latest_quote_prefers_time_then_price_with_nulls_lowest(spark):
@@ -72,7 +73,7 @@ def _brute_force_replay(spark, store, quotes):
     for d in dates:
         as_of = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
         snapshot_run(store, "full", quotes.where(F.col("data_coleta") < F.lit(as_of).cast("timestamp_ntz")), as_of)
-    return store.read("full")
+    return PriceHistory(store, "full").read()
 
 
 def _rows(df):
@@ -87,7 +88,7 @@ def test_replay_reads_one_day_per_run_and_resumes(spark, store, data_dir):
     first_dates = quotes.where(F.col("data_coleta") < F.lit(dt.datetime(2025, 5, 20)).cast("timestamp_ntz"))
     replay_history(store, "resumed", first_dates)
     assert _rows(replay_history(store, "resumed", quotes)) == full
-    history = store.read("replay")
+    history = PriceHistory(store, "replay").read()
     assert history.where(F.col("valid_to").isNull()).groupBy(*ops.HISTORY_KEYS).count().where("count > 1").count() == 0
 
 
@@ -96,3 +97,18 @@ def test_price_change_counts(spark):
             (1, "A", None, T0, "b", dt.datetime(2025, 5, 13), dt.datetime(2025, 5, 13), None)]
     r = ops.price_change_counts(spark.createDataFrame(rows, ops.HISTORY_SCHEMA)).first()
     assert (r.versoes, r.mudancas, r.primeiro_preco, r.preco_atual) == (2, 1, D("10"), None)
+
+
+def test_half_applied_run_is_invisible(spark, store):
+    history = PriceHistory(store, "h")
+    history.apply(_q(spark, "10"), dt.datetime(2025, 7, 1))
+    # A run whose files landed but whose job never committed (no _SUCCESS
+    # marker): readers still see the state after the first run.
+    stray = history.read().withColumn("valid_to", F.lit(dt.datetime(2025, 7, 2)).cast("timestamp_ntz"))
+    stray.withColumn("aberta", F.lit(False)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("aberta").parquet(
+        history.runs.folder(20250702000000))
+    assert [r.valid_to for r in history.read().collect()] == [None]
+    history.apply(_q(spark, "11"), dt.datetime(2025, 7, 2))
+    assert sorted((str(r.preco_concorrente), r.valid_to is None) for r in history.read().collect()) == [
+        ("10.00", False), ("11.00", True)]

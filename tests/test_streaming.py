@@ -8,7 +8,8 @@ from vitrine.operators import history as ops
 from vitrine.operators import layers
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 from vitrine.sources.tables import TableStore
-from vitrine.streaming.common import BatchLog, lake_stream, upsert_batch
+from vitrine.sources.tables import BatchLog
+from vitrine.streaming.common import lake_stream, upsert_batch
 from vitrine.streaming.quotes import latest_quotes_view, start_latest_quotes_stream
 from vitrine.streaming.sales import (
     compact_sales_stream,

@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.operators import history as ops
 from vitrine.operators import layers
 from vitrine.plans.builds import silver_sales_build, store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
-from vitrine.sources.tables import TableStore
+from vitrine.sources.tables import BatchLog, TableStore
 
 REPLAY_TABLE = "historico_precos_replay"
 
@@ -57,24 +58,66 @@ def silver_sales_incremental_load(spark: SparkSession, lake_root: str) -> DataFr
     return incremental_load(store, "silver_vendas", read_lake_table(spark, lake_root, "vendas_lote"))
 
 
+class PriceHistory:
+    """A stored type-2 price history, one folder per snapshot run.
+
+    A run reads only the open versions (one per key, left by the previous
+    run) and writes one folder: the versions it closed and the open versions
+    after it, split by the flag ``aberta``. Closed versions are written once
+    and never copied again, so a run costs what the catalogue holds, not what
+    the history has accumulated. A run's folder counts only once its
+    ``_SUCCESS`` marker is committed, so the history moves from one run to
+    the next atomically. The history is every committed run's closed
+    versions plus the last run's open versions."""
+
+    def __init__(self, store: TableStore, name: str):
+        self.spark = store.spark
+        self.runs = BatchLog(store.spark, f"{store.table_path(name)}/execucoes")
+
+    @staticmethod
+    def _run_id(as_of: dt.datetime) -> int:
+        return int(as_of.strftime("%Y%m%d%H%M%S"))
+
+    def _last_run(self) -> int | None:
+        ids = self.runs.committed_ids()
+        return ids[-1] if ids else None
+
+    def last_as_of(self) -> dt.datetime | None:
+        last = self._last_run()
+        return None if last is None else dt.datetime.strptime(str(last), "%Y%m%d%H%M%S")
+
+    def _open(self) -> DataFrame:
+        last = self._last_run()
+        if last is None:
+            return ops.empty_history(self.spark)
+        rows = self.runs.read(_RUN_SCHEMA, ids=[last])
+        return rows.where(F.col("aberta")).select(*ops.HISTORY_COLUMNS)
+
+    def read(self) -> DataFrame:
+        closed = self.runs.read(_RUN_SCHEMA).where(~F.col("aberta")).select(*ops.HISTORY_COLUMNS)
+        return closed.unionByName(self._open())
+
+    def apply(self, quotes: DataFrame, as_of) -> DataFrame:
+        """Applies one snapshot run; a run whose ``as_of`` is not after the
+        last applied one is skipped (same run again: nothing changes; an
+        older snapshot is never applied on top of a newer history)."""
+        as_of = ops._ts(as_of)
+        last = self.last_as_of()
+        if last is None or as_of > last:
+            updated = ops.snapshot_scd2(self._open(), ops.latest_quotes(quotes), as_of)
+            self.runs.write(
+                updated.withColumn("aberta", F.col("valid_to").isNull()), self._run_id(as_of), partition_by=["aberta"]
+            )
+        return self.read()
+
+
+_RUN_SCHEMA = T.StructType(ops.HISTORY_SCHEMA.fields + [T.StructField("aberta", T.BooleanType())])
+
+
 def snapshot_run(store: TableStore, table: str, quotes: DataFrame, as_of) -> DataFrame:
-    """Applies one snapshot run of competitor prices to a stored history.
-
-    The run's ``as_of`` is stored with the version. A run whose ``as_of`` is
-    not after the last applied one is skipped, so rerunning a run (same
-    time, same data) changes nothing, and an older snapshot can never be
-    applied on top of a newer history."""
-    as_of = ops._ts(as_of)
-    spark = quotes.sparkSession
-    if store.exists(table):
-        last = store.meta(table).get("as_of")
-        history = store.read(table)
-        if last is not None and dt.datetime.fromisoformat(last) >= as_of:
-            return history
-    else:
-        history = ops.empty_history(spark)
-    updated = ops.snapshot_scd2(history, ops.latest_quotes(quotes), as_of)
-    return store.store_and_read(updated, table, meta={"as_of": as_of.isoformat(sep=" ")})
+    """Applies one snapshot run of competitor prices to the stored history
+    ``table`` and returns the whole history."""
+    return PriceHistory(store, table).apply(quotes, as_of)
 
 
 def replay_history(store: TableStore, table: str, quotes: DataFrame) -> DataFrame:
@@ -96,9 +139,8 @@ def replay_history(store: TableStore, table: str, quotes: DataFrame) -> DataFram
         .orderBy("d")
         .collect()
     ]
-    last = store.meta(table).get("as_of") if store.exists(table) else None
-    last = dt.datetime.fromisoformat(last) if last else None
-    result = store.read(table) if store.exists(table) else None
+    history = PriceHistory(store, table)
+    last = history.last_as_of()
     for d in dates:
         as_of = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
         if last is not None and as_of <= last:
@@ -108,10 +150,8 @@ def replay_history(store: TableStore, table: str, quotes: DataFrame) -> DataFram
             (F.col("data_coleta") >= F.lit(start).cast("timestamp_ntz"))
             & (F.col("data_coleta") < F.lit(as_of).cast("timestamp_ntz"))
         )
-        result = snapshot_run(store, table, day, as_of)
-    if result is None:
-        result = ops.empty_history(quotes.sparkSession)
-    return result
+        history.apply(day, as_of)
+    return history.read()
 
 
 def quote_history_replay(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -27,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import vitrine
@@ -223,3 +224,56 @@ class TableStore:
     def store_and_read(self, df: DataFrame, name: str, meta: dict | None = None, partition_by=None) -> DataFrame:
         v = self.write(df, name, meta=meta, partition_by=partition_by)
         return self.read(name, v)
+
+
+class BatchLog:
+    """Per-batch output of a stream, one folder per micro-batch.
+
+    A batch writes only its own rows, to ``<root>/batch=<id>``; replaying a
+    batch rewrites the same folder, and a folder counts only once its
+    ``_SUCCESS`` marker is committed. Readers take the committed batches, so
+    the cost of a batch is proportional to the batch, not to the table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int, partition_by=None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.folder(batch_id))
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={int(batch_id):012d}"
+
+    def committed_ids(self, up_to: int | None = None) -> list[int]:
+        """Ids of committed batches, oldest first, up to a batch id."""
+        fs, p = hadoop_fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        ids = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if not (st.isDirectory() and name.startswith("batch=")):
+                continue
+            batch = int(name[len("batch="):])
+            if up_to is not None and batch > up_to:
+                continue
+            if fs.exists(hadoop_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")):
+                ids.append(batch)
+        return sorted(ids)
+
+    def read(self, schema, up_to: int | None = None, ids=None) -> DataFrame:
+        """Rows of the committed batches (all, up to ``up_to``, or ``ids``);
+        an empty frame before the first. Only the chosen folders are listed;
+        the common base path keeps their partition layout consistent."""
+        wanted = self.committed_ids(up_to) if ids is None else list(ids)
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+        folders = [self.folder(b) for b in wanted]
+        rows = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(*folders)
+        return rows.select(*schema.fieldNames())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import HISTORY_KEYS
-from vitrine.sources.tables import TableStore
-from vitrine.streaming.common import BatchLog, lake_stream
+from vitrine.sources.tables import BatchLog, TableStore
+from vitrine.streaming.common import lake_stream
 
 LATEST_TABLE = "cotacoes_atuais"
 QUOTE_COLUMNS = "id_produto bigint, nome_concorrente string, preco_concorrente decimal(18,2), data_coleta timestamp_ntz"

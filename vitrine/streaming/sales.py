@@ -16,8 +16,8 @@ from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import VENDAS
-from vitrine.sources.tables import TableStore, read_json, write_json
-from vitrine.streaming.common import BatchLog, lake_stream, upsert_batch
+from vitrine.sources.tables import BatchLog, TableStore, read_json, write_json
+from vitrine.streaming.common import lake_stream, upsert_batch
 
 
 def _arrivals_log(spark: SparkSession, checkpoint: str) -> BatchLog:
