@@ -10,11 +10,12 @@ dimension row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import latest_quotes
 from vitrine.operators.joins import distinct_keys, null_safe_join
+from vitrine.operators.ranking import global_row_number
 
 
 def _revenue():
@@ -197,3 +198,50 @@ def weekday_hour_revenue(silver_vendas: DataFrame) -> DataFrame:
             F.count_distinct("id_venda").alias("total_vendas"),
         )
     )
+
+
+def _quintile(rank: str, n: int) -> Column:
+    """5 for the first fifth of ranks 1..n, down to 1 for the last fifth."""
+    return (F.lit(5) - F.floor((F.col(rank) - F.lit(1)) * F.lit(5) / n)).cast("int")
+
+
+def customer_rfm(vendas: DataFrame, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary value per customer, with scores 1-5.
+
+    Per non-NULL id_cliente: recencia_dias = days from the last timed
+    purchase date to ``as_of`` (default: the day after the newest sale), NULL
+    without a timed purchase; frequencia = distinct non-NULL id_venda;
+    monetario = sum of quantity x price (NULL when none). Each score is the
+    customer's fifth in an exact ranking of all customers (ties by id):
+    most recent, most frequent and largest spender score 5. The three
+    rankings use the distributed row numbering, never one task."""
+    per_customer = (
+        vendas.where(F.col("id_cliente").isNotNull())
+        .groupBy("id_cliente")
+        .agg(
+            F.max(F.col("data_venda").cast("date")).alias("_last"),
+            F.count_distinct("id_venda").alias("frequencia"),
+            F.sum(_revenue()).cast("decimal(38,2)").alias("monetario"),
+        )
+    )
+    if as_of is None:
+        newest = vendas.agg(F.max(F.col("data_venda").cast("date"))).first()[0]
+        ref = F.date_add(F.lit(newest), 1) if newest is not None else F.lit(None).cast("date")
+    else:
+        ref = F.lit(as_of).cast("date")
+    scored = per_customer.select(
+        "id_cliente", F.datediff(ref, F.col("_last")).alias("recencia_dias"), "frequencia", "monetario"
+    )
+    scored = global_row_number(scored, [F.col("recencia_dias").asc_nulls_last(), F.col("id_cliente")], "_r")
+    scored = global_row_number(scored, [F.col("frequencia").desc(), F.col("id_cliente")], "_f")
+    scored = global_row_number(scored, [F.col("monetario").desc_nulls_last(), F.col("id_cliente")], "_m")
+    n = scored.count()
+    return scored.select(
+        "id_cliente",
+        F.col("recencia_dias").cast("int").alias("recencia_dias"),
+        "frequencia",
+        "monetario",
+        _quintile("_r", n).alias("r_score"),
+        _quintile("_f", n).alias("f_score"),
+        _quintile("_m", n).alias("m_score"),
+    ).withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))

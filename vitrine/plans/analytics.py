@@ -69,6 +69,11 @@ def weekday_hour_revenue(spark: SparkSession, lake_root: str) -> DataFrame:
     return ops.weekday_hour_revenue(_silver_vendas(spark, lake_root))
 
 
+def customer_rfm(spark: SparkSession, lake_root: str, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary value per customer with 1-5 scores."""
+    return ops.customer_rfm(_t(spark, lake_root, "vendas"), as_of)
+
+
 def approx_hourly_unique_customers(spark: SparkSession, lake_root: str) -> DataFrame:
     """Estimated distinct buyers per date and hour."""
     return approx.approx_hourly_unique_customers(_silver_vendas(spark, lake_root))

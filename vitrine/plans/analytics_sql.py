@@ -112,3 +112,30 @@ WITH per AS (SELECT id_produto, SUM(quantidade) AS q FROM vendas WHERE id_produt
 SELECT id_produto, CAST(q AS BIGINT) AS quantidade_aprox FROM per
 WHERE q * 100 >= (SELECT SUM(q) FROM per)
 """
+
+CUSTOMER_RFM_SQL = """
+WITH c AS (
+  SELECT id_cliente, MAX(CAST(data_venda AS DATE)) AS last_day, COUNT(DISTINCT id_venda) AS frequencia,
+         CAST(SUM(quantidade * preco_unitario) AS DECIMAL(38,2)) AS monetario
+  FROM vendas WHERE id_cliente IS NOT NULL GROUP BY id_cliente),
+s AS (
+  SELECT id_cliente,
+         CAST(date_diff('day', last_day, (SELECT MAX(CAST(data_venda AS DATE)) + 1 FROM vendas)) AS INTEGER)
+           AS recencia_dias,
+         frequencia, monetario
+  FROM c),
+r AS (
+  SELECT *,
+         ROW_NUMBER() OVER (ORDER BY recencia_dias ASC NULLS LAST, id_cliente) AS rr,
+         ROW_NUMBER() OVER (ORDER BY frequencia DESC, id_cliente) AS rf,
+         ROW_NUMBER() OVER (ORDER BY monetario DESC NULLS LAST, id_cliente) AS rm,
+         COUNT(*) OVER () AS n
+  FROM s)
+SELECT id_cliente, recencia_dias, frequencia, monetario,
+       CAST(5 - (rr - 1) * 5 // n AS INTEGER) AS r_score,
+       CAST(5 - (rf - 1) * 5 // n AS INTEGER) AS f_score,
+       CAST(5 - (rm - 1) * 5 // n AS INTEGER) AS m_score,
+       CAST(5 - (rr - 1) * 5 // n AS VARCHAR) || CAST(5 - (rf - 1) * 5 // n AS VARCHAR)
+         || CAST(5 - (rm - 1) * 5 // n AS VARCHAR) AS rfm
+FROM r
+"""
