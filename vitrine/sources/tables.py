@@ -4,7 +4,9 @@ Plain Parquet has no transactional replace, and Spark refuses to overwrite a
 table it is reading. So every write of a table goes to a new folder
 ``<root>/<name>/v00000007`` and the table's current state is the newest
 version whose ``_SUCCESS`` marker exists (Spark writes it when the job
-commits). A job that dies mid-write leaves an uncommitted folder that readers
+commits). Version ids are a millisecond time stamp plus a random suffix, so
+two jobs writing the same table at once never share a folder; the newest
+started version that committed is current. A job that dies mid-write leaves an uncommitted folder that readers
 never see: the table holds the old or the new state, never a partial one.
 A small JSON file beside each version carries run metadata (for example the
 ``as_of`` of a history run or the batch id of a stream), so reruns can tell
@@ -35,7 +37,7 @@ from vitrine.sources.checkpoints import checkpoint_folder
 from vitrine.sources.lake import lake_path
 from vitrine.sources.schemas import LAKE_TABLES
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{13}-[0-9a-f]{8})$")
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -113,6 +115,17 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
     return h.hexdigest()
 
 
+_LAST_STAMP = 0
+
+
+def _next_stamp() -> int:
+    """Milliseconds since the epoch, strictly increasing within the process,
+    so versions written one after another always sort in write order."""
+    global _LAST_STAMP
+    _LAST_STAMP = max(int(time.time() * 1000), _LAST_STAMP + 1)
+    return _LAST_STAMP
+
+
 def write_json(spark: SparkSession, path: str, obj) -> None:
     """Writes a small JSON document to any Hadoop-compatible file system."""
     fs, p = hadoop_fs(spark, path)
@@ -154,7 +167,7 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str, committed_only: bool = True) -> list[int]:
+    def _versions(self, name: str, committed_only: bool = True) -> list[str]:
         fs, p = hadoop_fs(self.spark, self.table_path(name))
         if not fs.exists(p):
             return []
@@ -165,20 +178,20 @@ class TableStore:
                 continue
             if committed_only and not fs.exists(hadoop_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")):
                 continue
-            out.append(int(m.group(1)))
+            out.append(m.group(1))
         return sorted(out)
 
-    def latest_version(self, name: str) -> int | None:
+    def latest_version(self, name: str) -> str | None:
         v = self._versions(name)
         return v[-1] if v else None
 
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_path(name)}/v{version:08d}"
+    def version_path(self, name: str, version: str) -> str:
+        return f"{self.table_path(name)}/v{version}"
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+    def read(self, name: str, version: str | None = None) -> DataFrame:
         """The committed state of a table (the newest version by default)."""
         v = self.latest_version(name) if version is None else version
         if v is None:
@@ -191,25 +204,24 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(stored))
         return self.spark.read.schema(schema).parquet(self.version_path(name, v)).select(*schema.fieldNames())
 
-    def meta(self, name: str, version: int | None = None) -> dict:
+    def meta(self, name: str, version: str | None = None) -> dict:
         """Run metadata stored with a committed version ({} if none)."""
         v = self.latest_version(name) if version is None else version
         if v is None:
             return {}
-        return read_json(self.spark, f"{self.table_path(name)}/v{v:08d}.json") or {}
+        return read_json(self.spark, f"{self.version_path(name, v)}.json") or {}
 
-    def write(self, df: DataFrame, name: str, meta: dict | None = None, partition_by=None) -> int:
+    def write(self, df: DataFrame, name: str, meta: dict | None = None, partition_by=None) -> str:
         """Replaces a table whole by committing a new version; returns it.
 
         The metadata file is written first and only counts once the data
         folder is committed, so a crash leaves the previous state current.
         """
-        existing = self._versions(name, committed_only=False)
-        version = (existing[-1] + 1) if existing else 1
+        version = f"{_next_stamp():013d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
             meta = dict(meta or {}, schema=df.schema.json())
         if meta is not None:
-            write_json(self.spark, f"{self.table_path(name)}/v{version:08d}.json", meta)
+            write_json(self.spark, f"{self.version_path(name, version)}.json", meta)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
