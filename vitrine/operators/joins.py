@@ -20,13 +20,18 @@ from vitrine.sources.checkpoints import checkpointed
 BROADCAST_KEY_ROWS = 2_000_000
 
 
+def sized(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> tuple[DataFrame, bool]:
+    """Materializes a key set once and tells whether it fits the broadcast
+    bound: (materialized keys, at most ``max_rows`` rows)."""
+    keys = checkpointed(keys)
+    return keys, keys.count() <= max_rows
+
+
 def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Materializes a key set and marks it for broadcast if it has at most
     ``max_rows`` rows; otherwise returns it unmarked."""
-    keys = checkpointed(keys)
-    if keys.count() <= max_rows:
-        return F.broadcast(keys)
-    return keys
+    keys, fits = sized(keys, max_rows)
+    return F.broadcast(keys) if fits else keys
 
 
 def distinct_keys(df: DataFrame, col: str) -> DataFrame:
@@ -46,10 +51,16 @@ def rows_with_keys(df: DataFrame, col: str, keys: DataFrame, max_rows: int = BRO
     return df.join(bounded_broadcast(keys, max_rows), col, "left_semi").select(*df.columns)
 
 
-def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Adds boolean ``flag``: whether the row's ``col`` is in the key set."""
+def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, fits: bool | None = None) -> DataFrame:
+    """Adds boolean ``flag``: whether the row's ``col`` is in the key set.
+    ``fits`` says the key set is already materialized and within the
+    broadcast bound; when None, it is materialized and counted here."""
     marked = keys.select(col).withColumn(flag, F.lit(True))
-    out = df.join(bounded_broadcast(marked, max_rows), col, "left")
+    if fits is None:
+        marked = bounded_broadcast(marked)
+    elif fits:
+        marked = F.broadcast(marked)
+    out = df.join(marked, col, "left")
     return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
