@@ -43,7 +43,8 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _ts(value) -> dt.datetime:
+def as_timestamp(value) -> dt.datetime:
+    """A datetime from a datetime or an ISO text."""
     return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
 
 
@@ -110,7 +111,7 @@ def snapshot_scd2(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     on the key) with the latest quotes; each joined row yields the open
     version (closed at ``as_of`` when the price changed) and, for a new or
     changed key, a new open version."""
-    as_of = _ts(as_of)
+    as_of = as_timestamp(as_of)
     at = F.lit(as_of).cast("timestamp_ntz")
     closed = history.where(F.col("valid_to").isNotNull())
     opened = history.where(F.col("valid_to").isNull())

@@ -101,7 +101,7 @@ class PriceHistory:
         """Applies one snapshot run; a run whose ``as_of`` is not after the
         last applied one is skipped (same run again: nothing changes; an
         older snapshot is never applied on top of a newer history)."""
-        as_of = ops._ts(as_of)
+        as_of = ops.as_timestamp(as_of)
         last = self.last_as_of()
         if last is None or as_of > last:
             updated = ops.snapshot_scd2(self._open(), ops.latest_quotes(quotes), as_of)
