@@ -101,6 +101,7 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def empty_history(spark) -> DataFrame:
+    """A history with no versions yet."""
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
@@ -158,11 +159,6 @@ def snapshot_scd2(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     return closed.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS))
 
 
-def history_watermark(history: DataFrame):
-    """Latest run time visible in a history: the largest valid_from or valid_to."""
-    return history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
-
-
 def price_change_counts(history: DataFrame) -> DataFrame:
     """Per key: versions, changes, first and current price, first validity."""
     return history.groupBy(*HISTORY_KEYS).agg(
