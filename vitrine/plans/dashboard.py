@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import formatting
 from vitrine.operators import dashboard as ops
+from vitrine.operators.joins import union_all
 from vitrine.plans.builds import stored_mart
 
 
@@ -108,53 +109,78 @@ def display_formatting(spark: SparkSession, lake_root: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, lake_root: str, month: int = 0, segment: str = "Todos", categories=None
 ) -> DataFrame:
-    """Serves the KPI cards of the three pages (sales, customers, pricing)
-    under the chosen filters, as display text: one row per card."""
+    """Serves the three dashboard pages (sales, customers, pricing) from the
+    stored marts under the chosen filters: one row per KPI card, with its
+    display text, and one row per row of every chart and table, as JSON
+    (pagina, painel, conteudo). The month applies to the sales page, the
+    categories to the pricing page and the segment to the customer table
+    only. Everything stays a distributed DataFrame; the customer table is
+    as large as the mart."""
     vt, cs, pc = _vt(spark, lake_root), _cs(spark, lake_root), _pc(spark, lake_root)
-    s = ops.sales_kpis(vt, month)
-    c = ops.customer_kpis(ops.customer_detail(cs, segment))
-    p = ops.pricing_kpis(pc, categories)
 
     def cards(df, page, specs):
         return df.select(
             F.explode(
                 F.array(
                     *[
-                        F.struct(F.lit(page).alias("pagina"), F.lit(label).alias("indicador"), fmt.alias("valor"))
+                        F.struct(
+                            F.lit(page).alias("pagina"),
+                            F.lit("indicadores").alias("painel"),
+                            F.to_json(F.struct(F.lit(label).alias("indicador"), fmt.alias("valor"))).alias("conteudo"),
+                        )
                         for label, fmt in specs
                     ]
                 )
             ).alias("c")
         ).select("c.*")
 
-    sales = cards(
-        s,
-        "vendas",
-        [
-            ("receita_total", formatting.brl(F.col("receita"))),
-            ("total_vendas", formatting.intbr(F.col("vendas"))),
-            ("ticket_medio", formatting.brl(F.col("ticket"))),
-            ("clientes_unicos", formatting.intbr(F.col("clientes"))),
-        ],
-    )
-    customers = cards(
-        c,
-        "clientes",
-        [
-            ("total_clientes", formatting.intbr(F.col("total"))),
-            ("clientes_vip", formatting.intbr(F.col("n_vip"))),
-            ("receita_vip", formatting.brl(F.col("rec_vip"))),
-            ("ticket_medio", formatting.brl(F.col("ticket_med"))),
-        ],
-    )
-    pricing = cards(
-        p,
-        "precos",
-        [
-            ("produtos_comparados", formatting.intbr(F.col("total_prod"))),
-            ("mais_caros", formatting.intbr(F.col("n_caros"))),
-            ("mais_baratos", formatting.intbr(F.col("n_baratos"))),
-            ("diferenca_media", formatting.pct(F.col("dif_med"))),
-        ],
-    )
-    return sales.unionByName(customers).unionByName(pricing)
+    def panel(df, page, name):
+        return df.select(
+            F.lit(page).alias("pagina"), F.lit(name).alias("painel"), F.to_json(F.struct(*df.columns)).alias("conteudo")
+        )
+
+    parts = [
+        cards(
+            ops.sales_kpis(vt, month),
+            "vendas",
+            [
+                ("receita_total", formatting.brl(F.col("receita"))),
+                ("total_vendas", formatting.intbr(F.col("vendas"))),
+                ("ticket_medio", formatting.brl(F.col("ticket"))),
+                ("clientes_unicos", formatting.intbr(F.col("clientes"))),
+            ],
+        ),
+        panel(ops.revenue_by_day(vt, month), "vendas", "receita_por_dia"),
+        panel(ops.revenue_by_weekday(vt, month), "vendas", "receita_por_dia_semana"),
+        panel(ops.sales_by_hour(vt, month), "vendas", "vendas_por_hora"),
+        cards(
+            ops.customer_kpis(cs),
+            "clientes",
+            [
+                ("total_clientes", formatting.intbr(F.col("total"))),
+                ("clientes_vip", formatting.intbr(F.col("n_vip"))),
+                ("receita_vip", formatting.brl(F.col("rec_vip"))),
+                ("ticket_medio", formatting.brl(F.col("ticket_med"))),
+            ],
+        ),
+        panel(ops.customers_by_segment(cs), "clientes", "clientes_por_segmento"),
+        panel(ops.revenue_by_segment(cs), "clientes", "receita_por_segmento"),
+        panel(ops.top_customers(cs), "clientes", "top_clientes"),
+        panel(ops.customers_by_state(cs), "clientes", "clientes_por_estado"),
+        panel(ops.customer_detail(cs, segment), "clientes", "detalhe_clientes"),
+        cards(
+            ops.pricing_kpis(pc, categories),
+            "precos",
+            [
+                ("produtos_comparados", formatting.intbr(F.col("total_prod"))),
+                ("mais_caros", formatting.intbr(F.col("n_caros"))),
+                ("mais_baratos", formatting.intbr(F.col("n_baratos"))),
+                ("diferenca_media", formatting.pct(F.col("dif_med"))),
+            ],
+        ),
+        panel(ops.products_by_position(pc, categories), "precos", "produtos_por_posicao"),
+        panel(ops.price_gap_by_category(pc, categories), "precos", "diferenca_por_categoria"),
+        panel(ops.price_gap_vs_volume(pc, categories), "precos", "diferenca_vs_volume"),
+        panel(ops.price_alerts(pc, categories), "precos", "alertas_preco"),
+    ]
+    return union_all(parts)
