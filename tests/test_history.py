@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
-from vitrine.plans.history import PriceHistory, incremental_load, replay_history, snapshot_run
+from vitrine.plans.history import IncrementalSales, PriceHistory, incremental_load, replay_history, snapshot_run
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 
@@ -30,9 +30,16 @@ def test_incremental_load_semantics_and_rerun(spark, store):
                (6, None, 1, 1, "ecommerce", 1, D("10"))]                        # no time: not loaded
     first = sorted((r.id_venda, r.quantidade) for r in incremental_load(store, "silver_vendas", _v(spark, extract)).collect())
     assert first == [(1, 2), (2, 1), (3, 1), (5, 1), (5, 1)]
-    version = store.latest_version("silver_vendas")
+    runs = IncrementalSales(store, "silver_vendas").deltas().committed_ids()
     again = sorted((r.id_venda, r.quantidade) for r in incremental_load(store, "silver_vendas", _v(spark, extract)).collect())
-    assert again == first and store.latest_version("silver_vendas") == version
+    assert again == first and IncrementalSales(store, "silver_vendas").deltas().committed_ids() == runs
+    # A later run replaces a delta row too, and compaction keeps the table.
+    later = [(5, T0 + dt.timedelta(hours=3), 1, 1, "ecommerce", 7, D("10"))]
+    third = sorted((r.id_venda, r.quantidade) for r in incremental_load(store, "silver_vendas", _v(spark, later)).collect())
+    assert third == [(1, 2), (2, 1), (3, 1), (5, 7)]
+    compacted = IncrementalSales(store, "silver_vendas").compact()
+    assert sorted((r.id_venda, r.quantidade) for r in compacted.collect()) == third
+    assert IncrementalSales(store, "silver_vendas").mark() == T0 + dt.timedelta(hours=3)
 
 
 def test_empty_state_loads_everything(spark, store):

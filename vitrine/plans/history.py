@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 
 from vitrine.operators import history as ops
 from vitrine.operators import layers
+from vitrine.operators.joins import bounded_broadcast
 from vitrine.plans.builds import silver_sales_build, store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
-from vitrine.sources.tables import BatchLog, TableStore
+from vitrine.sources.schemas import VENDAS
+from vitrine.sources.tables import BatchLog, TableStore, next_stamp, read_json, write_json
 
 REPLAY_TABLE = "historico_precos_replay"
 
@@ -30,24 +32,103 @@ def incremental_skipped_rows(spark: SparkSession, lake_root: str) -> DataFrame:
     return ops.incremental_skipped(read_lake_table(spark, lake_root, "vendas_lote"), mark)
 
 
+class IncrementalSales:
+    """A silver sales table kept as a base version plus one delta folder per
+    incremental run (merge on read).
+
+    A run writes only its delta, committed by its own marker, so it costs
+    what the extract holds, not what the table holds, and a stopped run
+    leaves the old state. Readers see ``view()``: base rows whose id came in
+    no delta, plus, per id, the rows of the latest delta that holds it (a
+    delta id replaces every earlier row with that id; rows without an id
+    are never replaced). Deltas belong to one base version: a new full build
+    starts an empty log. The high-water mark comes from metadata, so no run
+    scans the base for it. ``compact()`` commits the view as a new base."""
+
+    def __init__(self, store: TableStore, table: str = "silver_vendas"):
+        self.store = store
+        self.table = table
+        self.spark = store.spark
+
+    def _base_version(self) -> str | None:
+        return self.store.latest_version(self.table)
+
+    def deltas(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.store.table_path(self.table)}_incrementos/{self._base_version()}")
+
+    def _schema(self):
+        return layers.silver_vendas(self.spark.createDataFrame([], VENDAS)).schema
+
+    def mark(self):
+        """Newest data_venda of the table: the base's recorded mark (taken
+        once from the base when a version carries none) and the deltas'."""
+        version = self._base_version()
+        if version is None:
+            return None
+        meta = self.store.meta(self.table)
+        if "mark" in meta:
+            recorded = meta["mark"]
+        else:
+            sidecar = f"{self.store.version_path(self.table, version)}.mark.json"
+            saved = read_json(self.spark, sidecar)
+            if saved is None:
+                found = ops.high_water_mark(self.store.read(self.table))
+                saved = {"mark": found.isoformat(sep=" ") if found else None}
+                write_json(self.spark, sidecar, saved)
+            recorded = saved["mark"]
+        marks = [dt.datetime.fromisoformat(recorded)] if recorded else []
+        delta_mark = ops.high_water_mark(self.deltas().read(self._schema()))
+        if delta_mark is not None:
+            marks.append(delta_mark)
+        return max(marks) if marks else None
+
+    def append(self, delta: DataFrame) -> None:
+        self.deltas().write(delta, next_stamp())
+
+    def view(self) -> DataFrame:
+        base = self.store.read(self.table)
+        log = self.deltas()
+        if not log.committed_ids():
+            return base
+        rows = log.read(self._schema(), with_batch=True)
+        latest = rows.where(F.col("id_venda").isNotNull()).groupBy("id_venda").agg(F.max("batch").alias("_last"))
+        newest = (
+            rows.join(latest, "id_venda", "left")
+            .where(F.col("id_venda").isNull() | (F.col("batch") == F.col("_last")))
+            .select(*base.columns)
+        )
+        kept = base.join(bounded_broadcast(latest.select("id_venda")), "id_venda", "left_anti").select(*base.columns)
+        return kept.unionByName(newest)
+
+    def compact(self) -> DataFrame:
+        mark = self.mark()
+        return store_silver_vendas(
+            self.store, self.view(), self.table,
+            meta={"mode": "compacted", "mark": mark.isoformat(sep=" ") if mark else None},
+        )
+
+
 def incremental_load(store: TableStore, table: str, extract: DataFrame, full_refresh: bool = False) -> DataFrame:
     """One incremental run of a silver sales table from a raw extract.
 
-    Reads the stored state, takes its high-water mark on data_venda, keeps
-    extract rows strictly past it, replaces stored rows by id_venda and
-    commits the result as a new version (old or new state, never partial).
-    An empty or missing state loads every extract row. Repeating a run with
-    the same extract changes nothing: the mark has moved past its rows."""
+    Takes the table's high-water mark on data_venda, keeps extract rows
+    strictly past it and commits them as the run's delta; in the resulting
+    table a delta id replaces all earlier rows with that id, and repeated
+    ids inside the delta are all kept. An empty or missing table loads every
+    extract row as a full build. Repeating a run with the same extract
+    changes nothing: the mark has moved past its rows. Returns the table."""
     silver_extract = layers.silver_vendas(layers.bronze_vendas(extract))
+    sales = IncrementalSales(store, table)
     if full_refresh or not store.exists(table):
-        return store_silver_vendas(store, silver_extract, table, meta={"mode": "full"})
-    state = store.read(table)
-    mark = ops.high_water_mark(state)
-    delta = checkpointed(ops.incremental_delta(silver_extract, mark))
-    if delta.isEmpty():
-        return state
-    merged = ops.incremental_upsert(state, delta, "id_venda")
-    return store_silver_vendas(store, merged, table, meta={"mode": "incremental", "mark": str(mark)})
+        mark = ops.high_water_mark(silver_extract)
+        store_silver_vendas(
+            store, silver_extract, table, meta={"mode": "full", "mark": mark.isoformat(sep=" ") if mark else None}
+        )
+        return sales.view()
+    delta = checkpointed(ops.incremental_delta(silver_extract, sales.mark()))
+    if not delta.isEmpty():
+        sales.append(delta)
+    return sales.view()
 
 
 def silver_sales_incremental_load(spark: SparkSession, lake_root: str) -> DataFrame:

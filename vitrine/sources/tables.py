@@ -117,7 +117,7 @@ def lake_fingerprint(spark: SparkSession, lake_root: str, tables=None) -> str:
 _LAST_STAMP = 0
 
 
-def _next_stamp() -> int:
+def next_stamp() -> int:
     """Milliseconds since the epoch, strictly increasing within the process,
     so versions written one after another always sort in write order."""
     global _LAST_STAMP
@@ -216,7 +216,7 @@ class TableStore:
         The metadata file is written first and only counts once the data
         folder is committed, so a crash leaves the previous state current.
         """
-        version = f"{_next_stamp():013d}-{uuid.uuid4().hex[:8]}"
+        version = f"{next_stamp():013d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
             meta = dict(meta or {}, schema=df.schema.json())
         if meta is not None:
@@ -275,16 +275,18 @@ class BatchLog:
                 ids.append(batch)
         return sorted(ids)
 
-    def read(self, schema, up_to: int | None = None, ids=None) -> DataFrame:
+    def read(self, schema, up_to: int | None = None, ids=None, with_batch: bool = False) -> DataFrame:
         """Rows of the committed batches (all, up to ``up_to``, or ``ids``);
         an empty frame before the first. Only the chosen folders are listed;
-        the common base path keeps their partition layout consistent."""
+        the common base path keeps their partition layout consistent. With
+        ``with_batch`` a ``batch`` column tells each row's batch id."""
         wanted = self.committed_ids(up_to) if ids is None else list(ids)
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
+        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+        names = full.fieldNames() if with_batch else schema.fieldNames()
         if not wanted:
-            return self.spark.createDataFrame([], schema)
-        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+            return self.spark.createDataFrame([], full).select(*names)
         folders = [self.folder(b) for b in wanted]
-        rows = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(*folders)
-        return rows.select(*schema.fieldNames())
+        rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*folders)
+        return rows.select(*names)
