@@ -58,46 +58,57 @@ def customer_kpis(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def customers_by_segment(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Customer count per segment."""
     return ops.customers_by_segment(_cs(spark, lake_root))
 
 
 def revenue_by_segment(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Revenue per customer segment."""
     return ops.revenue_by_segment(_cs(spark, lake_root))
 
 
 def top_customers(spark: SparkSession, lake_root: str, n: int = 10) -> DataFrame:
+    """The n highest-ranked customers by revenue."""
     return ops.top_customers(_cs(spark, lake_root), n)
 
 
 def customers_by_state(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Customer count per state, largest first."""
     return ops.customers_by_state(_cs(spark, lake_root))
 
 
 def customer_detail(spark: SparkSession, lake_root: str, segment: str = "Todos") -> DataFrame:
+    """The customer table, for one segment or all ('Todos')."""
     return ops.customer_detail(_cs(spark, lake_root), segment)
 
 
 def pricing_categories(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Categories of the pricing mart, for the category filter."""
     return ops.pricing_categories(_pc(spark, lake_root))
 
 
 def pricing_kpis(spark: SparkSession, lake_root: str, categories=None) -> DataFrame:
+    """Products compared, dearer and cheaper than all, mean gap."""
     return ops.pricing_kpis(_pc(spark, lake_root), categories)
 
 
 def products_by_position(spark: SparkSession, lake_root: str, categories=None) -> DataFrame:
+    """Product count per price class."""
     return ops.products_by_position(_pc(spark, lake_root), categories)
 
 
 def price_gap_by_category(spark: SparkSession, lake_root: str, categories=None) -> DataFrame:
+    """Mean gap to the competitor mean per category, highest first."""
     return ops.price_gap_by_category(_pc(spark, lake_root), categories)
 
 
 def price_gap_vs_volume(spark: SparkSession, lake_root: str, categories=None) -> DataFrame:
+    """Per-product points of gap against units sold."""
     return ops.price_gap_vs_volume(_pc(spark, lake_root), categories)
 
 
 def price_alerts(spark: SparkSession, lake_root: str, categories=None) -> DataFrame:
+    """Products dearer than every competitor, largest gap first."""
     return ops.price_alerts(_pc(spark, lake_root), categories)
 
 
