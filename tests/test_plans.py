@@ -43,3 +43,16 @@ def test_global_rank_spreads_rows_over_partitions(spark, data_dir):
     # The only window left runs over one row per sort partition.
     windows = [line for line in plan(ranked).splitlines() if "Window" in line]
     assert len(windows) <= 1
+
+
+def test_salted_join_equals_a_plain_join_with_hot_keys(spark):
+    from vitrine.operators.joins import salted_join
+
+    # Key 1 holds most rows and is hot at this threshold; key 3 has no match.
+    big = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 1000), (3, 1001), (None, 1002)], "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k long, tag string")
+    for how in ("inner", "left"):
+        got = salted_join(big, small, "k", "v", how, hot_rows=100, salts=8)
+        plain = big.join(small, "k", how)
+        assert sorted(map(tuple, got.select("k", "v", "tag").collect()), key=repr) == sorted(
+            map(tuple, plain.select("k", "v", "tag").collect()), key=repr)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import latest_quotes
-from vitrine.operators.joins import distinct_keys, null_safe_join
+from vitrine.operators.joins import distinct_keys, null_safe_join, salted_join
 from vitrine.operators.ranking import global_row_number
 
 
@@ -105,7 +105,7 @@ def customer_first_purchase_cohorts(vendas: DataFrame) -> DataFrame:
     )
     pairs = known.where(F.col("id_venda").isNotNull()).select("id_cliente", "id_venda").distinct()
     purchases = (
-        pairs.join(cohort.select("id_cliente", "ano_coorte", "mes_coorte"), "id_cliente")
+        salted_join(pairs, cohort.select("id_cliente", "ano_coorte", "mes_coorte"), "id_cliente", "id_venda")
         .groupBy("ano_coorte", "mes_coorte")
         .agg(F.count_distinct("id_venda").alias("compras"))
     )
@@ -141,7 +141,7 @@ def revenue_by_category_month(silver_vendas: DataFrame, produtos: DataFrame) ->
         .distinct()
     )
     distinct_sales = (
-        sale_ids.join(cats.select("id_produto", "categoria"), "id_produto", "left")
+        salted_join(sale_ids, cats.select("id_produto", "categoria"), "id_produto", "id_venda", "left")
         .groupBy("ano_venda", "mes_venda", "categoria")
         .agg(F.count_distinct("id_venda").alias("total_vendas"))
     )

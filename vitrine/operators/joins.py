@@ -82,3 +82,36 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# A key holding at least this many rows of the large side is hot, and is
+# spread over SALTS tasks. At most rows / HOT_KEY_ROWS keys can be hot, which
+# bounds the hot-key set that is broadcast.
+HOT_KEY_ROWS = 1_000_000
+SALTS = 64
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, how: str = "inner",
+                hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
+    """Joins ``big`` to ``small`` (a few rows per key) on ``key`` without
+    sending all rows of a hot key to one task.
+
+    Hot keys are found by counting ``big`` per key (partial aggregation, so
+    the count itself is not skewed). Rows of a hot key get a salt from a hash
+    of ``spread_by`` (deterministic, so a retried task rebuilds the same
+    rows); the hot keys' rows of ``small`` are repeated once per salt. Other
+    keys join with salt 0, exactly as a plain join."""
+    hot = (
+        big.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= F.lit(hot_rows))
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    # Bounded by rows / hot_rows, and counted before it is broadcast.
+    hot = bounded_broadcast(hot)
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0))
+    big_salted = big.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_hot")
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
