@@ -56,3 +56,13 @@ def test_salted_join_equals_a_plain_join_with_hot_keys(spark):
         plain = big.join(small, "k", how)
         assert sorted(map(tuple, got.select("k", "v", "tag").collect()), key=repr) == sorted(
             map(tuple, plain.select("k", "v", "tag").collect()), key=repr)
+
+
+def test_key_set_joins_beyond_the_broadcast_bound(spark):
+    from vitrine.operators.joins import flag_keys, rows_with_keys
+
+    facts = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (None, 1)], "k long, v long")
+    keys = spark.createDataFrame([(1,), (5,)], "k long")
+    assert rows_with_keys(facts, "k", keys, max_rows=0).count() == 300
+    flagged = flag_keys(facts, "k", keys, "_in", fits=False)
+    assert flagged.where("_in").count() == 300 and flagged.count() == 302

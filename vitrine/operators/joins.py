@@ -47,8 +47,12 @@ def missing_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> D
 
 
 def rows_with_keys(df: DataFrame, col: str, keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Rows of ``df`` whose ``col`` is in the key set (a semi join)."""
-    return df.join(bounded_broadcast(keys, max_rows), col, "left_semi").select(*df.columns)
+    """Rows of ``df`` whose ``col`` is in the key set (a semi join): a
+    broadcast join when the key set is within bound, else a salted one."""
+    keys, fits = sized(keys.select(col), max_rows)
+    if fits:
+        return df.join(F.broadcast(keys), col, "left_semi").select(*df.columns)
+    return salted_join(df, keys, col, df.columns, "left_semi").select(*df.columns)
 
 
 def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, fits: bool | None = None) -> DataFrame:
@@ -57,10 +61,11 @@ def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, fits: bool |
     broadcast bound; when None, it is materialized and counted here."""
     marked = keys.select(col).withColumn(flag, F.lit(True))
     if fits is None:
-        marked = bounded_broadcast(marked)
-    elif fits:
-        marked = F.broadcast(marked)
-    out = df.join(marked, col, "left")
+        marked, fits = sized(marked)
+    if fits:
+        out = df.join(F.broadcast(marked), col, "left")
+    else:
+        out = salted_join(df, marked, col, df.columns, "left")
     return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
@@ -91,16 +96,17 @@ HOT_KEY_ROWS = 1_000_000
 SALTS = 64
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, how: str = "inner",
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str = "inner",
                 hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
     """Joins ``big`` to ``small`` (a few rows per key) on ``key`` without
     sending all rows of a hot key to one task.
 
     Hot keys are found by counting ``big`` per key (partial aggregation, so
     the count itself is not skewed). Rows of a hot key get a salt from a hash
-    of ``spread_by`` (deterministic, so a retried task rebuilds the same
-    rows); the hot keys' rows of ``small`` are repeated once per salt. Other
-    keys join with salt 0, exactly as a plain join."""
+    of ``spread_by`` (a column or a list of columns; deterministic, so a
+    retried task rebuilds the same rows); the hot keys' rows of ``small`` are
+    repeated once per salt. Other keys join with salt 0, exactly as a plain
+    join."""
     hot = (
         big.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -110,7 +116,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, how:
     )
     # Bounded by rows / hot_rows, and counted before it is broadcast.
     hot = bounded_broadcast(hot)
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0))
+    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts))).otherwise(F.lit(0))
     big_salted = big.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_hot")
