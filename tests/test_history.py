@@ -114,7 +114,7 @@ def test_half_applied_run_is_invisible(spark, store):
     stray = history.read().withColumn("valid_to", F.lit(dt.datetime(2025, 7, 2)).cast("timestamp_ntz"))
     stray.withColumn("aberta", F.lit(False)).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("aberta").parquet(
-        history.runs.folder(20250702000000))
+        history.runs.folder(20250702000000) + "/tentativa=0000000000000000000")
     assert [r.valid_to for r in history.read().collect()] == [None]
     history.apply(_q(spark, "11"), dt.datetime(2025, 7, 2))
     assert sorted((str(r.preco_concorrente), r.valid_to is None) for r in history.read().collect()) == [

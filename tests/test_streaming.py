@@ -97,7 +97,7 @@ def test_hourly_stream_restart_equals_batch_mart(spark):
     assert got == expected
 
 
-def test_replayed_batch_rewrites_its_own_folder(spark):
+def test_replayed_batch_is_read_once(spark):
     log = BatchLog(spark, tempfile.mkdtemp(prefix="log-"))
     log.write(spark.createDataFrame([(1,), (2,)], "k int"), 0)
     log.write(spark.createDataFrame([(1,), (2,)], "k int"), 0)

@@ -221,7 +221,8 @@ class TableStore:
             meta = dict(meta or {}, schema=df.schema.json())
         if meta is not None:
             write_json(self.spark, f"{self.version_path(name, version)}.json", meta)
-        writer = df.write.mode("overwrite")
+        # A version folder is new by construction; nothing is ever overwritten.
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(name, version))
@@ -238,32 +239,35 @@ class TableStore:
 
 
 class BatchLog:
-    """Per-batch output of a stream, one folder per micro-batch.
+    """Per-batch output of a stream or of a run, one folder per batch.
 
-    A batch writes only its own rows, to ``<root>/batch=<id>``; replaying a
-    batch rewrites the same folder, and a folder counts only once its
-    ``_SUCCESS`` marker is committed. Readers take the committed batches, so
-    the cost of a batch is proportional to the batch, not to the table."""
+    A batch writes only its own rows. Every attempt at a batch writes a new
+    folder ``<root>/batch=<id>/tentativa=<stamp>``, which counts once its
+    ``_SUCCESS`` marker is committed; when a batch is attempted again (a
+    stream replaying it after a failure), readers take its latest committed
+    attempt, so nothing is doubled and nothing written before is deleted.
+    The cost of a batch is proportional to the batch, not to the table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={int(batch_id):012d}"
+
     def write(self, df: DataFrame, batch_id: int, partition_by=None) -> None:
-        writer = df.write.mode("overwrite")
+        attempt = f"{self.folder(batch_id)}/tentativa={next_stamp():013d}{uuid.uuid4().hex[:6]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.folder(batch_id))
+        writer.parquet(attempt)
 
-    def folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch={int(batch_id):012d}"
-
-    def committed_ids(self, up_to: int | None = None) -> list[int]:
-        """Ids of committed batches, oldest first, up to a batch id."""
+    def _committed(self, up_to: int | None = None) -> dict[int, str]:
+        """Latest committed attempt folder of each batch, by batch id."""
         fs, p = hadoop_fs(self.spark, self.root)
         if not fs.exists(p):
-            return []
-        ids = []
+            return {}
+        found = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if not (st.isDirectory() and name.startswith("batch=")):
@@ -271,22 +275,37 @@ class BatchLog:
             batch = int(name[len("batch="):])
             if up_to is not None and batch > up_to:
                 continue
-            if fs.exists(hadoop_path(self.spark, f"{st.getPath().toString()}/_SUCCESS")):
-                ids.append(batch)
-        return sorted(ids)
+            attempts = sorted(
+                a.getPath().toString()
+                for a in fs.listStatus(st.getPath())
+                if a.isDirectory()
+                and a.getPath().getName().startswith("tentativa=")
+                and fs.exists(hadoop_path(self.spark, f"{a.getPath().toString()}/_SUCCESS"))
+            )
+            if attempts:
+                found[batch] = attempts[-1]
+        return found
+
+    def committed_ids(self, up_to: int | None = None) -> list[int]:
+        """Ids of committed batches, oldest first, up to a batch id."""
+        return sorted(self._committed(up_to))
 
     def read(self, schema, up_to: int | None = None, ids=None, with_batch: bool = False) -> DataFrame:
-        """Rows of the committed batches (all, up to ``up_to``, or ``ids``);
-        an empty frame before the first. Only the chosen folders are listed;
-        the common base path keeps their partition layout consistent. With
-        ``with_batch`` a ``batch`` column tells each row's batch id."""
-        wanted = self.committed_ids(up_to) if ids is None else list(ids)
+        """Rows of the committed batches (all, up to ``up_to``, or ``ids``),
+        one attempt each; an empty frame before the first. Only the chosen
+        folders are listed; the common base path keeps their partition
+        layout consistent. With ``with_batch`` a ``batch`` column tells each
+        row's batch id."""
+        committed = self._committed(up_to)
+        wanted = sorted(committed) if ids is None else [b for b in ids if b in committed]
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
-        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        names = full.fieldNames() if with_batch else schema.fieldNames()
+        full = T.StructType(
+            schema.fields + [T.StructField("batch", T.LongType()), T.StructField("tentativa", T.StringType())]
+        )
+        names = schema.fieldNames() + (["batch"] if with_batch else [])
         if not wanted:
             return self.spark.createDataFrame([], full).select(*names)
-        folders = [self.folder(b) for b in wanted]
+        folders = [committed[b] for b in wanted]
         rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*folders)
         return rows.select(*names)
