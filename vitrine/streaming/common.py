@@ -6,8 +6,9 @@ were consumed, so a restarted stream neither skips nor repeats a file.
 
 Micro-batch results leave ``foreachBatch`` in one of two ways. Output that
 grows with the data goes to a ``BatchLog``: each batch writes only its own
-rows to its own folder, and a replayed batch rewrites that folder, so the
-cost of a batch follows the batch and nothing is doubled. Small keyed state
+rows to its own folder; a replayed batch writes a new attempt and readers
+take one committed attempt per batch, so the cost of a batch follows the
+batch and nothing is doubled. Small keyed state
 (one row per hour, say) is upserted into a versioned table whose versions
 are tagged with the stream and batch id; when Spark replays a batch after a
 failure (the table saw it, the checkpoint did not), the tag shows it was
