@@ -263,27 +263,19 @@ class BatchLog:
         writer.parquet(attempt)
 
     def _committed(self, up_to: int | None = None) -> dict[int, str]:
-        """Latest committed attempt folder of each batch, by batch id."""
-        fs, p = hadoop_fs(self.spark, self.root)
-        if not fs.exists(p):
-            return {}
-        found = {}
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("batch=")):
-                continue
-            batch = int(name[len("batch="):])
+        """Latest committed attempt folder of each batch, by batch id, from
+        one glob over the commit markers."""
+        fs, _ = hadoop_fs(self.spark, self.root)
+        markers = fs.globStatus(hadoop_path(self.spark, f"{self.root}/batch=*/tentativa=*/_SUCCESS"))
+        found: dict[int, str] = {}
+        for st in markers or []:
+            attempt = st.getPath().getParent()
+            batch = int(attempt.getParent().getName()[len("batch="):])
             if up_to is not None and batch > up_to:
                 continue
-            attempts = sorted(
-                a.getPath().toString()
-                for a in fs.listStatus(st.getPath())
-                if a.isDirectory()
-                and a.getPath().getName().startswith("tentativa=")
-                and fs.exists(hadoop_path(self.spark, f"{a.getPath().toString()}/_SUCCESS"))
-            )
-            if attempts:
-                found[batch] = attempts[-1]
+            path = attempt.toString()
+            if batch not in found or path > found[batch]:
+                found[batch] = path
         return found
 
     def committed_ids(self, up_to: int | None = None) -> list[int]:
