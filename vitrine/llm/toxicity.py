@@ -55,7 +55,7 @@ class ToxicLexicon:
         names, y1, y0 = zip(*counts)
         y1, y0 = np.array(y1, float), np.array(y0, float)
         a, whole = prior * (y1 + y0), prior * (toxic_docs + other_docs)
-        odds = np.log((y1 + a) / (toxic_docs + whole - y1 - a)) - np.log((y0 + a) / (other_docs + whole - y0 - a))
+        odds = np.log((y1 + a) / (toxic_docs + whole - y1 - a + 1)) - np.log((y0 + a) / (other_docs + whole - y0 - a + 1))
         keep = (odds / np.sqrt(1 / (y1 + a) + 1 / (y0 + a)) >= least_z) & (odds >= least_odds)
         made = cls({n: float(s) for n, s, k in zip(names, odds, keep) if k})
         # lambda: where clean words, lexicon terms included, average exp(lambda s) = 1.
@@ -88,7 +88,7 @@ class ToxicLexicon:
         """1 / (1 + expected chance finds): of all passages that are significant
         by themselves, or of the best one. Below one half without a passage."""
         if not passages:
-            return float(1 / (2 + self.k * n_words))
+            return float(1 / (3 + self.k * n_words))
         chance = float(np.log(max(1.0, self.k * n_words)))
         scores = [s for _, _, s in passages]
         total = sum(s for s in scores if self.rate * s > chance) or max(scores)
