@@ -10,8 +10,8 @@ blocks, then each block is joined exactly by a prefix tree (``set_trie``).
    that are similar enough agree in many of theirs: at the threshold itself a
    pair misses all with a probability under one in a million. Texts that only share a
    passage hardly ever agree in one.
-3. Classes that agree and whose sizes allow the threshold are chained, and the
-   chains' components are the blocks. Sets travel once.
+3. Classes that agree in a signature are tied to the least of them, and the
+   components of these ties are the blocks. Sets travel once.
 4. A block beyond ``block_size`` is dealt to several tasks. All of them also get
    the same few pivots, which tie the parts of one component together; classes
    that remain outside its main component then visit every task.
@@ -125,14 +125,12 @@ def near_duplicate_components(
     classes = sketches.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("class"))
     classes = stored(classes, "classes")
 
-    # Chains of classes that share a signature, smaller sets first.
+    # Classes that share a signature hang on the least of them.
     signed = (sketches.join(classes.withColumnRenamed("class", "id"), ["digest", "id"])
-              .select("id", "size", F.explode("signatures").alias("signature")))
-    before = Window.partitionBy("signature").orderBy("size", "id")
-    chained = (signed.select("id", "size", F.lag(F.struct("id", "size")).over(before).alias("last"))
-               .where((F.col("last.size") * 100 >= F.col("size") * percent) & (F.col("last.id") != F.col("id")))
-               .select(F.col("last.id").alias("a"), F.col("id").alias("b")))
-    blocks = components(chained).withColumnRenamed("component", "block")
+              .select("id", F.explode("signatures").alias("signature")))
+    hub = F.min("id").over(Window.partitionBy("signature"))
+    agreeing = signed.select(F.col("id").alias("a"), hub.alias("b")).where("a <> b")
+    blocks = components(agreeing).withColumnRenamed("component", "block")
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("parts"))
     blocks = stored(blocks.join(sizes, "block"), "blocks")
 
