@@ -18,15 +18,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitrine-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="vitrine-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     # Each test session writes its tables to a folder of its own.
-    session.conf.set("vitrine.warehouse.dir", tempfile.mkdtemp(prefix="vitrine-tests-"))
+    session.conf.set("spark.vitrine.warehouse.dir", tempfile.mkdtemp(prefix="vitrine-tests-"))
     yield session
     session.stop()
 

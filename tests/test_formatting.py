@@ -1,35 +1,21 @@
-"""Display texts against plain Python formatting of the same values."""
+"""Display texts against texts written by hand."""
 
 from decimal import Decimal
 
-from hypothesis import HealthCheck, example, given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import formatting
 
-money = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"), places=2)
-gaps = st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False)
-units = st.integers(min_value=-(10**12), max_value=10**12)
+MONEY = [("0.00", "R$ 0,00"), ("-0.01", "R$ -0,01"), ("12.34", "R$ 12,34"), ("999.99", "R$ 999,99"), ("1000.00", "R$ 1.000,00"),
+         ("-1234.50", "R$ -1.234,50"), ("99999999.99", "R$ 99.999.999,99")]
+# 0.15, 0.25 and 0.35 are near ties: as doubles they lie just below, on and just below the middle.
+GAPS = [(0.0, "0.0%"), (0.15, "+0.1%"), (0.25, "+0.2%"), (0.35, "+0.3%"), (12.34, "+12.3%"), (-2.25, "-2.2%"), (-100.0, "-100.0%")]
+UNITS = [(0, "0"), (999, "999"), (1000, "1.000"), (-1000, "-1.000"), (1234567, "1.234.567"), (10**12, "1.000.000.000.000")]
 
 
-def _brl(v):
-    return "R$ " + f"{v:,.2f}".replace(",", "_").replace(".", ",").replace("_", ".")
-
-
-def _pct(v):
-    return f"{'+' if v > 0 else ''}{v:.1f}%"
-
-
-def _intbr(v):
-    return f"{int(v):,}".replace(",", ".")
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(st.tuples(money, gaps, units), min_size=1, max_size=60))
-@example(rows=[(Decimal("-0.01"), -0.04, -1), (Decimal("0.00"), 0.05, 0), (Decimal("1000.00"), 0.15, 999),
-               (Decimal("-1234.50"), 0.25, 1000), (Decimal("0.01"), 0.35, -1000), (Decimal("12.34"), -2.25, 10**9)])
-def test_texts_match_python_formatting(spark, rows):
-    df = spark.createDataFrame(rows, "m decimal(18,2), p double, q long")
-    got = df.select(formatting.brl(F.col("m")), formatting.pct(F.col("p")), formatting.intbr(F.col("q"))).collect()
-    assert [tuple(r) for r in got] == [(_brl(m), _pct(p), _intbr(q)) for m, p, q in rows]
+@pytest.mark.parametrize("make, kind, cases", [
+    (formatting.brl, "decimal(18,2)", [(Decimal(v), t) for v, t in MONEY]), (formatting.pct, "double", GAPS), (formatting.intbr, "long", UNITS)])
+def test_texts(spark, make, kind, cases):
+    rows = spark.createDataFrame([(v, t) for v, t in cases], f"v {kind}, expected string")
+    assert [(r[0], r[1]) for r in rows.select(make(F.col("v")), "expected").collect()] == [(t, t) for _, t in cases]

@@ -37,6 +37,7 @@ def test_incremental_load_semantics_and_rerun(spark, store):
     later = [(5, T0 + dt.timedelta(hours=3), 1, 1, "ecommerce", 7, D("10"))]
     third = sorted((r.id_venda, r.quantidade) for r in incremental_load(store, "silver_vendas", _v(spark, later)).collect())
     assert third == [(1, 2), (2, 1), (3, 1), (5, 7)]
+    assert sorted(map(str, store.read("silver_vendas").collect())) == sorted(map(str, IncrementalSales(store, "silver_vendas").view().collect()))
     compacted = IncrementalSales(store, "silver_vendas").compact()
     assert sorted((r.id_venda, r.quantidade) for r in compacted.collect()) == third
     assert IncrementalSales(store, "silver_vendas").mark() == T0 + dt.timedelta(hours=3)

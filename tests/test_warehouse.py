@@ -31,4 +31,4 @@ def test_warehouse_key_follows_the_lake_files(spark):
     assert lake_fingerprint(spark, lake) == first
     spark.createDataFrame([(2,)], "id_venda long").write.mode("overwrite").parquet(f"{lake}/vendas.parquet")
     assert lake_fingerprint(spark, lake) != first
-    assert TableStore.for_lake(spark, lake).root.startswith(spark.conf.get("vitrine.warehouse.dir"))
+    assert TableStore.for_lake(spark, lake).root.startswith(spark.conf.get("spark.vitrine.warehouse.dir"))

@@ -1,8 +1,8 @@
 """Approximate aggregates for very large sales tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a relative
-standard deviation of 1%: a fixed-size sketch per group, merged across tasks,
-instead of shipping every distinct id through the shuffle. Deciles use the
+Distinct counts use HyperLogLog sketches with a relative standard error of 1%,
+merged across tasks. They grow with what they have seen up to a fixed size, so
+the many groups with few ids stay small. Deciles use the
 Greenwald-Khanna summary of ``percentile_approx``. Heavy hitters are found
 from exact per-product sums, which a partial aggregate keeps to one row per
 product per task.
@@ -13,19 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a full sketch's buckets: a relative standard error of 1%.
+SKETCH_LOG_K = 13
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
 
 
+def _distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LOG_K))
+
+
 def approx_hourly_unique_customers(silver_vendas: DataFrame) -> DataFrame:
     """Rows and estimated distinct buyers per (date, hour); NULL time is one group."""
     return silver_vendas.groupBy(
         F.col("data_venda_date").alias("data_venda"), "hora_venda"
     ).agg(
         F.count(F.lit(1)).alias("linhas"),
-        F.approx_count_distinct("id_cliente", DISTINCT_RSD).alias("clientes_aprox"),
+        _distinct("id_cliente").alias("clientes_aprox"),
     )
 
 
@@ -36,7 +40,7 @@ def approx_product_distinct_buyers(vendas: DataFrame) -> DataFrame:
         .groupBy("id_produto")
         .agg(
             F.count(F.lit(1)).alias("linhas"),
-            F.approx_count_distinct("id_cliente", DISTINCT_RSD).alias("compradores_aprox"),
+            _distinct("id_cliente").alias("compradores_aprox"),
         )
     )
 

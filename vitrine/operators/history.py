@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.times import wall_time
 from vitrine.operators.joins import bounded_broadcast
 
 HISTORY_KEYS = ["id_produto", "nome_concorrente"]
@@ -58,7 +59,7 @@ def incremental_delta(source: DataFrame, mark, col: str = "data_venda") -> DataF
     The mark is a literal, so the filter reaches the Parquet scan."""
     if mark is None:
         return source
-    return source.where(F.col(col) > F.lit(mark).cast("timestamp_ntz"))
+    return source.where(F.col(col) > wall_time(mark))
 
 
 def incremental_skipped(source: DataFrame, mark, col: str = "data_venda") -> DataFrame:
@@ -68,7 +69,7 @@ def incremental_skipped(source: DataFrame, mark, col: str = "data_venda") -> Dat
     if mark is None:
         skipped = source.where(c.isNull())
     else:
-        skipped = source.where(c.isNull() | (c <= F.lit(mark).cast("timestamp_ntz")))
+        skipped = source.where(c.isNull() | (c <= wall_time(mark)))
     return skipped.withColumn("motivo", F.when(c.isNull(), F.lit("sem_data")).otherwise(F.lit("tardia")))
 
 
@@ -113,7 +114,7 @@ def snapshot_scd2(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     version (closed at ``as_of`` when the price changed) and, for a new or
     changed key, a new open version."""
     as_of = as_timestamp(as_of)
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_time(as_of)
     closed = history.where(F.col("valid_to").isNotNull())
     opened = history.where(F.col("valid_to").isNull())
     h = opened.select(*[F.col(c).alias("h_" + c) for c in HISTORY_COLUMNS])

@@ -117,7 +117,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str
     # Bounded by rows / hot_rows, and counted before it is broadcast.
     hot = bounded_broadcast(hot)
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts))).otherwise(F.lit(0))
+    # A null key matches nothing, but an outer join keeps its rows: spread them too.
+    salt = F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts))).otherwise(F.lit(0))
     big_salted = big.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_hot")

@@ -90,34 +90,7 @@ SELECT id_cliente AS cliente_id, nome_cliente, estado, receita_total, total_comp
 FROM r
 """
 
-PRECOS_COMPETITIVIDADE_SQL = f"""
-WITH pp AS (
-  SELECT p.id_produto, p.nome_produto, p.categoria, p.marca, p.preco_atual AS nosso_preco,
-         CAST(SUM(q.preco_concorrente) AS DOUBLE) / NULLIF(COUNT(q.preco_concorrente), 0) AS media,
-         SUM(q.preco_concorrente) AS soma, COUNT(q.preco_concorrente) AS n,
-         MIN(q.preco_concorrente) AS mn, MAX(q.preco_concorrente) AS mx,
-         COUNT(DISTINCT q.nome_concorrente) AS total_concorrentes
-  FROM produtos p LEFT JOIN preco_competidores q ON p.id_produto = q.id_produto
-  GROUP BY p.id_produto, p.nome_produto, p.categoria, p.marca, p.preco_atual),
-vp AS ({VENDAS_POR_PRODUTO_SQL})
-SELECT pp.id_produto AS produto_id, nome_produto, categoria, marca, nosso_preco,
-       media AS preco_medio_concorrentes, mn AS preco_minimo_concorrentes,
-       mx AS preco_maximo_concorrentes, total_concorrentes,
-       CASE WHEN media > 0 THEN (CAST(nosso_preco AS DOUBLE) - media) / media * 100 END
-         AS diferenca_percentual_vs_media,
-       CASE WHEN mn > 0 THEN (CAST(nosso_preco AS DOUBLE) - CAST(mn AS DOUBLE)) / CAST(mn AS DOUBLE) * 100 END
-         AS diferenca_percentual_vs_minimo,
-       CASE WHEN nosso_preco > mx THEN 'MAIS_CARO_QUE_TODOS'
-            WHEN nosso_preco < mn THEN 'MAIS_BARATO_QUE_TODOS'
-            WHEN nosso_preco * n > soma THEN 'ACIMA_DA_MEDIA'
-            WHEN nosso_preco * n < soma THEN 'ABAIXO_DA_MEDIA'
-            ELSE 'NA_MEDIA' END AS classificacao_preco,
-       CAST(COALESCE(vp.receita_total, 0) AS DECIMAL(38,2)) AS receita_total,
-       CAST(COALESCE(vp.quantidade_total, 0) AS BIGINT) AS quantidade_total
-FROM pp LEFT JOIN vp ON pp.id_produto = vp.id_produto
-WHERE media IS NOT NULL
-"""
-
+# The pricing mart itself is given to queries over it, as table precos_competitividade.
 MEDALLION_ROW_COUNTS_SQL = f"""
 SELECT 'silver' AS layer, 'silver_vendas' AS table_name, COUNT(*) AS row_count FROM vendas
 UNION ALL SELECT 'silver', 'silver_clientes', COUNT(*) FROM clientes
@@ -125,5 +98,5 @@ UNION ALL SELECT 'silver', 'silver_produtos', COUNT(*) FROM produtos
 UNION ALL SELECT 'silver', 'silver_preco_competidores', COUNT(*) FROM preco_competidores
 UNION ALL SELECT 'gold', 'vendas_temporais', COUNT(*) FROM ({VENDAS_TEMPORAIS_SQL})
 UNION ALL SELECT 'gold', 'clientes_segmentacao', COUNT(*) FROM ({RECEITA_POR_CLIENTE_SQL})
-UNION ALL SELECT 'gold', 'precos_competitividade', COUNT(*) FROM ({PRECOS_COMPETITIVIDADE_SQL})
+UNION ALL SELECT 'gold', 'precos_competitividade', COUNT(*) FROM precos_competitividade
 """

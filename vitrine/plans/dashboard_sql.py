@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB dialect) for the dashboard jobs, at default filters
 (all months, all categories, segment 'Todos', top 10)."""
 
-from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, PRECOS_COMPETITIVIDADE_SQL, VENDAS_TEMPORAIS_SQL
+from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, VENDAS_TEMPORAIS_SQL
 
 _VT = f"WITH vt AS ({VENDAS_TEMPORAIS_SQL})"
 _CS = f"WITH cs AS ({CLIENTES_SEGMENTACAO_SQL})"
-_PC = f"WITH pc AS ({PRECOS_COMPETITIVIDADE_SQL})"
+_PC = f"WITH pc AS (SELECT * FROM precos_competitividade)"
 
 SALES_MONTHS_SQL = f"""{_VT}
 SELECT DISTINCT mes_venda,

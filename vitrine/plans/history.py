@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.times import wall_time
 from vitrine.operators import history as ops
 from vitrine.operators import layers
-from vitrine.operators.joins import bounded_broadcast
 from vitrine.plans.builds import silver_sales_build, store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
@@ -38,7 +38,7 @@ class IncrementalSales:
 
     A run writes only its delta, committed by its own marker, so it costs
     what the extract holds, not what the table holds, and a stopped run
-    leaves the old state. Readers see ``view()``: base rows whose id came in
+    leaves the old state. All readers of the table see base rows whose id came in
     no delta, plus, per id, the rows of the latest delta that holds it (a
     delta id replaces every earlier row with that id; rows without an id
     are never replaced). Deltas belong to one base version: a new full build
@@ -54,7 +54,7 @@ class IncrementalSales:
         return self.store.latest_version(self.table)
 
     def deltas(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.store.table_path(self.table)}_incrementos/{self._base_version()}")
+        return self.store.increments(self.table)
 
     def _schema(self):
         return layers.silver_vendas(self.spark.createDataFrame([], VENDAS)).schema
@@ -72,7 +72,7 @@ class IncrementalSales:
             sidecar = f"{self.store.version_path(self.table, version)}.mark.json"
             saved = read_json(self.spark, sidecar)
             if saved is None:
-                found = ops.high_water_mark(self.store.read(self.table))
+                found = ops.high_water_mark(self.store.read(self.table, version))
                 saved = {"mark": found.isoformat(sep=" ") if found else None}
                 write_json(self.spark, sidecar, saved)
             recorded = saved["mark"]
@@ -86,19 +86,7 @@ class IncrementalSales:
         self.deltas().write(delta, next_stamp())
 
     def view(self) -> DataFrame:
-        base = self.store.read(self.table)
-        log = self.deltas()
-        if not log.committed_ids():
-            return base
-        rows = log.read(self._schema(), with_batch=True)
-        latest = rows.where(F.col("id_venda").isNotNull()).groupBy("id_venda").agg(F.max("batch").alias("_last"))
-        newest = (
-            rows.join(latest, "id_venda", "left")
-            .where(F.col("id_venda").isNull() | (F.col("batch") == F.col("_last")))
-            .select(*base.columns)
-        )
-        kept = base.join(bounded_broadcast(latest.select("id_venda")), "id_venda", "left_anti").select(*base.columns)
-        return kept.unionByName(newest)
+        return self.store.read(self.table)
 
     def compact(self) -> DataFrame:
         mark = self.mark()
@@ -228,8 +216,8 @@ def replay_history(store: TableStore, table: str, quotes: DataFrame) -> DataFram
             continue
         start = dt.datetime.combine(d, dt.time())
         day = quotes.where(
-            (F.col("data_coleta") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("data_coleta") < F.lit(as_of).cast("timestamp_ntz"))
+            (F.col("data_coleta") >= wall_time(start))
+            & (F.col("data_coleta") < wall_time(as_of))
         )
         history.apply(day, as_of)
     return history.read()

@@ -13,7 +13,6 @@ from vitrine.operators.marts import (
 )
 from vitrine.plans.builds_sql import (
     CLIENTES_SEGMENTACAO_SQL,
-    PRECOS_COMPETITIVIDADE_SQL,
     SILVER_PRECO_COMPETIDORES_SQL,
     SILVER_PRODUTOS_SQL,
     SILVER_VENDAS_SQL,
@@ -116,7 +115,6 @@ bronze_produtos AS (SELECT * FROM produtos), bronze_preco_competidores AS (SELEC
 silver_vendas AS ({SILVER_VENDAS_SQL}), silver_clientes AS (SELECT * FROM clientes),
 silver_produtos AS ({SILVER_PRODUTOS_SQL}), silver_preco_competidores AS ({SILVER_PRECO_COMPETIDORES_SQL}),
 vendas_temporais AS ({VENDAS_TEMPORAIS_SQL}), clientes_segmentacao AS ({CLIENTES_SEGMENTACAO_SQL}),
-precos_competitividade AS ({PRECOS_COMPETITIVIDADE_SQL}),
 """
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the daily report sections."""
 
-from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, PRECOS_COMPETITIVIDADE_SQL, VENDAS_TEMPORAIS_SQL
+from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, VENDAS_TEMPORAIS_SQL
 
 REPORT_RECENT_SALES_SQL = f"""
 WITH vt AS ({VENDAS_TEMPORAIS_SQL})
@@ -23,14 +23,14 @@ FROM cs GROUP BY segmento_cliente
 """
 
 REPORT_PRICE_POSITIONS_SQL = f"""
-WITH pc AS ({PRECOS_COMPETITIVIDADE_SQL})
+WITH pc AS (SELECT * FROM precos_competitividade)
 SELECT classificacao_preco, COUNT(*) AS total_produtos, AVG(diferenca_percentual_vs_media) AS dif_media_pct,
        CAST(SUM(receita_total) AS DECIMAL(38,2)) AS receita_impactada
 FROM pc GROUP BY classificacao_preco
 """
 
 REPORT_CRITICAL_PRODUCTS_SQL = f"""
-WITH pc AS ({PRECOS_COMPETITIVIDADE_SQL})
+WITH pc AS (SELECT * FROM precos_competitividade)
 SELECT nome_produto, categoria, nosso_preco, preco_medio_concorrentes, diferenca_percentual_vs_media,
        receita_total
 FROM pc WHERE classificacao_preco = 'MAIS_CARO_QUE_TODOS'

@@ -14,7 +14,7 @@ what was already applied.
 
 The warehouse root is an argument. ``TableStore.for_lake`` derives one under
 the shared folder the session names in ``spark.checkpoint.dir`` (or
-``vitrine.warehouse.dir`` when set), keyed by the lake folder, the sizes and
+``spark.vitrine.warehouse.dir`` when set), keyed by the lake folder, the sizes and
 times of its files and the code version, so marts are rebuilt whenever the
 lake or the code changes and reused otherwise.
 """
@@ -29,9 +29,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import vitrine
+from vitrine.operators.joins import bounded_broadcast
 from vitrine.sources.checkpoints import checkpoint_folder
 from vitrine.sources.lake import lake_path
 from vitrine.sources.schemas import LAKE_TABLES
@@ -51,10 +53,10 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for stored state: ``vitrine.warehouse.dir`` when set,
+    """The shared folder for stored state: ``spark.vitrine.warehouse.dir`` when set,
     else ``vitrine`` under the session's checkpoint folder (see
     ``vitrine.sources.checkpoints``)."""
-    explicit = spark.conf.get("vitrine.warehouse.dir", None)
+    explicit = spark.conf.get("spark.vitrine.warehouse.dir", None)
     if explicit:
         return explicit.rstrip("/")
     return f"{checkpoint_folder(spark)}/vitrine"
@@ -191,8 +193,13 @@ class TableStore:
         return f"{self.table_path(name)}/v{version}"
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The committed state of a table (the newest version by default)."""
-        v = self.latest_version(name) if version is None else version
+        """The committed state of a table: its newest version with the
+        increments committed since, or exactly the ``version`` asked for."""
+        if version is None and self.exists(name):
+            base = self.read(name, self.latest_version(name))
+            log = self.increments(name)
+            return merged(base, log, self.increment_key) if log.committed_ids() else base
+        v = version
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         stored = self.meta(name, v).get("schema")
@@ -203,6 +210,13 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(stored))
         return self.spark.read.schema(schema).parquet(self.version_path(name, v)).select(*schema.fieldNames())
 
+    #: Rows of an increment replace earlier ones with the same value here.
+    increment_key = "id_venda"
+
+    def increments(self, name: str) -> "BatchLog":
+        """Increments on top of the newest version; a new version has none."""
+        return BatchLog(self.spark, f"{self.table_path(name)}_incrementos/{self.latest_version(name)}")
+
     def meta(self, name: str, version: str | None = None) -> dict:
         """Run metadata stored with a committed version ({} if none)."""
         v = self.latest_version(name) if version is None else version
@@ -238,6 +252,16 @@ class TableStore:
         return self.read(name, v)
 
 
+def merged(base: DataFrame, log: "BatchLog", key: str) -> DataFrame:
+    """``base`` rows whose key is in no increment and, per key, the rows of the
+    latest increment that holds it. Rows without a key are never replaced."""
+    rows = log.read(base.schema, with_batch=True)
+    latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("batch").alias("_last"))
+    newest = rows.join(latest, key, "left").where(F.col(key).isNull() | (F.col("batch") == F.col("_last")))
+    kept = base.join(bounded_broadcast(latest.select(key)), key, "left_anti")
+    return kept.select(*base.columns).unionByName(newest.select(*base.columns))
+
+
 class BatchLog:
     """Per-batch output of a stream or of a run, one folder per batch.
 

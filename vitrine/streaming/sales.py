@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.times import wall_time
 from vitrine.functions.rules import dia_semana_nome, mean_of
 from vitrine.operators import layers
 from vitrine.operators.history import high_water_mark
@@ -64,7 +65,7 @@ def stream_sales_into_silver(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
         t = F.col("data_venda")
-        late_rows = F.lit(False) if mark is None else t.isNull() | (t <= F.lit(mark).cast("timestamp_ntz"))
+        late_rows = F.lit(False) if mark is None else t.isNull() | (t <= wall_time(mark))
         late.write(
             batch.where(late_rows).agg(F.count(F.lit(1)).alias("linhas")).select(
                 F.lit(int(batch_id)).cast("long").alias("batch_id"), "linhas"
