@@ -53,6 +53,11 @@ class TextEncoder:
         self.by_word = all(same(t, t.split()) for t in _PROBE)
         self.lower = self.by_word and all(self._ids([t]) == self._ids([t.lower()]) for t in _PROBE)
         self.marks = ".," if self.by_word and same("ab.", ["ab", "."]) and same("éb,", ["éb", ","]) else ""
+        # Where a word's last token is marked, many words can be encoded as one text.
+        marked = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
+        self.closes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool) if marked and self.by_word else None
+        if self.closes is not None:
+            self.closes[marked] = True
         table = np.arange(256, dtype=np.uint8)
         table[[9, 10, 13]] = 32
         if self.lower:
@@ -63,6 +68,22 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _new(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words of letters go 200 at a time, which halves the
+        cost; a group whose marks don't tell its words apart goes one by one."""
+        if self.closes is None:
+            return self._ids(words)
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
+        found = {}
+        for group, raw in zip(groups, self._ids([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.closes[np.frombuffer(raw, "<u4")]) + 1) * 4
+            if len(ends) == len(group):
+                found.update(zip(group, (raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._ids(rest)))
+        return [found[w] for w in words]
+
     def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words; a letters-only stem and its closing mark apart."""
         known, marks = self.known, self.marks
@@ -70,7 +91,7 @@ class TextEncoder:
             known.clear()
         split = [(w[:-1], w[-1]) if w[-1:] in marks and w[:-1].isalpha() else (w, "") for w in words] if marks else [(w, "") for w in words]
         new = list({p for pair in split for p in pair} - known.keys())
-        known.update(zip(new, self._ids(new)))
+        known.update(zip(new, self._new(new)))
         return [known[a] + known[b] if b else known[a] for a, b in split]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
