@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import WHITE_SPACE, let, stored
 
-SYMBOLS = "#*$%&|<>"
-
 #: The commonest words of each language, by language.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "was", "on", "with", "as", "be", "by"],
