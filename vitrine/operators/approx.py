@@ -45,15 +45,36 @@ def approx_product_distinct_buyers(vendas: DataFrame) -> DataFrame:
     )
 
 
-def approx_customer_revenue_deciles(vendas: DataFrame) -> DataFrame:
-    """Approximate deciles 1-9 of revenue per customer, with the exact
-    number of customers. Used to set segment thresholds at scale."""
-    per_customer = (
+def customer_revenue(vendas: DataFrame) -> DataFrame:
+    """Revenue ``_rev`` per known customer id; NULL when no sale has a value."""
+    return (
         vendas.where(F.col("id_cliente").isNotNull())
         .groupBy("id_cliente")
         .agg(F.sum(F.col("quantidade") * F.col("preco_unitario")).alias("_rev"))
-        .where(F.col("_rev").isNotNull())
     )
+
+
+def segment_thresholds(per_customer: DataFrame, vip_decile: int, top_tier_decile: int) -> DataFrame:
+    """Revenue limits of the VIP and TOP_TIER segments at the given deciles, and
+    the exact number of customers that each segment holds under them. Only the
+    two limits pass the driver. Customers without revenue are REGULAR."""
+    deciles = [vip_decile / 10, top_tier_decile / 10]
+    limits = per_customer.agg(F.percentile_approx("_rev", deciles, PERCENTILE_ACCURACY)).first()[0] or [None, None]
+    vip, top_tier = (F.lit(v).cast("decimal(38,2)") for v in limits)
+    is_vip = F.coalesce(F.col("_rev") >= vip, F.lit(False))
+    is_top_tier = ~is_vip & F.coalesce(F.col("_rev") >= top_tier, F.lit(False))
+    segments = [("VIP", vip, is_vip), ("TOP_TIER", top_tier, is_top_tier),
+                ("REGULAR", F.lit(None).cast("decimal(38,2)"), ~is_vip & ~is_top_tier)]
+    counts = per_customer.agg(*[F.count_if(held).alias(name) for name, _, held in segments])
+    rows = [F.struct(F.lit(name).alias("segmento_cliente"), limit.alias("limite"), F.col(name).alias("clientes"))
+            for name, limit, _ in segments]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def approx_customer_revenue_deciles(vendas: DataFrame) -> DataFrame:
+    """Approximate deciles 1-9 of revenue per customer, with the exact
+    number of customers. Used to set segment thresholds at scale."""
+    per_customer = customer_revenue(vendas).where(F.col("_rev").isNotNull())
     probs = [i / 10 for i in range(1, 10)]
     summary = per_customer.agg(
         F.percentile_approx("_rev", probs, PERCENTILE_ACCURACY).alias("_q"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,3 +171,15 @@ def price_change_counts(history: DataFrame) -> DataFrame:
         ).alias("preco_atual"),
         F.min("valid_from").alias("primeira_vigencia"),
     )
+
+
+def price_volatility(history: DataFrame) -> DataFrame:
+    """Per key: price changes and the largest relative change between versions
+    that follow each other, in percent. A change from or to a NULL price, or
+    from zero, counts but has no relative size."""
+    before = F.lag("preco_concorrente").over(Window.partitionBy(*HISTORY_KEYS).orderBy("valid_from"))
+    old, new = F.col("_old").cast("double"), F.col("preco_concorrente").cast("double")
+    return history.withColumn("_old", before).groupBy(*HISTORY_KEYS).agg(
+        (F.count(F.lit(1)) - F.lit(1)).alias("mudancas"),
+        F.max(F.when(old > 0, F.abs(new - old) / old * 100)).alias("maior_variacao_pct"),
+    )

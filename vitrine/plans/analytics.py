@@ -89,6 +89,15 @@ def approx_customer_revenue_deciles(spark: SparkSession, lake_root: str) -> Data
     return approx.approx_customer_revenue_deciles(_t(spark, lake_root, "vendas"))
 
 
+def segment_thresholds_from_deciles(
+    spark: SparkSession, lake_root: str, vip_decil: int = 9, top_tier_decil: int = 8
+) -> DataFrame:
+    """Suggested VIP and TOP_TIER revenue thresholds, with the customers each
+    segment would hold."""
+    per_customer = checkpointed(approx.customer_revenue(_t(spark, lake_root, "vendas")))
+    return approx.segment_thresholds(per_customer, vip_decil, top_tier_decil)
+
+
 def approx_top_products(spark: SparkSession, lake_root: str, percent: int = 1) -> DataFrame:
     """Products holding at least ``percent`` % of all units sold.
 

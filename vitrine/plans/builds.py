@@ -83,11 +83,15 @@ def product_sales_totals(spark: SparkSession, lake_root: str) -> DataFrame:
     return marts.int_vendas_por_produto(_silver_vendas(spark, lake_root))
 
 
-def _build_vendas_temporais(store: TableStore, silver_vendas: DataFrame, meta=None) -> DataFrame:
+def build_vendas_temporais(store: TableStore, silver_vendas: DataFrame, meta=None) -> DataFrame:
+    """Stores the hourly sales mart of the given silver sales."""
     return store.store_and_read(marts.vendas_temporais(silver_vendas), "vendas_temporais", meta=meta)
 
 
-def _build_clientes_segmentacao(store, silver_vendas, silver_clientes, vip, top_tier, meta=None) -> DataFrame:
+def build_clientes_segmentacao(
+    store: TableStore, silver_vendas: DataFrame, silver_clientes: DataFrame, vip=VIP_DEFAULT, top_tier=TOP_TIER_DEFAULT, meta=None
+) -> DataFrame:
+    """Stores the customer segmentation mart of the given silver tables."""
     receita = marts.int_receita_por_cliente(silver_vendas, silver_clientes)
     return store.store_and_read(
         marts.clientes_segmentacao(receita, vip, top_tier),
@@ -110,7 +114,7 @@ def hourly_sales_mart_build(spark: SparkSession, lake_root: str) -> DataFrame:
     """Writes silver_vendas and stores the hourly mart vendas_temporais."""
     store = TableStore.for_lake(spark, lake_root)
     sv = store_silver_vendas(store, _silver_vendas(spark, lake_root))
-    return _build_vendas_temporais(store, sv)
+    return build_vendas_temporais(store, sv)
 
 
 def customer_segmentation_build(
@@ -121,7 +125,7 @@ def customer_segmentation_build(
     store = TableStore.for_lake(spark, lake_root)
     sv = store_silver_vendas(store, _silver_vendas(spark, lake_root))
     sc = store.store_and_read(_silver_clientes(spark, lake_root), "silver_clientes")
-    return _build_clientes_segmentacao(store, sv, sc, vip, top_tier)
+    return build_clientes_segmentacao(store, sv, sc, vip, top_tier)
 
 
 def price_competitiveness_build(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -163,6 +167,32 @@ def register_bronze_views(spark: SparkSession, raw: dict[str, DataFrame]) -> Non
     )
 
 
+def build_on_sales(
+    store: TableStore, silver_vendas: DataFrame, vip=VIP_DEFAULT, top_tier=TOP_TIER_DEFAULT, meta=None
+) -> dict[str, DataFrame]:
+    """Stores the other silver tables from the bronze views, and the three
+    marts from those and the given silver sales. Returns all seven tables."""
+    bronze = store.spark.table
+    sc = store.store_and_read(layers.silver_clientes(bronze("bronze_clientes")), "silver_clientes", meta=meta)
+    sp = store.store_and_read(layers.silver_produtos(bronze("bronze_produtos")), "silver_produtos", meta=meta)
+    sq = store.store_and_read(
+        layers.silver_preco_competidores(bronze("bronze_preco_competidores")), "silver_preco_competidores", meta=meta
+    )
+    return {
+        "silver_vendas": silver_vendas,
+        "silver_clientes": sc,
+        "silver_produtos": sp,
+        "silver_preco_competidores": sq,
+        "vendas_temporais": build_vendas_temporais(store, silver_vendas, meta),
+        "clientes_segmentacao": build_clientes_segmentacao(store, silver_vendas, sc, vip, top_tier, meta),
+        "precos_competitividade": _build_precos_competitividade(store, sp, sq, silver_vendas, meta),
+    }
+
+
+def layer_of(table: str) -> str:
+    return "silver" if table.startswith("silver_") else "gold"
+
+
 def medallion_full_build(
     spark: SparkSession, lake_root: str, vip=VIP_DEFAULT, top_tier=TOP_TIER_DEFAULT
 ) -> DataFrame:
@@ -170,31 +200,13 @@ def medallion_full_build(
     three gold marts. Returns (layer, table_name, row_count) of the stored
     tables, counted by reading them back."""
     store = TableStore.for_lake(spark, lake_root)
-    raw = {t: read_lake_table(spark, lake_root, t) for t in RAW_TABLES}
-    register_bronze_views(spark, raw)
+    register_bronze_views(spark, {t: read_lake_table(spark, lake_root, t) for t in RAW_TABLES})
     # Every table of one build carries its id, so later jobs can tell a
     # complete, consistent build from tables replaced one by one.
     meta = {"build": uuid.uuid4().hex}
     sv = store_silver_vendas(store, layers.silver_vendas(spark.table("bronze_vendas")), meta=meta)
-    sc = store.store_and_read(layers.silver_clientes(spark.table("bronze_clientes")), "silver_clientes", meta=meta)
-    sp = store.store_and_read(layers.silver_produtos(spark.table("bronze_produtos")), "silver_produtos", meta=meta)
-    sq = store.store_and_read(
-        layers.silver_preco_competidores(spark.table("bronze_preco_competidores")),
-        "silver_preco_competidores",
-        meta=meta,
-    )
-    gold = {
-        "vendas_temporais": _build_vendas_temporais(store, sv, meta),
-        "clientes_segmentacao": _build_clientes_segmentacao(store, sv, sc, vip, top_tier, meta),
-        "precos_competitividade": _build_precos_competitividade(store, sp, sq, sv, meta),
-    }
-    tables = [
-        ("silver", "silver_vendas", sv),
-        ("silver", "silver_clientes", sc),
-        ("silver", "silver_produtos", sp),
-        ("silver", "silver_preco_competidores", sq),
-    ] + [("gold", name, df) for name, df in gold.items()]
-    return row_counts(spark, tables)
+    tables = build_on_sales(store, sv, vip, top_tier, meta)
+    return row_counts(spark, [(layer_of(name), name, df) for name, df in tables.items()])
 
 
 LAYER_TABLES = [

@@ -234,3 +234,9 @@ def price_change_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """How often each competitor changed its price per product, from the
     replayed history."""
     return ops.price_change_counts(quote_history_replay(spark, lake_root))
+
+
+def competitor_price_volatility(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Price changes and the largest relative change per product and
+    competitor, from the replayed history."""
+    return ops.price_volatility(quote_history_replay(spark, lake_root))

@@ -166,3 +166,9 @@ SELECT table_name, column_name, "check", CAST(failures AS BIGINT) AS failures,
 FROM tests
 """
 )
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT regra, CAST(year(data_venda) AS INT) AS ano_venda, CAST(month(data_venda) AS INT) AS mes_venda, count(*) AS linhas
+FROM (SELECT unnest(falhas) AS regra, data_venda FROM ({SALES_ROW_VALIDATION_SQL}))
+GROUP BY ALL
+"""
