@@ -6,7 +6,8 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
-from vitrine.plans.history import IncrementalSales, PriceHistory, incremental_load, replay_history, snapshot_run
+from vitrine.plans.history import (
+    SNAPSHOT_TABLE, IncrementalSales, PriceHistory, competitor_price_snapshot, incremental_load, replay_history, snapshot_run)
 from vitrine.sources.lake import read_lake_table
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 
@@ -68,6 +69,18 @@ def test_snapshot_versions_only_on_price_change(spark, store):
     assert _rows(PriceHistory(store, "h").read()) == _rows(spark.createDataFrame(h, ops.HISTORY_SCHEMA))
 
 
+def test_runs_write_only_changed_versions(spark, store, tmp_path):
+    quotes = [(k, "Loja", D(10), T0) for k in range(50)]
+    spark.createDataFrame(quotes, PRECO_COMPETIDORES).write.parquet(f"{tmp_path}/a/preco_competidores.parquet")
+    quotes[7] = (7, "Loja", D(11), T0)
+    spark.createDataFrame(quotes, PRECO_COMPETIDORES).write.parquet(f"{tmp_path}/b/preco_competidores.parquet")
+    for lake, as_of in (("a", "2025-07-01"), ("b", "2025-07-02"), ("b", "2025-07-03")):
+        history = competitor_price_snapshot(spark, f"{tmp_path}/{lake}", as_of, warehouse=store.root)
+    assert history.count() == 51 and history.where("valid_to is null").count() == 50
+    runs = PriceHistory(store, SNAPSHOT_TABLE).runs
+    assert [runs.read(ops.HISTORY_SCHEMA, ids=[i]).count() for i in runs.committed_ids()] == [50, 2, 0]
+
+
 def test_latest_quote_prefers_time_then_price_with_nulls_lowest(spark):
     rows = [(1, "A", D("5"), T0), (1, "A", None, T0), (1, "A", D("7"), T0), (1, "A", D("9"), None),
             (2, "B", None, T0), (None, "B", D("1"), T0)]

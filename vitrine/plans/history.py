@@ -18,6 +18,7 @@ from vitrine.sources.schemas import VENDAS
 from vitrine.sources.tables import BatchLog, TableStore, next_stamp, read_json, write_json
 
 REPLAY_TABLE = "historico_precos_replay"
+SNAPSHOT_TABLE = "snapshot_preco_competidores"
 
 
 def incremental_delta_rows(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -128,16 +129,13 @@ def silver_sales_incremental_load(spark: SparkSession, lake_root: str) -> DataFr
 
 
 class PriceHistory:
-    """A stored type-2 price history, one folder per snapshot run.
+    """A stored type-2 price history, one folder of changes per snapshot run.
 
-    A run reads only the open versions (one per key, left by the previous
-    run) and writes one folder: the versions it closed and the open versions
-    after it, split by the flag ``aberta``. Closed versions are written once
-    and never copied again, so a run costs what the catalogue holds, not what
-    the history has accumulated. A run's folder counts only once its
-    ``_SUCCESS`` marker is committed, so the history moves from one run to
-    the next atomically. The history is every committed run's closed
-    versions plus the last run's open versions."""
+    A run writes the versions that it opened and those that it closed, split by
+    the flag ``aberta``, so what it writes follows what changed. The history is
+    every closed version plus the opened ones that no later run closed. A run's
+    folder counts only once its ``_SUCCESS`` marker is committed, so the history
+    moves from one run to the next atomically."""
 
     def __init__(self, store: TableStore, name: str):
         self.spark = store.spark
@@ -155,16 +153,14 @@ class PriceHistory:
         last = self._last_run()
         return None if last is None else dt.datetime.strptime(str(last), "%Y%m%d%H%M%S")
 
-    def _open(self) -> DataFrame:
-        last = self._last_run()
-        if last is None:
-            return ops.empty_history(self.spark)
-        rows = self.runs.read(_RUN_SCHEMA, ids=[last])
-        return rows.where(F.col("aberta")).select(*ops.HISTORY_COLUMNS)
+    def _open_and_closed(self) -> tuple[DataFrame, DataFrame]:
+        changes = self.runs.read(_RUN_SCHEMA)
+        opened, closed = (changes.where(c).select(*ops.HISTORY_COLUMNS) for c in ("aberta", "not aberta"))
+        return opened.join(closed.select("scd_id"), "scd_id", "left_anti").select(*ops.HISTORY_COLUMNS), closed
 
     def read(self) -> DataFrame:
-        closed = self.runs.read(_RUN_SCHEMA).where(~F.col("aberta")).select(*ops.HISTORY_COLUMNS)
-        return closed.unionByName(self._open())
+        still_open, closed = self._open_and_closed()
+        return closed.unionByName(still_open)
 
     def apply(self, quotes: DataFrame, as_of) -> DataFrame:
         """Applies one snapshot run; a run whose ``as_of`` is not after the
@@ -173,9 +169,12 @@ class PriceHistory:
         as_of = ops.as_timestamp(as_of)
         last = self.last_as_of()
         if last is None or as_of > last:
-            updated = ops.snapshot_scd2(self._open(), ops.latest_quotes(quotes), as_of)
+            still_open, _ = self._open_and_closed()
+            updated = ops.snapshot_scd2(still_open, ops.latest_quotes(quotes), as_of)
+            at = wall_time(as_of)
+            changed = updated.where((F.col("valid_from") == at) | (F.col("valid_to") == at))
             self.runs.write(
-                updated.withColumn("aberta", F.col("valid_to").isNull()), self._run_id(as_of), partition_by=["aberta"]
+                changed.withColumn("aberta", F.col("valid_to").isNull()), self._run_id(as_of), partition_by=["aberta"]
             )
         return self.read()
 
@@ -189,6 +188,17 @@ def snapshot_run(store: TableStore, table: str, quotes: DataFrame, as_of) -> Dat
     return PriceHistory(store, table).apply(quotes, as_of)
 
 
+def competitor_price_snapshot(
+    spark: SparkSession, lake_root: str, as_of: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """One snapshot run of the lake's competitor prices, at ``as_of`` (now, if
+    not given), on the history kept in the ``warehouse`` folder (that of the
+    lake, if not given: then a changed lake starts a new history)."""
+    store = TableStore(spark, warehouse) if warehouse else TableStore.for_lake(spark, lake_root)
+    as_of = as_of or dt.datetime.now().replace(microsecond=0)
+    return snapshot_run(store, SNAPSHOT_TABLE, read_lake_table(spark, lake_root, "preco_competidores"), as_of)
+
+
 def replay_history(store: TableStore, table: str, quotes: DataFrame) -> DataFrame:
     """Rebuilds a type-2 history by replaying one run per collection date.
 
