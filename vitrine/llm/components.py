@@ -14,20 +14,25 @@ def _to_least(arcs: DataFrame) -> DataFrame:
     return arcs.join(least, "a")
 
 
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the least id that links reach) of every id in
     ``links`` (``a``, ``b``; long, never null). Each round hangs neighbours on
     their least one, so the rounds grow with the logarithm of the longest path.
+    Links that already lead to the least id take a single round.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
+    state = _state(links)
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = _to_least(large)
-        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(small.select("a", F.col("m").alias("b")))
+        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         links = stored(small.where("a <> b").distinct(), "links")
-        now = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+        now = _state(links)
         if now == state:
             break
         state = now

@@ -99,10 +99,13 @@ def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _joined(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within each group of ``block`` and ``part``."""
+    """Links (``a``, ``b``) within each group of ``block`` and ``part``, from
+    each id to the least of its component there."""
     def join(group: pa.Table) -> pa.Table:
-        names = group.column("id").to_pylist()
-        pairs = linked([ngram_hashes(t.as_py(), n) for t in group.column("text")], percent)
+        names, texts = group.column("id").to_pylist(), group.column("text")
+        order = sorted(range(len(names)), key=names.__getitem__)
+        pairs = linked([ngram_hashes(texts[i].as_py(), n) for i in order], percent)
+        names.sort()
         return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
 
     return texts.groupBy("block", "part").applyInArrow(join, "a long, b long")

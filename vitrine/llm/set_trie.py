@@ -59,12 +59,13 @@ def build(sets: list[np.ndarray]) -> _Node:
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs (i, j) whose Jaccard similarity is at least ``percent`` / 100, as
-    many as connect all sets that such pairs connect. Sets must not be empty."""
+    """Components of the sets under links of Jaccard similarity ``percent`` / 100
+    or more, as pairs (i, j): every set but the first of its component, and that
+    first one. Sets must not be empty."""
     if len(sets) < 2:
         return []
     sets, n_ranks = ordered_sets(sets)
-    root, parent, found = build(sets), list(range(len(sets))), []
+    root, parent = build(sets), list(range(len(sets)))
 
     def top(i: int) -> int:
         while parent[i] != i:
@@ -91,10 +92,10 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             if (100 + percent) * (overlap + min(after, node.rest)) < percent * (size + node.least):
                 continue
             for y in node.members:
-                if (100 + percent) * overlap >= percent * (size + len(sets[y])) and top(x) != top(y):
-                    parent[top(y)] = top(x)
-                    found.append((x, y))
+                if (100 + percent) * overlap >= percent * (size + len(sets[y])):
+                    first, other = sorted((top(x), top(y)))
+                    parent[other] = first
             todo.append((node, overlap, True))
             todo += [(child, overlap, False) for child in node.children]
         has[own] = False
-    return found
+    return [(i, top(i)) for i in range(len(sets)) if top(i) != i]
