@@ -93,6 +93,25 @@ def test_near_duplicates_equal_all_pairs(spark, none, block_size):
     assert near_duplicates.near_duplicate_components(none).count() == 0
 
 
+def test_no_task_holds_a_whole_block_of_texts_that_share_a_footer(spark, monkeypatch):
+    # Made-up texts: 45 words of their own before one long footer; the last 40 repeat others but for a word.
+    footer = " ".join(f"footer{k}" for k in range(60))
+    texts = [" ".join(f"w{i}x{k}" for k in range(45)) + " " + footer for i in range(600)]
+    texts += [texts[i * 7] + " more" for i in range(40)]
+    largest, joined = [], near_duplicates._joined
+
+    def watched(rows, *args):
+        keys = [c for c in rows.columns if c not in ("id", "text", "parts")]
+        largest.append(rows.groupBy(keys).count().agg(F.max("count")).first()[0] or 0)
+        return joined(rows, *args)
+
+    monkeypatch.setattr(near_duplicates, "_joined", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs, 4, 85, block_size=50).collect()}
+    assert got == {i: i if i < 600 else (i - 600) * 7 for i in range(640)}
+    assert max(largest) < 250
+
+
 def test_near_duplicates_keep_null_and_repeated_ids(spark):
     rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
     got = near_duplicates.near_duplicate_components(rows).collect()

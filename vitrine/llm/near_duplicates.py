@@ -13,8 +13,10 @@ blocks, then each block is joined exactly by a prefix tree (``set_trie``).
 3. Classes that agree in a signature are tied to the least of them, and the
    components of these ties are the blocks. Sets travel once.
 4. A block beyond ``block_size`` is dealt to several tasks. All of them also get
-   the same few pivots, which tie the parts of one component together; classes
-   that remain outside its main component then visit every task.
+   the same few pivots, which tie the parts of one component together. Classes
+   of different components that agree in several signatures then meet: the one
+   of the smaller component visits the other's part. Parts with many visitors
+   take them in groups, so no task ever holds a whole block.
 """
 
 from __future__ import annotations
@@ -34,11 +36,18 @@ from vitrine.llm.components import components
 from vitrine.llm.set_trie import linked
 
 #: By least set size: parts of the hash range, permutations, hashes per signature.
-LEVELS = [(1536, 64, 1, 7), (768, 32, 2, 7), (384, 16, 4, 7), (192, 8, 8, 7), (96, 4, 16, 6), (48, 2, 32, 6), (24, 1, 64, 5), (1, 1, 24, 3)]
+LEVELS = [(1536, 64, 1, 7), (768, 32, 2, 7), (384, 16, 4, 7), (192, 8, 8, 7), (96, 4, 16, 6), (48, 2, 32, 6), (24, 1, 64, 5), (1, 1, 64, 4)]
 ODD = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 PIVOTS = 64
 
+#: Signatures of a level, and n-grams that a document of a block has on average at most.
+SIGNATURES = 64
+MEAN_GRAMS = 4000
+
+#: Neighbouring signatures by which the members of a very common one are split.
+NEIGHBOURS = 16
+
 
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * PRIME
@@ -61,7 +70,7 @@ def ngram_hashes(text: str | None, n: int) -> np.ndarray:
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Signatures at the level of the set's size, and at that of the smallest
-    set it may be linked with."""
+    set it may be linked with: ``SIGNATURES`` each, 0 where there is none."""
     level = lambda size: next(i for i, row in enumerate(LEVELS) if size >= row[0])
     fewer = int(percent < 85)  # less similar sets agree in fewer hashes
     out = []
@@ -79,7 +88,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
             for k in range(take):
                 sign = _mixed(sign * PRIME + low[:, k])
             # Parts with hardly any hash would agree by chance.
-            out.append(sign[end - first >= min(4, len(row))])
+            out.append(np.where(end - first >= min(4, len(row)), sign, np.uint64(0)))
     return np.concatenate(out).view(np.int64)
 
 
@@ -89,17 +98,53 @@ def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for k in range(0, batch.num_rows, 1000):
                 part = batch.slice(k, 1000)
                 sets = [ngram_hashes(t.as_py(), n) for t in part.column(1)]
+                signs = [signatures(s, percent) if len(s) else np.empty(0, np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                     pa.array([signatures(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                    ["id", "size", "digest", "signatures"])
+                     pa.array(signs, pa.list_(pa.int64())), pa.array([s.astype("<u2").tobytes() for s in signs], pa.binary())],
+                    ["id", "size", "digest", "signatures", "marks"])
+
+    return docs.mapInArrow(sketch, "id long, size long, digest binary, signatures array<long>, marks binary")
 
-    return docs.mapInArrow(sketch, "id long, size long, digest binary, signatures array<long>")
+
+def _visits(signed: DataFrame, known: DataFrame, marks: DataFrame, percent: int, block_size: int) -> DataFrame:
+    """Which classes (``id``) of large blocks have to visit which other ``part``:
+    where a class of another component agrees with them in several signatures.
+
+    ``known`` has the ``block``, ``part``, ``component`` and its ``members`` of
+    each class. Similar pairs agree in fewer with a probability of one in a million.
+    """
+    least = 5 if percent >= 85 else 3
+    together = Window.partitionBy("signature")
+    met = signed.join(known, "id").withColumns({
+        "low": F.min("component").over(together), "high": F.max("component").over(together), "n": F.count("*").over(together)})
+    met = met.where("low <> high").join(marks, "id")
+    # Two bytes a signature; those of the level that this one belongs to.
+    met = met.withColumn("marks", F.expr(f"substring(marks, {2 * SIGNATURES} * (place div {SIGNATURES}) + 1, {2 * SIGNATURES})"))
+    step = F.explode(F.when(F.col("n") > 4 * block_size, F.sequence(F.lit(1), F.lit(NEIGHBOURS))).otherwise(F.array(F.lit(0))))
+    met = met.withColumn("step", step)
+    beside = F.expr(f"substring(marks, 2 * ((place + step) % {SIGNATURES}) + 1, 2)")
+    met = met.withColumn("beside", F.when(F.col("step") > 0, beside).otherwise(F.lit(b"")))
+
+    def meet(group: pa.Table) -> pa.Table:
+        ids, parts, component, members = (group.column(c).to_numpy() for c in ("id", "part", "component", "members"))
+        marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), "<u2").reshape(len(ids), -1)
+        order = np.lexsort((component, members))  # visitors come before their hosts
+        ids, parts, component, marks = ids[order], parts[order], component[order], marks[order]
+        found = set()
+        for i in np.flatnonzero(component != component[-1]):
+            others = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
+            near = others[np.count_nonzero(marks[others] == marks[i], axis=1) >= least]
+            found.update((int(ids[i]), int(p)) for p in np.unique(parts[near]))
+        return pa.table({"id": pa.array([i for i, _ in found], pa.int64()), "part": pa.array([p for _, p in found], pa.int32())})
+
+    met = met.select("signature", "step", "beside", "id", "part", "component", "members", "marks")
+    return met.groupBy("signature", "step", "beside").applyInArrow(meet, "id long, part int").distinct()
 
 
 def _joined(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within each group of ``block`` and ``part``, from
+    """Links (``a``, ``b``) within each group of ``block``, ``part`` and ``visitors``, from
     each id to the least of its component there."""
     def join(group: pa.Table) -> pa.Table:
         names, texts = group.column("id").to_pylist(), group.column("text")
@@ -108,7 +153,7 @@ def _joined(texts: DataFrame, n: int, percent: int) -> DataFrame:
         names.sort()
         return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
 
-    return texts.groupBy("block", "part").applyInArrow(join, "a long, b long")
+    return texts.groupBy("block", "part", "visitors").applyInArrow(join, "a long, b long")
 
 
 def near_duplicate_components(
@@ -125,31 +170,39 @@ def near_duplicate_components(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(_sketched(rows, n, percent), "sketches")
-    classes = sketches.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("class"))
+    classes = sketches.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("class"), F.first("size").alias("size"))
     classes = stored(classes, "classes")
 
     # Classes that share a signature hang on the least of them.
-    signed = (sketches.join(classes.withColumnRenamed("class", "id"), ["digest", "id"])
-              .select("id", F.explode("signatures").alias("signature")))
+    sketched = sketches.join(classes.select("digest", F.col("class").alias("id")), ["digest", "id"])
+    signed = sketched.select("id", F.posexplode("signatures").alias("place", "signature")).where("signature <> 0")
     hub = F.min("id").over(Window.partitionBy("signature"))
     agreeing = signed.select(F.col("id").alias("a"), hub.alias("b")).where("a <> b")
     blocks = components(agreeing).withColumnRenamed("component", "block")
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("parts"))
+    grams = classes.groupBy(F.col("class").alias("id")).agg(F.max("size").alias("size"))
+    filled = F.greatest(F.count("*") / block_size, F.sum("size") / (block_size * MEAN_GRAMS))
+    sizes = blocks.join(grams, "id").groupBy("block").agg(F.ceil(filled).cast("int").alias("parts"))
     blocks = stored(blocks.join(sizes, "block"), "blocks")
 
     texts = rows.join(blocks, "id").dropDuplicates(["id"])
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts") * block_size) < PIVOTS
-    dealt = lambda to_all: texts.withColumn("part", F.explode(F.when((F.col("parts") > 1) & to_all, every).otherwise(F.array(own))))
-    links = stored(_joined(dealt(pivot), n, percent), "links")
-    large = blocks.where("parts > 1")
+    dealt = texts.withColumn("part", F.explode(F.when((F.col("parts") > 1) & pivot, every).otherwise(F.array(own))))
+    links = stored(_joined(dealt.withColumn("visitors", F.lit(0)), n, percent), "links")
+    large = blocks.where("parts > 1").withColumn("part", own)
     if not large.isEmpty():
         known = large.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        main = (known.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", "count").alias("main")))
-        outside = known.join(main, "block").select("id", (F.col("component") != F.col("main")).alias("outside"))
-        texts = texts.where("parts > 1").join(outside, "id")
-        links = links.unionAll(_joined(dealt(F.col("outside")), n, percent))
+        known = known.withColumn("members", F.count("*").over(Window.partitionBy("component")))
+        marks = sketched.select("id", "marks").dropDuplicates(["id"])
+        visits = _visits(signed, stored(known.drop("parts"), "known"), marks, percent, block_size)
+        visits = stored(visits.join(large.select("id", "block", F.col("part").alias("home")), "id").where("part <> home").drop("home"), "visits")
+        groups = visits.groupBy("block", "part").agg(F.ceil(F.count("*") / block_size).cast("int").alias("groups"))
+        texts = texts.where("parts > 1").select("id", "text", "block", own.alias("part"))
+        hosts = texts.join(groups, ["block", "part"]).withColumn("visitors", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        guests = texts.drop("block", "part").join(visits, "id").join(groups, ["block", "part"])
+        guests = guests.withColumn("visitors", F.pmod(F.xxhash64("id", F.lit(2)), F.col("groups")).cast("int"))
+        links = links.unionAll(_joined(hosts.unionByName(guests), n, percent))
 
     found = components(links).withColumnRenamed("id", "class")
     named = classes.join(found, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
