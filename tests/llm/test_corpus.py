@@ -70,6 +70,16 @@ def test_quality_rules_reject_what_is_far_from_its_language(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_rare_languages_are_judged_by_their_own_reference(spark):
+    # Made-up texts: 25 of 2,600 in Spanish, three in a language without a reference, one of them junk-like.
+    spanish = lambda i: " ".join(np.random.default_rng(i).choice(["el", "los", "las", "y", "por", "monte", "agua", "se"], 60))
+    rows = [(i, prose(i, 40), "en") for i in range(2572)] + [(3000 + i, spanish(i), "es") for i in range(25)]
+    rows += [(4000 + i, " ".join(f"{k * 7 + i}%" for k in range(40)), "xx") for i in range(3)] + [(5000, " ".join(f"{k}%" for k in range(40)), "es")]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 3000").collect()
+    assert {r.doc_id for r in got if not r.base_failed and not r.kept} == {5000}
+    assert sum(not r.base_failed for r in got) > 20
+
+
 @pytest.mark.parametrize("block_size", [2000, 3])
 def test_near_duplicates_equal_all_pairs(spark, none, block_size):
     texts = some_texts() + [prose(7, 200 + k) for k in range(12)] + ["a b c d e f g", "a b c d e f g h", "one"]

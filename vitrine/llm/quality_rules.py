@@ -5,9 +5,11 @@ letters, upper-case letters, digits, white space, punctuation, symbols) and
 its words by membership in short lists of the commonest words of some
 languages. The reference of a language is the median of each bin over all its
 documents, which junk does not move unless it is the majority. A document is
-rejected when even the nearest reference is farther than ``max_distance``
-(Jensen-Shannon distance, base 2, the mean of the two histograms). Texts under
-``min_words`` words are too short for stable histograms and are not judged so.
+rejected when even the nearest reference, of its own language or a common one,
+is farther than ``max_distance`` (Jensen-Shannon distance, base 2, the mean of
+the two histograms). Texts under ``min_words`` words are too short for stable
+histograms, and languages with few documents have no stable median; neither
+are judged so.
 
 Before that, a base rule rejects texts under ten words and texts where over a
 fifth of the words lie in 5-word windows that occur more than once.
@@ -17,8 +19,6 @@ Everything is a Spark expression; the texts are read once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,26 +107,25 @@ def _shares(bins: list[str]) -> list[Column]:
     return [F.coalesce(F.try_divide(F.col(b), total), F.lit(0.0)) for b in bins]
 
 
-def language_references(measures: DataFrame, min_words: int, min_share: float = 0.01) -> list[list[float]]:
-    """Median share of each bin over every language that holds at least
-    ``min_share`` of the documents, so there are at most 1 / min_share."""
+def language_references(measures: DataFrame, min_words: int, min_docs: int = 20) -> DataFrame:
+    """Median share of each bin over every language with at least ``min_docs``
+    documents: ``own_lang``, their number ``n``, ``own_chars`` and ``own_words``."""
+    def medians(bins: list[str]) -> Column:
+        found = F.array(*[F.percentile_approx(s, 0.5, 1000) for s in _shares(bins)])
+        total = F.aggregate(found, F.lit(0.0), lambda a, x: a + x)
+        return F.when(total > 0, F.transform(found, lambda x: x / total)).otherwise(found)
+
     judged = measures.where(F.col("n_words") >= min_words)
-    bins = [F.percentile_approx(s, 0.5, 1000).alias(f"b{i}") for i, s in enumerate(_shares(CHAR_BINS) + _shares(WORD_BINS))]
-    rows = judged.groupBy("lang").agg(F.count("*").alias("n"), *bins).where(F.col("n") > 0)
-    total = judged.count()
-    return [[float(v or 0.0) for v in r[2:]] for r in rows.where(F.col("n") >= min_share * total).collect()]
+    return judged.groupBy(F.col("lang").alias("own_lang")).agg(
+        F.count("*").alias("n"), medians(CHAR_BINS).alias("own_chars"), medians(WORD_BINS).alias("own_words")).where(F.col("n") >= min_docs)
 
 
-def _distance(shares: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance of a document's shares from fixed ones."""
-    total = sum(reference) or 1.0
+def _distance(shares: list[Column], reference: list[Column]) -> Column:
+    """Jensen-Shannon distance of a document's shares from those of a reference."""
     parts = []
     for p, q in zip(shares, reference):
-        q = q / total
         m = (p + q) / 2
-        parts.append(F.when(p > 0, p * F.log2(p / m)).otherwise(0.0))
-        if q > 0:
-            parts.append(F.lit(q * math.log2(q)) - F.lit(q) * F.log2(m))
+        parts += [F.when(x > 0, x * F.log2(x / m)).otherwise(0.0) for x in (p, q)]
     return F.sqrt(F.greatest(F.lit(0.0), sum(parts[1:], parts[0]) / 2))
 
 
@@ -142,14 +141,19 @@ def judge_quality(
     columns are ignored. An empty table gives an empty result.
     """
     rows = stored(text_measures(docs, id_col, text_col, lang_col), "quality")
+    references = stored(language_references(rows, min_words), "references")
     chars, words = _shares(CHAR_BINS), _shares(WORD_BINS)
-    near = [(_distance(chars, r[:len(CHAR_BINS)]) + _distance(words, r[len(CHAR_BINS):])) / 2
-            for r in language_references(rows, min_words)]
-    distance = F.least(*near) if len(near) > 1 else near[0] if near else F.lit(0.0)
+    near = lambda c, w: (_distance(chars, c) + _distance(words, w)) / 2
+    # Languages of at least 1% of the documents, so there are at most 100.
+    total = references.agg(F.sum("n")).first()[0] or 0
+    common = [near([F.lit(v) for v in r.own_chars], [F.lit(v) for v in r.own_words])
+              for r in references.where(F.col("n") >= 0.01 * total).collect()]
+    own = near([F.get("own_chars", F.lit(i)) for i in range(len(chars))], [F.get("own_words", F.lit(i)) for i in range(len(words))])
+    rows = rows.join(references, F.col("lang").eqNullSafe(F.col("own_lang")), "left")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = rows.withColumns({
         "base_failed": failed,
-        "distance": F.when(F.col("n_words") >= min_words, distance),
+        "distance": F.when((F.col("n_words") >= min_words) & F.col("n").isNotNull(), F.least(own, *common) if common else own),
     })
     return rows.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
