@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the one before it kept and
 the data folder, and returns documents; the last returns the packed pieces.
 ``run`` applies all stages, each written to the shared folder and read again.
+
+Ids may be missing or repeated, so every row gets a key of its own, and each
+stage's verdicts go by that key.
 """
 
 from __future__ import annotations
@@ -10,34 +13,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import queries
+from vitrine.llm import queries, toxicity
 from vitrine.llm.common import stored
 from vitrine.llm.decontamination import cut_benchmark_passages
 from vitrine.llm.near_duplicates import near_duplicate_components
 from vitrine.llm.quality_rules import judge_quality
 
 
+#: Column that tells rows apart; it stays with them until they are packed.
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key per row, stored so that it never changes."""
+    return docs if KEY in docs.columns else stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; a null id matches a null id."""
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The rows whose key is in ``kept``."""
+    return docs.join(kept.select(KEY), KEY, "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _only(docs, judge_quality(docs).where("kept"))
+    docs = _keyed(docs)
+    return _only(docs, judge_quality(docs, id_col=KEY).where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a significant toxic passage."""
-    scored = queries.toxicity_of(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, scored.where("predicted = 0"))
+    docs = _keyed(docs)
+    lexicon = toxicity.fit_lexicon(docs, spark.read.parquet(f"{folder}/labels.parquet"), learn_from=queries.fold(5) != 0)
+    return _only(docs, toxicity.score_toxicity(docs, lexicon, id_col=KEY).where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = near_duplicate_components(docs)
-    return _only(docs, found.where(F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+    """One document of each group of near duplicates: that with the smallest id."""
+    docs = _keyed(docs)
+    found = near_duplicate_components(docs, id_col=KEY).join(docs.select(KEY, "doc_id"), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
+    return _only(docs, found.groupBy("component_id").agg(first.alias("first")).select(f"first.{KEY}"))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
