@@ -13,6 +13,10 @@ def _within(pairs, tolerance=0.05, share=0.95):
     return ok >= share * len(pairs)
 
 
+def test_merged_sketches_keep_the_stated_error():
+    assert 1.04 / math.sqrt(2 ** approx.SKETCH_LOG_K) < 0.01
+
+
 def test_hourly_unique_customers(spark, data_dir):
     sv = layers.silver_vendas(read_lake_table(spark, f"{data_dir}/odd", "vendas"))
     est = approx.approx_hourly_unique_customers(sv)

@@ -1,6 +1,6 @@
 """Approximate aggregates for very large sales tables.
 
-Distinct counts use HyperLogLog sketches with a relative standard error of 1%,
+Distinct counts use HyperLogLog sketches with a relative standard error under 1%,
 merged across tasks. They grow with what they have seen up to a fixed size, so
 the many groups with few ids stay small. Deciles use the
 Greenwald-Khanna summary of ``percentile_approx``. Heavy hitters are found
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Base-2 logarithm of a full sketch's buckets: a relative standard error of 1%.
-SKETCH_LOG_K = 13
+# Base-2 logarithm of a full sketch's buckets: a relative standard error of 0.81% once merged.
+SKETCH_LOG_K = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
 
