@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chat, decontamination, near_duplicates, packing, quality_classifier, quality_rules, sharding, token_files
-from vitrine.llm import toxicity, url_filters
+from vitrine.llm import chat, decontamination, filter_audit, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages
+from vitrine.llm import sharding, token_files, toxicity, url_filters
 from vitrine.llm.common import shared_path
 
 #: Host and path rules of the crawl, with their verdicts.
@@ -108,3 +108,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word shingles agree to 85 percent or more."""
     return near_duplicates.near_duplicate_components(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that repeat anywhere."""
+    rows = repeated_passages.cut_repeated_passages(_table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each order of applying them, by language."""
+    failures = filter_audit.text_filter_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.filter_interactions(failures)
