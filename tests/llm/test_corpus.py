@@ -309,3 +309,32 @@ def test_item_digest(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     rows = queries.document_benchmark_hits(spark, folder).where("not contaminated").select("items_sha256").distinct().collect()
     assert [r[0] for r in rows] == [hashlib.sha256(b"").hexdigest()]
+
+
+def test_no_task_compares_a_whole_cluster_of_near_copies(spark, monkeypatch):
+    # Made-up texts: near copies of one text, and ten that share only its first half.
+    largest, apply = {}, near_duplicates._visits
+
+    def watched(known, percent, block_size):
+        groups = []
+        join = type(known.groupBy("id")).applyInArrow
+
+        def counted(grouped, function, schema):
+            groups.append(grouped.count().agg(F.max("count")).first()[0] or 0)
+            return join(grouped, function, schema)
+
+        monkeypatch.setattr(type(known.groupBy("id")), "applyInArrow", counted)
+        found = apply(known, percent, block_size)
+        monkeypatch.setattr(type(known.groupBy("id")), "applyInArrow", join)
+        largest[copies] = max(groups)
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_visits", watched)
+    base = [f"w{k}" for k in range(300)]
+    for copies in (600, 1200):
+        texts = [" ".join(base[:i % 300] + [f"x{i}"] + base[i % 300 + 1:]) for i in range(copies)]
+        texts += [" ".join(base[:240] + [f"o{i}x{k}" for k in range(60)]) for i in range(10)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs, 4, 85, block_size=100).collect()}
+        assert got == {i: 0 if i < copies else i for i in range(copies + 10)}
+    assert max(largest.values()) < 250

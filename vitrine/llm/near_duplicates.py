@@ -108,39 +108,47 @@ def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, size long, digest binary, signatures array<long>, marks binary")
 
 
-def _visits(signed: DataFrame, known: DataFrame, marks: DataFrame, percent: int, block_size: int) -> DataFrame:
+def _visits(known: DataFrame, percent: int, block_size: int) -> DataFrame:
     """Which classes (``id``) of large blocks have to visit which other ``part``:
     where a class of another component agrees with them in several signatures.
 
     ``known`` has the ``block``, ``part``, ``component`` and its ``members`` of
-    each class. Similar pairs agree in fewer with a probability of one in a million.
+    each class, its ``signatures`` and ``marks``. Similar pairs agree in fewer
+    signatures with a probability of one in a million.
+
+    Of the components that share a signature, the largest stays at home: its
+    classes meet the others part by part, so a group has one part of it at most.
     """
     least = 5 if percent >= 85 else 3
-    together = Window.partitionBy("signature")
-    met = signed.join(known, "id").withColumns({
-        "low": F.min("component").over(together), "high": F.max("component").over(together), "n": F.count("*").over(together)})
-    met = met.where("low <> high").join(marks, "id")
+    met = known.select("id", "part", "component", "members", "marks", F.posexplode("signatures").alias("place", "signature")).where("signature <> 0")
     # Two bytes a signature; those of the level that this one belongs to.
     met = met.withColumn("marks", F.expr(f"substring(marks, {2 * SIGNATURES} * (place div {SIGNATURES}) + 1, {2 * SIGNATURES})"))
+    sharing = met.groupBy("signature", "component").agg(F.max("members").alias("members"), F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    sharing = sharing.groupBy("signature").agg(
+        F.max(F.struct("members", "component", "parts")).alias("top"), F.count("*").alias("components"), F.sum("n").alias("n"))
+    met = met.join(sharing.where("components > 1").select("signature", "top", "n"), "signature")
     step = F.explode(F.when(F.col("n") > 4 * block_size, F.sequence(F.lit(1), F.lit(NEIGHBOURS))).otherwise(F.array(F.lit(0))))
     met = met.withColumn("step", step)
     beside = F.expr(f"substring(marks, 2 * ((place + step) % {SIGNATURES}) + 1, 2)")
     met = met.withColumn("beside", F.when(F.col("step") > 0, beside).otherwise(F.lit(b"")))
+    met = met.withColumn("hosts", F.col("component") == F.col("top.component"))
+    met = met.withColumn("at", F.explode(F.when(F.col("hosts"), F.array("part")).otherwise(F.concat(F.array(F.lit(-1)), "top.parts"))))
 
     def meet(group: pa.Table) -> pa.Table:
-        ids, parts, component, members = (group.column(c).to_numpy() for c in ("id", "part", "component", "members"))
+        ids, parts, component, members, hosts = (group.column(c).to_numpy() for c in ("id", "part", "component", "members", "hosts"))
         marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), "<u2").reshape(len(ids), -1)
-        order = np.lexsort((component, members))  # visitors come before their hosts
-        ids, parts, component, marks = ids[order], parts[order], component[order], marks[order]
-        found = set()
-        for i in np.flatnonzero(component != component[-1]):
-            others = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
+        order = np.lexsort((component, members, hosts))  # visitors come before their hosts
+        ids, parts, component, marks, hosts = ids[order], parts[order], component[order], marks[order], hosts[order]
+        first, found = int(np.searchsorted(hosts, True)), set()
+        at_home = group.column("at")[0].as_py() >= 0
+        for i in range(first):
+            others = np.arange(first, len(ids)) if at_home else np.flatnonzero(component[i + 1:] != component[i]) + i + 1
             near = others[np.count_nonzero(marks[others] == marks[i], axis=1) >= least]
             found.update((int(ids[i]), int(p)) for p in np.unique(parts[near]))
         return pa.table({"id": pa.array([i for i, _ in found], pa.int64()), "part": pa.array([p for _, p in found], pa.int32())})
 
-    met = met.select("signature", "step", "beside", "id", "part", "component", "members", "marks")
-    return met.groupBy("signature", "step", "beside").applyInArrow(meet, "id long, part int").distinct()
+    met = met.select("signature", "step", "beside", "at", "id", "part", "component", "members", "hosts", "marks")
+    return met.groupBy("signature", "step", "beside", "at").applyInArrow(meet, "id long, part int").distinct()
 
 
 def _joined(texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -193,9 +201,12 @@ def near_duplicate_components(
     large = blocks.where("parts > 1").withColumn("part", own)
     if not large.isEmpty():
         known = large.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        known = known.withColumn("members", F.count("*").over(Window.partitionBy("component")))
-        marks = sketched.select("id", "marks").dropDuplicates(["id"])
-        visits = _visits(signed, stored(known.drop("parts"), "known"), marks, percent, block_size)
+        # Blocks that are one component by now are done.
+        open_blocks = known.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        known = stored(known.join(open_blocks.select("block"), "block").drop("parts"), "known")
+        members = known.groupBy("component").agg(F.count("*").alias("members"))
+        signs = sketched.select("id", "signatures", "marks").dropDuplicates(["id"])
+        visits = _visits(known.join(members, "component").join(signs, "id"), percent, block_size)
         visits = stored(visits.join(large.select("id", "block", F.col("part").alias("home")), "id").where("part <> home").drop("home"), "visits")
         groups = visits.groupBy("block", "part").agg(F.ceil(F.count("*") / block_size).cast("int").alias("groups"))
         texts = texts.where("parts > 1").select("id", "text", "block", own.alias("part"))
