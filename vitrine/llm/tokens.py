@@ -49,6 +49,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.apart: dict[str, bool] = {}
         same = lambda whole, parts: self._ids([whole])[0] == b"".join(self._ids(parts))
         self.by_word = all(same(t, t.split()) for t in _PROBE)
         self.lower = self.by_word and all(self._ids([t]) == self._ids([t.lower()]) for t in _PROBE)
@@ -84,12 +85,24 @@ class TextEncoder:
         found.update(zip(rest, self._ids(rest)))
         return [found[w] for w in words]
 
+    def _ends_apart(self, letters: set[str]) -> dict[str, bool]:
+        """Whether words that end in each of ``letters`` have the same ids with a
+        closing mark as before it. Not all do: some letters leave an accent
+        behind in lower case, which joins the mark."""
+        new = list(letters - self.apart.keys())
+        probes = [self._ids([f"x{c}{m}" for c in new]) for m in ("", *self.marks)]
+        marks = self._ids(list(self.marks))
+        self.apart.update((c, all(a == stem + m for a, m in zip(marked, marks))) for c, stem, *marked in zip(new, *probes))
+        return self.apart
+
     def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words; a letters-only stem and its closing mark apart."""
         known, marks = self.known, self.marks
         if len(known) > MAX_WORDS:
             known.clear()
-        split = [(w[:-1], w[-1]) if w[-1:] in marks and w[:-1].isalpha() else (w, "") for w in words] if marks else [(w, "") for w in words]
+        marked = [w[-1:] in marks and w[:-1].isalpha() for w in words] if marks else [False] * len(words)
+        apart = self._ends_apart({w[-2] for w, m in zip(words, marked) if m})
+        split = [(w[:-1], w[-1]) if m and apart[w[-2]] else (w, "") for w, m in zip(words, marked)]
         new = list({p for pair in split for p in pair} - known.keys())
         known.update(zip(new, self._new(new)))
         return [known[a] + known[b] if b else known[a] for a, b in split]
