@@ -176,6 +176,15 @@ def test_benchmark_passages_equal_plain_search(spark, docs, none):
     assert decontamination.find_benchmark_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_searched_in_parts_gives_the_same(spark, docs):
+    items = [(k, prose(1, 300)[200 + 9 * k:420 + 9 * k]) for k in range(30)] + [(40, "Lamp river"), (41, None), (42, prose(3, 6000)[500:800])]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    find = lambda **more: sorted(map(str, decontamination.find_benchmark_passages(docs, bench, **more).collect()))
+    cut = lambda **more: sorted(map(str, decontamination.cut_benchmark_passages(docs, bench, **more).collect()))
+    assert find(part_bytes=2000) == find() and cut(part_bytes=2000) == cut()
+    assert len({r.doc_id for r in decontamination.cut_benchmark_passages(docs, bench).join(docs.select("doc_id", "text"), ["doc_id", "text"], "left_anti").collect()}) > 5
+
+
 def test_cutting_keeps_the_rest():
     text = "Keep this. The (secret) answer, is here! And this."
     assert decontamination.without_spans(text, [[2, 7]]) == "Keep this. \n! And this."

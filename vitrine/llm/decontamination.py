@@ -6,7 +6,8 @@ phrase; a shorter item is one phrase. The documents of a task are indexed
 shard by shard: words that no item has can't be part of an occurrence, so they
 only separate runs, and runs shorter than every phrase are left out. The rest
 goes into an FM-index, in which all phrases are searched at once. Overlapping
-occurrences merge into removal spans.
+occurrences merge into removal spans. A large benchmark is searched part by
+part, each in a pass of its own, so neither driver nor tasks ever hold it whole.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.common import stored
 from vitrine.llm.fm_index import FMIndex
 
-#: Words of one index, and the most bytes of benchmark text that tasks are sent.
+#: Words of one index, and about how many bytes of benchmark text tasks are sent at a time.
 SHARD_WORDS = 1 << 22
-MAX_BENCHMARK_BYTES = 64 << 20
+PART_BYTES = 4 << 20
 
 #: UTF-8 bytes to what words are compared by: marks become blanks, A-Z a-z.
 PLAIN = bytes(
@@ -103,13 +106,14 @@ def without_spans(text: str, spans: list[list[int]]) -> str:
     return b"\n".join([*parts, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _phrases(benchmark: DataFrame, window: int, item_col: str, text_col: str):
+def _parts(benchmark: DataFrame, window: int, item_col: str, text_col: str, part_bytes: int) -> Iterator[tuple[Broadcast, bool]]:
+    """The phrases of each part of the benchmark, and whether it is the last."""
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"{size} bytes of benchmark text; search parts of at most {MAX_BENCHMARK_BYTES} one by one")
-    items = sorted((r.item or "", r.text or "") for r in rows.collect())
-    return benchmark.sparkSession.sparkContext.broadcast(Phrases.of(items, window))
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    for part in range(parts):
+        own = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else rows
+        items = sorted((r.item or "", r.text or "") for r in own.collect())
+        yield benchmark.sparkSession.sparkContext.broadcast(Phrases.of(items, window)), part == parts - 1
 
 
 def _shards(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
@@ -121,9 +125,44 @@ def _shards(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.Reco
         yield from (batch.slice(a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
 
 
+def _united(spans: list[list[int]]) -> list[list[int]]:
+    out: list[list[int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], b)
+        else:
+            out.append([a, b])
+    return out
+
+
+def _searched(rows: DataFrame, benchmark: DataFrame, window: int, item_col: str, text_col: str, part_bytes: int, cut: bool) -> DataFrame:
+    """``rows`` (``row``, ``text``) with their hits in all parts, or with their texts cut."""
+    row, text = (rows.schema[c].dataType.simpleString() for c in ("row", "text"))
+    hits = "n_words long, items array<string>, spans array<array<long>>"
+    rows = rows.select("row", "text", F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast("array<array<bigint>>").alias("spans"))
+    for phrases, last in _parts(benchmark, window, item_col, text_col, part_bytes):
+        def search(batches: Iterator[pa.RecordBatch], phrases=phrases, last=last) -> Iterator[pa.RecordBatch]:
+            for shard in (s for batch in batches for s in _shards([batch], 1)):
+                texts = shard.column(1).to_pylist()
+                counts, found = phrases.value.hits(texts)
+                items = [sorted({*(old or []), *h.get("items", [])}) for old, h in zip(shard.column(2).to_pylist(), found)]
+                spans = [_united([*(old or []), *h.get("spans", [])]) for old, h in zip(shard.column(3).to_pylist(), found)]
+                if last and cut:
+                    texts = [without_spans(t, s) if s else t for t, s in zip(texts, spans)]
+                    yield pa.RecordBatch.from_arrays([shard.column(0), pa.array(texts, shard.schema.field(1).type)], ["row", "text"])
+                    continue
+                columns = {"n_words": pa.array(counts), "items": pa.array(items, pa.list_(pa.string())), "spans": pa.array(spans, pa.list_(pa.list_(pa.int64())))}
+                kept = {"row": shard.column(0)} | ({} if last else {"text": shard.column(1)})
+                yield pa.RecordBatch.from_pydict(kept | columns)
+
+        if last:
+            return rows.mapInArrow(search, f"row {row}, text {text}" if cut else f"row {row}, {hits}")
+        rows = stored(rows.mapInArrow(search, f"row {row}, text {text}, {hits}"), "benchmark-part").drop("n_words")
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text",
+    item_col: str = "item_id", item_text_col: str = "text", part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, ``n_hit`` (words in
     occurrences), ``items`` (found ones, as sorted strings) and ``spans``
@@ -131,36 +170,22 @@ def find_benchmark_passages(
 
     Null and empty texts have no words; such items occur nowhere. Repeated
     rows are judged each. Other columns are ignored. Empty tables give an
-    empty result, or one without hits.
+    empty result, or one without hits. Each ``part_bytes`` of benchmark text
+    take a pass over ``docs``.
     """
-    phrases = _phrases(benchmark, window, item_col, item_text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, 1):
-            counts, hits = phrases.value.hits(shard.column(1).to_pylist())
-            spans = [h.get("spans", []) for h in hits]
-            yield pa.RecordBatch.from_arrays(
-                [shard.column(0), pa.array(counts), pa.array([sum(b - a for a, b in s) for s in spans], pa.int64()),
-                 pa.array([h.get("items", []) for h in hits], pa.list_(pa.string())), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
-                ["id", "n_words", "n_hit", "items", "spans"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(found, f"id {kind}, n_words long, n_hit long, items array<string>, spans array<array<long>>").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
+    found = _searched(rows, benchmark, window, item_col, item_text_col, part_bytes, cut=False)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select(F.col("row").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans")
 
 
 def cut_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """``docs`` with all columns, the removal spans cut from its texts. Texts
     without an occurrence, nulls included, stay as they are."""
-    phrases, at = _phrases(benchmark, window, item_col, item_text_col), docs.columns.index(text_col)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, at):
-            texts = shard.column(at).to_pylist()
-            _, hits = phrases.value.hits(texts)
-            texts = [without_spans(t, h["spans"]) if h else t for t, h in zip(texts, hits)]
-            yield shard.set_column(at, shard.schema.field(at), pa.array(texts, shard.schema.field(at).type))
-
-    return docs.mapInArrow(cut, docs.schema)
+    others = [F.col(c) for c in docs.columns if c != text_col] or [F.lit(None)]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"))
+    cut = _searched(rows, benchmark, window, item_col, item_text_col, part_bytes, cut=True)
+    return cut.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
