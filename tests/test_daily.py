@@ -10,7 +10,7 @@ from vitrine.operators import approx
 from vitrine.operators import history as ops
 from vitrine.plans import daily, daily_sql
 from vitrine.plans.history import incremental_load
-from vitrine.sources.schemas import CLIENTES, PRECO_COMPETIDORES, PRODUTOS, VENDAS
+from vitrine.sources.schemas import CLIENTES, PRECO_COMPETIDORES, PRODUTOS, VENDAS, VENDAS_ENTREGAS
 from vitrine.sources.tables import TableStore
 
 T0 = dt.datetime(2025, 6, 30, 12)
@@ -23,6 +23,8 @@ def small_lake(spark, tmp_path):
     tables = {
         "vendas": (VENDAS, [(1, T0, 1, 1, "ecommerce", 4, D("1000")), (2, None, None, 1, None, 1, D("5"))]),
         "vendas_lote": (VENDAS, [(3, T0 + HOUR, 1, 1, "ecommerce", 2, D("1000")), (4, T0, 1, 1, "ecommerce", 1, D("500"))]),
+        "vendas_entregas": (VENDAS_ENTREGAS, [(d.date(), i, d, 1, p, "ecommerce", 1, D("10")) for i, d, p in (
+            (5, T0 + 24 * HOUR, 1), (6, T0 + 48 * HOUR, 9), (7, T0 + 48 * HOUR, None))]),
         "clientes": (CLIENTES, [(1, "Ana", None, "Brasil", T0)]),
         "produtos": (PRODUTOS, [(1, "Mesa", "Casa", "Lar", D("1000"), T0)]),
         "preco_competidores": (PRECO_COMPETIDORES, [(1, "Loja", D("900"), T0)]),
@@ -84,3 +86,42 @@ def test_segment_thresholds(spark):
         ("VIP", D("90"), 11), ("TOP_TIER", D("80"), 10), ("REGULAR", None, 80)]
     assert [tuple(r) for r in approx.segment_thresholds(revenue.where("_rev is null"), 9, 8).collect()] == [
         ("VIP", None, 0), ("TOP_TIER", None, 0), ("REGULAR", None, 1)]
+
+
+def test_dashboard_figures_follow_the_daily_run(spark, small_lake, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    rows = daily.daily_warehouse_dashboard(spark, small_lake, warehouse=warehouse, report_date="2025-07-01").collect()
+    got = {(r.pagina, r.indicador): (r.valor_anterior, r.valor_atual) for r in rows}
+    assert len(rows) == 12 and got["Vendas", "receita"] == (4005, 6005) and got["Vendas", "vendas"] == (2, 3)
+    assert got["Clientes", "total"] == (2, 2) and got["Pricing", "n_caros"] == (1, 1)
+    report = TableStore(spark, warehouse).read("relatorios/relatorio_20250701")
+    assert {r.secao for r in report.collect()} == {"vendas_recentes", "segmentos", "posicao_precos", "produtos_criticos"}
+
+
+def test_test_history_goes_on_where_it_stopped(spark, small_lake, tmp_path, monkeypatch):
+    warehouse, load = f"{tmp_path}/warehouse", daily.load_day
+    runs = []
+
+    def stops(store, files, *args):
+        runs.append(files["vendas"].count())
+        if len(runs) == 3:  # the first build, run 1, and then run 2
+            raise RuntimeError("stopped")
+        return load(store, files, *args)
+
+    monkeypatch.setattr(daily, "load_day", stops)
+    with pytest.raises(RuntimeError):
+        daily.data_test_history(spark, small_lake, warehouse=warehouse)
+    history = daily.data_test_history(spark, small_lake, warehouse=warehouse).collect()
+    assert runs == [2, 2, 1, 1, 2] and len(history) == 3 * 129
+    null_products = {r.execucao: (r.failures, r.variacao) for r in history if (r.table_name, r.column_name, r.check) == ("vendas", "id_produto", "not_null")}
+    assert null_products == {1: (0, None), 2: (0, 0), 3: (1, 1)}
+
+
+def test_version_diff_of_a_version_with_itself_and_swapped(spark):
+    before = spark.createDataFrame([(1, "a", None, D("5")), (1, "a", None, D("5")), (2, "b", "c", D("1")), (9000, "x", None, None)],
+                                   "id_venda long, x string, y string, receita_total decimal(18,2)")
+    after = spark.createDataFrame([(1, "a", None, D("5")), (2, "b", "c", D("1")), (3, "n", "n", None), (9000, None, "x", None)], before.schema)
+    got = sorted(map(tuple, ops.version_diff(before, after).collect()))
+    assert got == [(1, "alterada", 2, 1, D("10.00"), D("5.00")), (3, "incluida", 0, 1, None, None), (9000, "alterada", 1, 1, None, None)]
+    assert ops.version_diff(before, before).count() == 0
+    assert {(r.id_venda, r.mudanca) for r in ops.version_diff(after, before).collect()} == {(1, "alterada"), (3, "removida"), (9000, "alterada")}

@@ -53,6 +53,18 @@ def segmento_cliente(revenue: Column, vip=VIP_DEFAULT, top_tier=TOP_TIER_DEFAULT
     )
 
 
+def classe_preco(ours: Column, highest: Column, lowest: Column, total: Column, count: Column) -> Column:
+    """Price position against competitors' prices, of which the extremes, the
+    exact sum and the count are given; a NULL price of ours is NA_MEDIA."""
+    return (
+        F.when(ours > highest, F.lit("MAIS_CARO_QUE_TODOS"))
+        .when(ours < lowest, F.lit("MAIS_BARATO_QUE_TODOS"))
+        .when(ours * count > total, F.lit("ACIMA_DA_MEDIA"))
+        .when(ours * count < total, F.lit("ABAIXO_DA_MEDIA"))
+        .otherwise(F.lit("NA_MEDIA"))
+    )
+
+
 def dia_semana_nome(date: Column) -> Column:
     """Weekday name of a date; NULL stays NULL."""
     return F.try_element_at(F.array(*[F.lit(d) for d in DIAS_SEMANA]), F.dayofweek(date))

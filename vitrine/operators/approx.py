@@ -102,3 +102,28 @@ def heavy_hitters(per_product: DataFrame, total, percent: int = 1) -> DataFrame:
     if total is None:
         return per_product.where(F.lit(False))
     return per_product.where(F.col("quantidade_aprox") * F.lit(100) >= F.lit(int(percent) * int(total)))
+
+
+# Merged sketches of this size have a relative standard error of 0.57%.
+PERIOD_LOG_K = 15
+
+
+def customers_by_day(vendas: DataFrame) -> DataFrame:
+    """A sketch of the distinct customers of each date. Sketches of one date merge,
+    and taking the same sales again changes nothing."""
+    known = vendas.where("id_cliente is not null and data_venda is not null")
+    return known.groupBy(F.col("data_venda").cast("date").alias("dia")).agg(F.hll_sketch_agg("id_cliente", PERIOD_LOG_K).alias("clientes"))
+
+
+def merged_customers(days: DataFrame, *by) -> DataFrame:
+    """Customer sketches of dates, merged by the given columns."""
+    return days.groupBy(*by).agg(F.hll_union_agg("clientes").alias("clientes"))
+
+
+def customers_by_period(days: DataFrame) -> DataFrame:
+    """Estimated distinct customers of each date, week (from Monday) and month,
+    from the sketches of dates."""
+    starts = {"dia": F.col("dia"), "semana": F.trunc("dia", "week"), "mes": F.trunc("dia", "month")}
+    periods = days.select("clientes", F.explode(F.array(*[F.struct(F.lit(p).alias("periodo"), d.alias("inicio")) for p, d in starts.items()])).alias("p"))
+    return merged_customers(periods, "p.periodo", "p.inicio").select(
+        "periodo", "inicio", F.hll_sketch_estimate("clientes").alias("clientes_aprox"))

@@ -97,7 +97,7 @@ SALTS = 64
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str = "inner",
-                hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
+                hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS, also=None) -> DataFrame:
     """Joins ``big`` to ``small`` (a few rows per key) on ``key`` without
     sending all rows of a hot key to one task.
 
@@ -106,7 +106,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str
     of ``spread_by`` (a column or a list of columns; deterministic, so a
     retried task rebuilds the same rows); the hot keys' rows of ``small`` are
     repeated once per salt. Other keys join with salt 0, exactly as a plain
-    join."""
+    join. ``also`` is a further condition on columns of both sides."""
     hot = (
         big.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -122,4 +122,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str
     big_salted = big.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_hot")
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    if also is None:
+        return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    small_salted = small_salted.withColumnsRenamed({key: "_key", "_salt": "_replica"})
+    on = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_replica")) & also
+    return big_salted.join(small_salted, on, how).drop("_salt", "_key", "_replica")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.rules import (
     TOP_TIER_DEFAULT,
     VIP_DEFAULT,
+    classe_preco,
     dia_semana_nome,
     mean_of,
     percent_gap,
@@ -180,13 +181,7 @@ def precos_competitividade(
     n = F.col("_n") * m
     ours = F.col("preco_atual")
     mean = mean_of(total, n)
-    classe = (
-        F.when(ours > F.col("preco_maximo_concorrentes"), F.lit("MAIS_CARO_QUE_TODOS"))
-        .when(ours < F.col("preco_minimo_concorrentes"), F.lit("MAIS_BARATO_QUE_TODOS"))
-        .when(ours * F.col("_n") > F.col("_sum"), F.lit("ACIMA_DA_MEDIA"))
-        .when(ours * F.col("_n") < F.col("_sum"), F.lit("ABAIXO_DA_MEDIA"))
-        .otherwise(F.lit("NA_MEDIA"))
-    )
+    classe = classe_preco(ours, F.col("preco_maximo_concorrentes"), F.col("preco_minimo_concorrentes"), F.col("_sum"), F.col("_n"))
     priced = pp.select(
         F.col("id_produto").alias("produto_id"),
         "nome_produto",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import analytics as ops
-from vitrine.operators import approx, layers
+from vitrine.operators import approx, baskets, forecast, layers, names, pricing, returns
+from vitrine.plans.builds import stored_mart
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
 
@@ -107,3 +110,34 @@ def approx_top_products(spark: SparkSession, lake_root: str, percent: int = 1) -
     per_product = checkpointed(approx.product_units(_t(spark, lake_root, "vendas")))
     total = per_product.agg(F.sum("quantidade_aprox")).first()[0]
     return approx.heavy_hitters(per_product, total, percent)
+
+
+def price_position_at_sale(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Sales per product by how the price charged stood against the competitors'
+    prices in force at the moment of sale."""
+    return pricing.price_position_at_sale(_t(spark, lake_root, "vendas"), _t(spark, lake_root, "preco_competidores"))
+
+
+def products_bought_together(spark: SparkSession, lake_root: str, suporte_minimo: float = 0.01) -> DataFrame:
+    """Pairs of products that a share of all buyers both bought, for cross-selling."""
+    return baskets.products_bought_together(_t(spark, lake_root, "vendas"), suporte_minimo)
+
+
+def time_to_next_purchase(spark: SparkSession, lake_root: str) -> DataFrame:
+    """How long customers take to buy again, those not yet back counted fairly."""
+    return returns.time_to_next_purchase(_t(spark, lake_root, "vendas"))
+
+
+def vip_customers_at_risk(spark: SparkSession, lake_root: str) -> DataFrame:
+    """VIP customers silent for longer than ever between two of their purchases."""
+    return returns.customers_at_risk(stored_mart(spark, lake_root, "clientes_segmentacao"), _t(spark, lake_root, "vendas"))
+
+
+def product_sales_forecast(spark: SparkSession, lake_root: str, corte: dt.date | None = None) -> DataFrame:
+    """Forecast of each product's sales in the week from ``corte`` on, beside the actual sales."""
+    return forecast.product_sales_forecast(_t(spark, lake_root, "vendas"), corte)
+
+
+def competitor_name_matches(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Spellings of competitors' names in the quotes, each with the usual spelling of that name."""
+    return names.name_references(_t(spark, lake_root, "preco_competidores"), "nome_concorrente")

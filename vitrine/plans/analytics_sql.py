@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the analysis jobs (default parameters)."""
 
-from vitrine.plans.builds_sql import SILVER_VENDAS_SQL
+from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, SILVER_VENDAS_SQL
 
 _SV = f"WITH sv AS ({SILVER_VENDAS_SQL})"
 
@@ -139,3 +139,68 @@ SELECT id_cliente, recencia_dias, frequencia, monetario,
          || CAST(5 - (rm - 1) * 5 // n AS VARCHAR) AS rfm
 FROM r
 """
+
+PRICE_POSITION_AT_SALE_SQL = """
+WITH q AS (
+  SELECT *, LEAD(desde) OVER (PARTITION BY id_produto, nome_concorrente ORDER BY desde) AS ate
+  FROM (SELECT id_produto, nome_concorrente, data_coleta AS desde, MAX(preco_concorrente) AS preco
+        FROM preco_competidores
+        WHERE nome_concorrente IS NOT NULL AND preco_concorrente IS NOT NULL AND data_coleta IS NOT NULL
+        GROUP BY ALL)),
+v AS (SELECT ROW_NUMBER() OVER () AS linha, * FROM vendas),
+f AS (
+  SELECT linha, MAX(preco) AS maior, MIN(preco) AS menor, SUM(preco) AS soma, COUNT(*) AS n
+  FROM v JOIN q ON v.id_produto = q.id_produto AND data_venda >= desde AND (ate IS NULL OR data_venda < ate)
+  GROUP BY linha)
+SELECT id_produto,
+       CASE WHEN n IS NULL THEN NULL WHEN preco_unitario > maior THEN 'MAIS_CARO_QUE_TODOS'
+            WHEN preco_unitario < menor THEN 'MAIS_BARATO_QUE_TODOS' WHEN preco_unitario * n > soma THEN 'ACIMA_DA_MEDIA'
+            WHEN preco_unitario * n < soma THEN 'ABAIXO_DA_MEDIA' ELSE 'NA_MEDIA' END AS classificacao_preco,
+       COUNT(*) AS linhas, CAST(SUM(quantidade) AS BIGINT) AS quantidade_total,
+       CAST(SUM(quantidade * preco_unitario) AS DECIMAL(38,2)) AS receita_total
+FROM v LEFT JOIN f USING (linha)
+GROUP BY 1, 2
+"""
+
+PURCHASE_SESSIONS_SQL = """
+WITH v AS (
+  SELECT *, data_venda - LAG(data_venda) OVER (PARTITION BY id_cliente ORDER BY data_venda) AS pausa
+  FROM vendas WHERE id_cliente IS NOT NULL AND data_venda IS NOT NULL),
+s AS (
+  SELECT *, SUM(CASE WHEN pausa IS NULL OR pausa > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id_cliente ORDER BY data_venda) AS sessao
+  FROM v)
+SELECT id_cliente, MIN(data_venda) AS inicio, MAX(data_venda) AS fim, COUNT(DISTINCT id_venda) AS total_vendas,
+       CAST(SUM(quantidade) AS BIGINT) AS quantidade_total, CAST(SUM(quantidade * preco_unitario) AS DECIMAL(38,2)) AS receita_total
+FROM s GROUP BY id_cliente, sessao
+"""
+
+TIME_TO_NEXT_PURCHASE_SQL = """
+WITH d AS (SELECT DISTINCT id_cliente, CAST(data_venda AS DATE) AS dia FROM vendas WHERE id_cliente IS NOT NULL AND data_venda IS NOT NULL),
+w AS (SELECT LEAD(dia) OVER (PARTITION BY id_cliente ORDER BY dia) AS volta, dia, (SELECT MAX(dia) FROM d) AS fim FROM d),
+e AS (SELECT COALESCE(volta, fim) - dia AS dias, volta IS NOT NULL AS voltou FROM w),
+r AS (SELECT dias, COUNT(*) AS retornos FROM e WHERE voltou GROUP BY dias),
+n AS (SELECT r.*, (SELECT COUNT(*) FROM e WHERE e.dias >= r.dias) AS em_risco FROM r)
+SELECT CAST(dias AS INTEGER) AS dias, em_risco, retornos, PRODUCT(1 - retornos / em_risco) OVER (ORDER BY dias) AS sem_retorno FROM n
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH c AS (SELECT DISTINCT id_cliente, id_produto FROM vendas WHERE id_cliente IS NOT NULL AND id_produto IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT id_cliente) AS n FROM c),
+p AS (SELECT id_produto, COUNT(*) AS k FROM c GROUP BY id_produto),
+j AS (SELECT a.id_produto AS a, b.id_produto AS b, COUNT(*) AS k
+      FROM c a JOIN c b ON a.id_cliente = b.id_cliente AND a.id_produto < b.id_produto GROUP BY 1, 2)
+SELECT j.a AS id_produto_a, j.b AS id_produto_b, j.k AS compradores, j.k / x.k AS confianca_ab, j.k / y.k AS confianca_ba,
+       j.k * n.n / (x.k * y.k) AS lift
+FROM j, n JOIN p x ON x.id_produto = j.a JOIN p y ON y.id_produto = j.b
+WHERE 100 * j.k >= n.n
+"""
+
+VIP_CUSTOMERS_AT_RISK_SQL = f"""
+WITH d AS (SELECT DISTINCT id_cliente, CAST(data_venda AS DATE) AS dia FROM vendas WHERE data_venda IS NOT NULL),
+g AS (SELECT id_cliente, dia, dia - LAG(dia) OVER (PARTITION BY id_cliente ORDER BY dia) AS pausa FROM d),
+h AS (SELECT id_cliente, (SELECT MAX(dia) FROM d) - MAX(dia) AS silencio, MAX(pausa) AS maior FROM g GROUP BY id_cliente)
+SELECT cliente_id, nome_cliente, estado, receita_total, ultima_compra, CAST(silencio AS INTEGER) AS dias_sem_compra, CAST(maior AS INTEGER) AS maior_intervalo
+FROM ({CLIENTES_SEGMENTACAO_SQL}) c JOIN h ON h.id_cliente = c.cliente_id
+WHERE segmento_cliente = 'VIP' AND silencio > maior
+"""

@@ -3,7 +3,7 @@
 ``main.vendas`` is the sales table as loaded first; a CTE named ``vendas``
 stands for the sales after a later load, so the marts' own SQL applies to it."""
 
-from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, VENDAS_TEMPORAIS_SQL
+from vitrine.plans.builds_sql import CLIENTES_SEGMENTACAO_SQL, SILVER_VENDAS_SQL, VENDAS_TEMPORAIS_SQL
 
 _DELTA = "SELECT * FROM main.vendas_lote WHERE data_venda > (SELECT max(data_venda) FROM main.vendas)"
 
@@ -35,3 +35,16 @@ FULL JOIN {_after("SELECT * FROM main.vendas_lote", VENDAS_TEMPORAIS_SQL)} b
  AND coalesce(a.hora_venda, -1) = coalesce(b.hora_venda, -1)
 WHERE a.receita_total IS DISTINCT FROM b.receita_total OR a.total_vendas IS DISTINCT FROM b.total_vendas
 """
+
+HOURLY_MART_REFRESH_SQL = f"SELECT * FROM {_after(_DELTA, VENDAS_TEMPORAIS_SQL)}"
+
+TABLE_VERSION_DIFF_SQL = f"""
+WITH a AS ({SILVER_VENDAS_SQL}), b AS (SELECT * FROM {_after(_DELTA, SILVER_VENDAS_SQL)}),
+ids AS (SELECT id_venda FROM (FROM a EXCEPT ALL FROM b) UNION SELECT id_venda FROM (FROM b EXCEPT ALL FROM a)),
+x AS (SELECT id_venda, count(*) AS n, sum(receita_total) AS r FROM a GROUP BY id_venda),
+y AS (SELECT id_venda, count(*) AS n, sum(receita_total) AS r FROM b GROUP BY id_venda)
+SELECT id_venda, CASE WHEN x.n IS NULL THEN 'incluida' WHEN y.n IS NULL THEN 'removida' ELSE 'alterada' END AS mudanca,
+       coalesce(x.n, 0) AS linhas_anterior, coalesce(y.n, 0) AS linhas_atual,
+       CAST(x.r AS DECIMAL(38,2)) AS receita_anterior, CAST(y.r AS DECIMAL(38,2)) AS receita_atual
+FROM ids LEFT JOIN x USING (id_venda) LEFT JOIN y USING (id_venda)
+"""

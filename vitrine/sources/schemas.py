@@ -61,8 +61,11 @@ RAW_TABLES: dict[str, T.StructType] = {
     "preco_competidores": PRECO_COMPETIDORES,
 }
 
-# Every lake file the jobs can read: the raw tables and the next sales extract.
-LAKE_TABLES: dict[str, T.StructType] = {**RAW_TABLES, "vendas_lote": VENDAS}
+# The daily sales extracts that follow, told apart by their date.
+VENDAS_ENTREGAS = T.StructType([T.StructField("data_entrega", T.DateType()), *VENDAS.fields])
+
+# Every lake file the jobs can read: the raw tables and the next sales extracts.
+LAKE_TABLES: dict[str, T.StructType] = {**RAW_TABLES, "vendas_lote": VENDAS, "vendas_entregas": VENDAS_ENTREGAS}
 
 # Column of each raw table that dates its newest row, with the warn and error
 # age limits in hours used by the freshness check.
