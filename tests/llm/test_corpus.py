@@ -191,7 +191,7 @@ def test_cutting_keeps_the_rest():
 
 
 def test_url_verdicts(spark):
-    rules = [url_filters.host_path_rule(*r) for r in queries.CRAWL_RULES] + [url_filters.host_word_rule("casino")]
+    rules = url_filters.rule_table(spark, [*queries.CRAWL_RULES, ("casino", "block")])
     urls = ["https://a.example.org/es/1", "http://EXAMPLE.org/en/17?x", "http://x.com/de", "http://x.com/de/?q", "http://example.org", None, "no url",
             "http://my-casino.net/a", "http://casinos.net/", "http://x.com/fr/#a", "http://notexample.org/es/", "http://my-casino.net/a"]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filters.judge_urls(
@@ -204,6 +204,35 @@ def test_url_verdicts(spark):
         10: ("notexample.org", "/es/", "org/", "allow"), 11: ("my-casino.net", "/a", "casino", "block")}
 
 
+def fits(rule, host, path):
+    own, slash, start = rule.partition("/")
+    if slash:
+        return (host == own or host.endswith("." + own)) and path.startswith("/" + start)
+    return re.search(rf"(?<![a-z0-9]){re.escape(own)}(?![a-z0-9])", host) is not None
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_url_verdicts_equal_trying_every_rule(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(url_filters, "BROADCAST_RULES", 100_000 if broadcast else 0)
+    rng = np.random.default_rng(5)
+    # Made-up hosts, paths and rules; marks of regular expressions stand for themselves.
+    names, ends, parts = ["a", "b-c", "shop", "x1"], ["com", "org", "co.uk"], ["en", "De", "a+b", "(x)", "é", "p.q", ""]
+    host = lambda: f"{rng.choice(names)}.{rng.choice(names)}.{rng.choice(ends)}"
+    path = lambda n: "/" + "/".join(rng.choice(parts, n))
+    rules = {host().split(".", int(rng.integers(3)))[-1] + path(rng.integers(1, 3)): str(rng.choice(["allow", "block"])) for _ in range(150)}
+    rules |= {"shop": "block", "b-c": "allow"}
+    pages = [(i, host(), path(rng.integers(0, 4))) for i in range(600)]
+    table = spark.createDataFrame([(i, f"https://{h}{p}?q", "x", "y") for i, h, p in pages], "page_id long, url string, rule string, word string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filters.judge_urls(
+        table, spark.createDataFrame([*rules.items(), (None, "block")], "rule string, verdict string")).collect()}
+    for i, h, p in pages:
+        best = min((r for r in rules if fits(r, h, p)), key=lambda r: ("/" not in r, -len(r), r), default=None)
+        assert got[i] == (best, rules.get(best, "allow")), (h, p)
+    assert url_filters.judge_urls(table.limit(0), url_filters.rule_table(spark, [("com/", "block")])).count() == 0
+    with pytest.raises(ValueError):
+        url_filters.judge_urls(table, url_filters.rule_table(spark, [("/-", "block")]))
+
+
 def encoded(text, end_id):
     from tokenizers import Tokenizer
 
@@ -266,6 +295,32 @@ def test_shards(spark, docs, none):
     assert sharding.assign_shards(none, folder, shards=4).count() == 0
 
 
+def test_later_runs_edit_the_stored_slot_map(spark):
+    folder = shared_path(spark, "test")
+    texts = lambda n: spark.range(n).select(F.when(F.col("id") % 9 > 0, F.col("id")).alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int") % 70).alias("text"))
+
+    def placed(docs, shards):
+        """Shard and bytes of each slot in use."""
+        slots, sizes = collections.defaultdict(lambda: [None, 0]), collections.Counter()
+        for r in sharding.assign_shards(docs, folder, shards=shards).collect():
+            sizes[r.shard] += r.size
+            slots[r.virtual_slot] = [r.shard, slots[r.virtual_slot][1] + r.size]
+        assert len(sizes) == shards and max(sizes.values()) - min(sizes.values()) < 0.05 * max(sizes.values())
+        return slots
+
+    def moved(old, new):
+        """Share of the bytes in ``old`` that ``new`` has elsewhere."""
+        return sum(size for slot, (shard, size) in old.items() if new[slot][0] != shard) / sum(size for _, size in old.values())
+
+    first = placed(texts(4000), 4)
+    assert placed(texts(4000), 4) == first
+    grown = placed(texts(4400), 4)
+    assert moved(first, grown) < 0.05
+    wider = placed(texts(4400), 5)
+    assert abs(moved(grown, wider) - 1 / 5) < 0.05
+    assert abs(moved(wider, placed(texts(4400), 4)) - 1 / 5) < 0.05
+
+
 def test_a_new_shard_takes_slots_only_into_itself():
     sizes = {s: 10 + s % 7 for s in range(0, sharding.SLOTS, 3)}
     old = sharding.rebalanced(sharding.first_map(5), sizes, 5)

@@ -35,9 +35,9 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's URL is allowed or blocked, and by which rule."""
-    rules = [url_filters.host_path_rule(*r) for r in CRAWL_RULES] + [url_filters.host_word_rule(w) for w in url_filters.SPAM_WORDS]
+    rules = url_filters.rule_table(spark, CRAWL_RULES + [(word, "block") for word in url_filters.SPAM_WORDS])
     judged = url_filters.judge_urls(_table(spark, folder, "pages"), rules)
-    named = F.col("rule").isin([r for r, _ in CRAWL_RULES])
+    named = F.contains("rule", F.lit("/"))
     return judged.select("page_id", "host", "path", F.when(named, F.col("rule")).alias("rule"), "verdict",
                          F.when(~named, F.col("rule")).alias("host_word"))
 

@@ -81,13 +81,24 @@ def with_new_shard(slot_map: list[int], sizes: dict[int, int], shards: int) -> l
     return slot_map
 
 
+def next_map(slot_map: list[int], sizes: dict[int, int], shards: int) -> list[int]:
+    """The stored map edited for the sizes of today and a number of shards that
+    may have changed. Only slots that balance the shards move."""
+    known = max(slot_map) + 1
+    # Slots of shards that are gone are dealt out again.
+    slot_map = [shard if shard < shards else slot % shards for slot, shard in enumerate(slot_map)]
+    for before in range(known, shards):
+        slot_map = with_new_shard(slot_map, sizes, before)
+    return rebalanced(slot_map, sizes, shards)
+
+
 def slotted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.col(id_col).alias(id_col),
         (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(slots)).cast("int").alias("virtual_slot"))
+        F.pmod(F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_col)), F.lit(slots)).cast("int").alias("virtual_slot"))
 
 
 def _numbered(spark: SparkSession, values: list[int], name: str) -> DataFrame:
@@ -102,20 +113,28 @@ def store_map(spark: SparkSession, folder: str, slot_map: list[int]) -> str:
     return TableStore(spark, folder).write(rows, "slot_map")
 
 
+def latest_map(store: TableStore) -> list[int] | None:
+    """The newest stored map, or None before the first."""
+    version = store.latest_version("slot_map")
+    return version and [r.shard for r in store.read("slot_map", version).orderBy("virtual_slot").collect()]
+
+
 def assign_shards(docs: DataFrame, folder: str, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, size in bytes, CRC-32 of the text,
     ``virtual_slot``, ``shard`` and ``position`` (gapless from 0 in the shard).
     The slot map is stored as a new version of table ``slot_map`` in ``folder``.
+    If the folder has one already, that is edited: after documents were added,
+    or with another number of shards, only what balances the shards moves.
 
-    Null texts count as empty. Rows without an id share one slot, as do
-    repeated ids, since only the id places a row. An empty table gives an
+    Null texts count as empty. The id places a row, so repeated ids share one
+    slot; rows without an id are placed by their text. An empty table gives an
     empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = slotted(docs, id_col, text_col)
     totals = {r[0]: (r[1], r[2]) for r in rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()}
-    slot_map = rebalanced(first_map(shards), {s: t[0] for s, t in totals.items()}, shards)
     store = TableStore(spark, folder)
+    slot_map = next_map(latest_map(store) or first_map(shards), {s: t[0] for s, t in totals.items()}, shards)
     placed = store.read("slot_map", store_map(spark, folder, slot_map))
 
     # Positions: rows are numbered within their slot, and slots within their shard.
