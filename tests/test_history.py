@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from vitrine.operators import history as ops
+from vitrine.plans import history as history_plans
 from vitrine.plans.history import (
     SNAPSHOT_TABLE, IncrementalSales, PriceHistory, competitor_price_snapshot, incremental_load, replay_history, snapshot_run)
 from vitrine.sources.lake import read_lake_table
@@ -81,6 +82,23 @@ def test_runs_write_only_changed_versions(spark, store, tmp_path):
     assert [runs.read(ops.HISTORY_SCHEMA, ids=[i]).count() for i in runs.committed_ids()] == [50, 2, 0]
 
 
+def test_runs_start_from_the_last_stored_open_set(spark, store, monkeypatch):
+    def run(name):
+        for day in range(7):  # made-up prices: key k changes every k + 1 days
+            quotes = [(k, "Loja", D(day // (k + 1)), T0 + dt.timedelta(days=day)) for k in range(4)]
+            snapshot_run(store, name, spark.createDataFrame(quotes, PRECO_COMPETIDORES), dt.datetime(2025, 7, 1 + day))
+        return PriceHistory(store, name)
+
+    plain = run("plain")
+    monkeypatch.setattr(history_plans, "OPEN_SET_EVERY", 3)
+    summed = run("summed")
+    assert plain.open_sets.committed_ids() == [] and summed.open_sets.committed_ids() == [summed.runs.committed_ids()[i] for i in (2, 5)]
+    assert _rows(summed.read()) == _rows(plain.read()) and summed.still_open().count() == 4
+    # The open versions come from the stored set and the one run after it.
+    files = [f for f in summed.still_open().inputFiles() if "execucoes" in f]
+    assert files and all(summed.runs.folder(summed.runs.committed_ids()[-1]) in f for f in files)
+
+
 def test_latest_quote_prefers_time_then_price_with_nulls_lowest(spark):
     rows = [(1, "A", D("5"), T0), (1, "A", None, T0), (1, "A", D("7"), T0), (1, "A", D("9"), None),
             (2, "B", None, T0), (None, "B", D("1"), T0)]

@@ -9,6 +9,7 @@ from vitrine.operators import layers
 from vitrine.sources.schemas import PRECO_COMPETIDORES, VENDAS
 from vitrine.sources.tables import TableStore
 from vitrine.sources.tables import BatchLog
+from vitrine.streaming import quotes
 from vitrine.streaming.common import lake_stream, upsert_batch
 from vitrine.streaming.quotes import latest_quotes_view, start_latest_quotes_stream
 from vitrine.streaming.sales import (
@@ -82,6 +83,20 @@ def test_quote_stream_keeps_newest_across_restarts(spark):
     assert got == {(1, "A"): D("10"), (2, "B"): D("6")}
 
 
+def test_latest_quotes_are_read_from_the_last_summary_on(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "SUMMARY_EVERY", 2)
+    log = quotes.LatestQuotes(spark, f"{tempfile.mkdtemp(prefix='st-')}/q")
+    expected = {}
+    for batch in [0, 1, 1, 2, 3, 4]:  # batch 1 is replayed
+        rows = [(k, "A", D(batch), T0 + dt.timedelta(days=batch)) for k in (batch, batch + 1)]
+        log.add(spark.createDataFrame(rows, quotes.QUOTE_COLUMNS), batch)
+        expected |= {r[0]: r[2] for r in rows}
+        assert {r.id_produto: r.preco_concorrente for r in log.read().collect()} == expected
+    assert log.summaries.committed_ids() == [1, 3]
+    files = [f for f in log.read().inputFiles() if "_atualizacoes" in f]
+    assert files and all(log.updates.folder(4) in f for f in files)
+
+
 def test_hourly_stream_restart_equals_batch_mart(spark):
     lake = tempfile.mkdtemp(prefix="lake-")
     store = TableStore(spark, tempfile.mkdtemp(prefix="st-"))

@@ -128,18 +128,25 @@ def silver_sales_incremental_load(spark: SparkSession, lake_root: str) -> DataFr
     return incremental_load(store, "silver_vendas", read_lake_table(spark, lake_root, "vendas_lote"))
 
 
+#: Runs of a price history between two stored sets of its open versions.
+OPEN_SET_EVERY = 10
+
+
 class PriceHistory:
     """A stored type-2 price history, one folder of changes per snapshot run.
 
     A run writes the versions that it opened and those that it closed, split by
     the flag ``aberta``, so what it writes follows what changed. The history is
-    every closed version plus the opened ones that no later run closed. A run's
+    every closed version plus the opened ones that no later run closed. Every
+    ``OPEN_SET_EVERY`` runs the open versions are stored whole, so a run reads
+    them and the few runs since, however long the history is. A run's
     folder counts only once its ``_SUCCESS`` marker is committed, so the history
     moves from one run to the next atomically."""
 
     def __init__(self, store: TableStore, name: str):
         self.spark = store.spark
         self.runs = BatchLog(store.spark, f"{store.table_path(name)}/execucoes")
+        self.open_sets = BatchLog(store.spark, f"{store.table_path(name)}/abertas")
 
     @staticmethod
     def _run_id(as_of: dt.datetime) -> int:
@@ -153,14 +160,19 @@ class PriceHistory:
         last = self._last_run()
         return None if last is None else dt.datetime.strptime(str(last), "%Y%m%d%H%M%S")
 
-    def _open_and_closed(self) -> tuple[DataFrame, DataFrame]:
-        changes = self.runs.read(_RUN_SCHEMA)
-        opened, closed = (changes.where(c).select(*ops.HISTORY_COLUMNS) for c in ("aberta", "not aberta"))
-        return opened.join(closed.select("scd_id"), "scd_id", "left_anti").select(*ops.HISTORY_COLUMNS), closed
+    def _changes(self, opened: bool, ids: list[int] | None = None) -> DataFrame:
+        """Versions that the runs (all, or ``ids``) opened or closed."""
+        return self.runs.read(_RUN_SCHEMA, ids=ids).where(F.col("aberta") == opened).select(*ops.HISTORY_COLUMNS)
+
+    def still_open(self) -> DataFrame:
+        """The newest stored open set and what was opened since, without what was closed since."""
+        stored = self.open_sets.committed_ids()[-1:]
+        since = [run for run in self.runs.committed_ids() if not stored or run > stored[0]]
+        opened = self.open_sets.read(ops.HISTORY_SCHEMA, ids=stored).unionByName(self._changes(True, since))
+        return opened.join(self._changes(False, since).select("scd_id"), "scd_id", "left_anti").select(*ops.HISTORY_COLUMNS)
 
     def read(self) -> DataFrame:
-        still_open, closed = self._open_and_closed()
-        return closed.unionByName(still_open)
+        return self._changes(False).unionByName(self.still_open())
 
     def apply(self, quotes: DataFrame, as_of) -> DataFrame:
         """Applies one snapshot run; a run whose ``as_of`` is not after the
@@ -169,13 +181,14 @@ class PriceHistory:
         as_of = ops.as_timestamp(as_of)
         last = self.last_as_of()
         if last is None or as_of > last:
-            still_open, _ = self._open_and_closed()
-            updated = ops.snapshot_scd2(still_open, ops.latest_quotes(quotes), as_of)
+            updated = ops.snapshot_scd2(self.still_open(), ops.latest_quotes(quotes), as_of)
             at = wall_time(as_of)
             changed = updated.where((F.col("valid_from") == at) | (F.col("valid_to") == at))
             self.runs.write(
                 changed.withColumn("aberta", F.col("valid_to").isNull()), self._run_id(as_of), partition_by=["aberta"]
             )
+            if len(self.runs.committed_ids()) % OPEN_SET_EVERY == 0:
+                self.open_sets.write(self.still_open(), self._run_id(as_of))
         return self.read()
 
 

@@ -13,8 +13,37 @@ LATEST_TABLE = "cotacoes_atuais"
 QUOTE_COLUMNS = "id_produto bigint, nome_concorrente string, preco_concorrente decimal(18,2), data_coleta timestamp_ntz"
 
 
-def _updates_log(spark: SparkSession, checkpoint: str) -> BatchLog:
-    return BatchLog(spark, f"{checkpoint}_atualizacoes")
+#: After so many batches the latest quotes so far are stored as a summary.
+SUMMARY_EVERY = 20
+
+
+def _latest(quotes: DataFrame) -> DataFrame:
+    """The latest quote per key; of equally late ones, the dearest."""
+    best = quotes.groupBy(*HISTORY_KEYS).agg(F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l"))
+    return best.select(*HISTORY_KEYS, "_l.preco_concorrente", "_l.data_coleta")
+
+
+class LatestQuotes:
+    """What the stream has logged: each batch's changed keys, and a summary of
+    all keys after every ``SUMMARY_EVERY`` batches. Readers take the newest
+    summary and the batches after it, so a read costs no more as batches pass."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.updates = BatchLog(spark, f"{checkpoint}_atualizacoes")
+        self.summaries = BatchLog(spark, f"{checkpoint}_resumos")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        self.updates.write(batch, batch_id)
+        if (batch_id + 1) % SUMMARY_EVERY == 0:
+            self.summaries.write(self.read(before=batch_id), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest quote per key. Each logged row is a running maximum, so
+        the maximum over the log is the current one. ``before`` leaves out
+        summaries from that batch on."""
+        done = [b for b in self.summaries.committed_ids() if before is None or b < before][-1:]
+        since = [b for b in self.updates.committed_ids() if not done or b > done[0]]
+        return _latest(self.summaries.read(QUOTE_COLUMNS, ids=done).unionByName(self.updates.read(QUOTE_COLUMNS, ids=since)))
 
 
 def start_latest_quotes_stream(quotes: DataFrame, checkpoint: str, trigger_available_now: bool = True):
@@ -26,33 +55,16 @@ def start_latest_quotes_stream(quotes: DataFrame, checkpoint: str, trigger_avail
     keyed = quotes.where(
         F.col("id_produto").isNotNull() & F.col("nome_concorrente").isNotNull() & F.col("data_coleta").isNotNull()
     )
-    latest = keyed.groupBy(*HISTORY_KEYS).agg(F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l")).select(
-        *HISTORY_KEYS,
-        F.col("_l.preco_concorrente").alias("preco_concorrente"),
-        F.col("_l.data_coleta").alias("data_coleta"),
-    )
-
-    log = _updates_log(quotes.sparkSession, checkpoint)
-
-    def apply(batch, batch_id):
-        log.write(batch, batch_id)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    log = LatestQuotes(quotes.sparkSession, checkpoint)
+    writer = _latest(keyed).writeStream.outputMode("update").foreachBatch(log.add).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def latest_quotes_view(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The latest quote per key across all logged batches. Each logged row
-    is a running maximum, so the maximum over the log is the current one."""
-    log = _updates_log(spark, checkpoint).read(QUOTE_COLUMNS)
-    best = log.groupBy(*HISTORY_KEYS).agg(F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l"))
-    return best.select(
-        *HISTORY_KEYS,
-        F.col("_l.preco_concorrente").alias("preco_concorrente"),
-        F.col("_l.data_coleta").alias("data_coleta"),
-    )
+    """The latest quote per key across all batches so far."""
+    return LatestQuotes(spark, checkpoint).read()
 
 
 def quote_stream_latest(spark: SparkSession, lake_root: str) -> DataFrame:
