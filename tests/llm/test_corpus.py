@@ -269,6 +269,32 @@ def test_packing_places_every_token_once(spark, docs, none):
     assert packing.pack_documents(none, TOKENIZER, end_id=1).count() == 0
 
 
+def test_packing_plan_places_remainders_side_by_side():
+    rng = np.random.default_rng(5)
+    for window, top, n in ((64, 40, 5000), (64, 64, 300), (64, 20, 1), (8, 8, 50)):
+        histogram = np.bincount(rng.integers(1, top, n), minlength=window + 1)
+        rows, total = packing.plan(histogram, window)
+        taken, ranks = np.zeros(total, int), collections.defaultdict(list)
+        for length, a, b, position, stride in rows:
+            ranks[length] += range(a, b)
+            for begin in range(position, position + (b - a) * stride, stride):
+                taken[begin:begin + length] += 1
+        assert (taken == 1).all() and total == (histogram * np.arange(window + 1)).sum()
+        assert {n: sorted(r) for n, r in ranks.items()} == {n: list(range(histogram[n])) for n in np.flatnonzero(histogram)}
+
+
+def test_packing_does_not_depend_on_partitions(spark):
+    # Made-up texts of 1 to 60 words; a third have 16 ids, four of which fill a window.
+    texts = [(i, "the " * (15 if i % 3 == 0 else 1 + i * 7 % 60)) for i in range(900)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    shapes = []
+    for n in (1, 7):
+        made = packing.packed_pieces(packing.pack_documents(docs.repartition(n), TOKENIZER, end_id=1, window=64)).collect()
+        shapes.append(sorted(r.length for r in made))
+        assert len({r.sequence_id for r in made}) <= sum(r.length for r in made) // 64 + 6
+    assert shapes[0] == shapes[1] and len(shapes[0]) < 1.1 * len(texts)
+
+
 def test_snapshots_collapse(spark, none):
     # Made-up turns: 2 and 3 are snapshots of 1, 4 differs at its end, 5 repeats 1.
     said = [("user", "hi"), ("assistant", "<|end|>"), ("user", None), (None, "bye")]
