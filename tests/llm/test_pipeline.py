@@ -2,8 +2,10 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.test_corpus import prose
+from tests.llm.test_corpus import PLAIN_WORD, prose
 
 
 def test_each_row_follows_its_own_verdict(spark):
@@ -21,3 +23,22 @@ def test_each_row_follows_its_own_verdict(spark):
     docs = corpus_pipeline.stored(corpus_pipeline.drop_toxic(spark, docs, folder), "test")
     assert odd(docs) == sorted(i + clean for i in ("None", "1001") for _ in range(2))
     assert odd(corpus_pipeline.drop_near_duplicates(spark, docs, folder)) == ["1001" + clean]
+
+
+def test_all_stages_with_clashing_columns_and_without_rows(spark):
+    folder = tempfile.mkdtemp(prefix="vitrine-pipeline-")
+    rows = [(i, prose(i, 80)) for i in range(40)] + [(40, prose(3, 80)), (41, None), (42, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", "text", F.lit("en").alias("lang"), F.length("text").cast("long").alias("n_chars"),
+        *(F.lit(7).alias(c) for c in ("row_key", "kept", "score", "component_id", "id", "first", "n_words", "part", "length")))
+    spark.createDataFrame([(i, int(i == 5)) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("made-up", " ".join(rows[9][1].split()[20:40]))], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for own, some in ((docs, True), (docs.limit(0), False)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            own = corpus_pipeline.stored(stage(spark, own, folder), "test")
+            assert set(docs.columns) <= set(own.columns)
+        left = {r.doc_id: r for r in own.collect()}
+        assert (len(left) > 30) == some and not left.keys() & {40, 41, 42} and all(r.row_key == 7 for r in left.values())
+        assert {r.doc_id for r in corpus_pipeline.pack(spark, own, folder).collect()} == left.keys()
+        if some:
+            assert len(PLAIN_WORD.findall(left[9].text)) == 60
