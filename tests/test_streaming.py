@@ -112,6 +112,16 @@ def test_hourly_stream_restart_equals_batch_mart(spark):
     assert got == expected
 
 
+def test_hourly_stream_keeps_nothing_in_memory_between_batches(spark):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="st-"))
+    _append(spark, lake, "vendas", [(i, T0, i, 1, "x", 1, D("2")) for i in range(20)], VENDAS)
+    for q in start_hourly_sales_streams(spark, store, lake_stream(spark, lake, "vendas"), f"{store.root}/_checkpoints"):
+        q.awaitTermination()
+        assert not q.lastProgress["stateOperators"]
+    assert _bag(hourly_mart_from_state(store), ["total_vendas", "total_clientes_unicos"]) == [(20, 20)]
+
+
 def test_replayed_batch_is_read_once(spark):
     log = BatchLog(spark, tempfile.mkdtemp(prefix="log-"))
     log.write(spark.createDataFrame([(1,), (2,)], "k int"), 0)

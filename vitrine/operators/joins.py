@@ -55,6 +55,19 @@ def rows_with_keys(df: DataFrame, col: str, keys: DataFrame, max_rows: int = BRO
     return salted_join(df, keys, col, df.columns, "left_semi").select(*df.columns)
 
 
+def without_keys(df: DataFrame, col: str, keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is not in the key set; NULLs stay.
+
+    New rows mostly bring new keys. Beyond the broadcast bound, the key set is
+    therefore first reduced to those that ``df`` has, which moves nothing but
+    the keys, once. What is left is mostly small enough to broadcast, so
+    ``df`` is filtered where it lies, however often the result is read."""
+    keys, fits = sized(keys.select(col), max_rows)
+    if not fits:
+        keys, fits = sized(df.select(col).join(keys, col, "left_semi").distinct(), max_rows)
+    return df.join(F.broadcast(keys) if fits else keys, col, "left_anti").select(*df.columns)
+
+
 def flag_keys(df: DataFrame, col: str, keys: DataFrame, flag: str, fits: bool | None = None) -> DataFrame:
     """Adds boolean ``flag``: whether the row's ``col`` is in the key set.
     ``fits`` says the key set is already materialized and within the

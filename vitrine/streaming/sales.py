@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import wall_time
-from vitrine.functions.rules import dia_semana_nome, mean_of
-from vitrine.operators import layers
+from vitrine.operators import layers, marts
 from vitrine.operators.history import high_water_mark
-from vitrine.operators.joins import bounded_broadcast
-from vitrine.operators.marts import VENDAS_TEMPORAIS_COLUMNS
+from vitrine.operators.joins import bounded_broadcast, null_safe_join, without_keys
 from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.checkpoints import checkpointed
 from vitrine.sources.lake import read_lake_table
@@ -82,15 +80,14 @@ def stream_sales_into_silver(
 
 def silver_sales_view(spark: SparkSession, store: TableStore, checkpoint: str, table: str = "silver_vendas") -> DataFrame:
     """The silver sales table as the stream has made it: base rows whose id
-    did not arrive, plus every arrived row. The arrived ids are broadcast
-    when their count is within bound, so the base is filtered in place."""
+    did not arrive, plus every arrived row."""
     saved = read_json(spark, f"{checkpoint}/_base.json") or {"version": None}
     arrived = _arrivals_log(spark, checkpoint).read(silver_vendas_schema(spark))
     if saved["version"] is None:
         return arrived
     base = store.read(table, saved["version"])
     ids = arrived.where(F.col("id_venda").isNotNull()).select("id_venda").distinct()
-    kept = base.join(bounded_broadcast(ids), "id_venda", "left_anti").select(*base.columns)
+    kept = without_keys(base, "id_venda", ids)
     return kept.unionByName(arrived.select(*base.columns))
 
 
@@ -122,85 +119,42 @@ def sales_stream_to_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     return compact_sales_stream(spark, store, checkpoint)
 
 
-def _hourly_sales_rows(raw: DataFrame) -> DataFrame:
-    return layers.silver_vendas(layers.bronze_vendas(raw)).select(
-        F.col("data_venda_date").alias("data_venda"), "hora_venda", "id_venda", "id_cliente",
-        "quantidade", "receita_total",
-    )
+#: What the hourly mart needs of a sale.
+HOURLY_ARRIVAL = ("data_venda_date date, hora_venda int, id_venda long, id_cliente long, quantidade int, receita_total decimal(29,2)")
+HOURLY_TABLE = "vendas_temporais_horas"
 
 
 def start_hourly_sales_streams(spark: SparkSession, store: TableStore, rows: DataFrame, checkpoint: str,
                                trigger_available_now: bool = True):
-    """Starts the two streams that keep the hourly mart's state.
-
-    One keeps running sums per (date, hour) in the streaming state store and
-    upserts the hours a batch touched into ``vendas_temporais_somas``. The
-    other deduplicates (date, hour, sale id) and (date, hour, customer id)
-    pairs across the whole stream (exact distinct counts need every pair
-    seen; use the RocksDB state store provider at scale) and upserts the
-    touched hours' counts into ``vendas_temporais_distintos``."""
-    sales = _hourly_sales_rows(rows)
-    sums = sales.groupBy("data_venda", "hora_venda").agg(
-        F.sum("receita_total").cast("decimal(38,2)").alias("receita_total"),
-        F.sum("quantidade").alias("quantidade_total"),
-        F.count("receita_total").alias("linhas_receita"),
-    )
-    ids = (
-        sales.select(
-            "data_venda",
-            "hora_venda",
-            F.explode(
-                F.array(
-                    F.struct(F.lit("v").alias("tipo"), F.col("id_venda").alias("id")),
-                    F.struct(F.lit("c").alias("tipo"), F.col("id_cliente").alias("id")),
-                )
-            ).alias("p"),
-        )
-        .select("data_venda", "hora_venda", "p.tipo", "p.id")
-        .where(F.col("id").isNotNull())
-        .dropDuplicates(["data_venda", "hora_venda", "tipo", "id"])
-    )
-    distinct = ids.groupBy("data_venda", "hora_venda").agg(
-        F.count_if(F.col("tipo") == F.lit("v")).alias("total_vendas"),
-        F.count_if(F.col("tipo") == F.lit("c")).alias("total_clientes_unicos"),
-    )
-    keys = ["data_venda", "hora_venda"]
-    queries = []
-    for name, df in (("vendas_temporais_somas", sums), ("vendas_temporais_distintos", distinct)):
-        ck = f"{checkpoint}/{name}"
-
-        def apply(batch, batch_id, name=name, ck=ck):
-            upsert_batch(store, name, batch, keys, ck, batch_id)
-
-        writer = df.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", ck)
-        if trigger_available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    return queries
+    """Starts the stream that keeps the hourly mart current.
+
+    Each batch logs its arrivals, narrow, and makes the hours that it touches
+    anew from all arrivals so far; they replace the stored ones. Distinct counts
+    so stay exact over the whole stream, and nothing is held in the executors'
+    memory between batches. A batch that runs again after a stop replaces its
+    first attempt."""
+    arrivals = BatchLog(spark, f"{checkpoint}/{HOURLY_TABLE}_chegadas")
+    keys = ["data_venda_date", "hora_venda"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrivals.write(layers.silver_vendas(layers.bronze_vendas(batch)).select(*[c.split()[0] for c in HOURLY_ARRIVAL.split(", ")]), batch_id)
+        hours = checkpointed(arrivals.read(HOURLY_ARRIVAL, ids=[batch_id]).select(*keys).distinct())
+        first, last = hours.agg(F.min("data_venda_date"), F.max("data_venda_date")).first()
+        day = F.col("data_venda_date")
+        # The days let Spark leave out files of other times.
+        known = arrivals.read(HOURLY_ARRIVAL, up_to=batch_id).where(day.isNull() | day.between(F.lit(first), F.lit(last)))
+        touched = marts.vendas_temporais(null_safe_join(known, bounded_broadcast(hours), keys, "left_semi"))
+        upsert_batch(store, HOURLY_TABLE, touched, ["data_venda", "hora_venda"], checkpoint, batch_id)
+
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/{HOURLY_TABLE}")
+    if trigger_available_now:
+        writer = writer.trigger(availableNow=True)
+    return [writer.start()]
 
 
 def hourly_mart_from_state(store: TableStore) -> DataFrame:
-    """The hourly mart from the two stream-maintained state tables (one row
-    per hour each, joined NULL-safe on date and hour)."""
-    s = store.read("vendas_temporais_somas")
-    d = store.read("vendas_temporais_distintos").select(
-        F.col("data_venda").alias("_d"), F.col("hora_venda").alias("_h"), "total_vendas", "total_clientes_unicos"
-    )
-    j = s.join(d, s["data_venda"].eqNullSafe(d["_d"]) & s["hora_venda"].eqNullSafe(d["_h"]), "left")
-    day = F.col("data_venda")
-    return j.select(
-        "data_venda",
-        F.year(day).alias("ano_venda"),
-        F.month(day).alias("mes_venda"),
-        F.dayofmonth(day).alias("dia_venda"),
-        dia_semana_nome(day).alias("dia_semana_nome"),
-        "hora_venda",
-        "receita_total",
-        "quantidade_total",
-        F.coalesce(F.col("total_vendas"), F.lit(0)).cast("long").alias("total_vendas"),
-        F.coalesce(F.col("total_clientes_unicos"), F.lit(0)).cast("long").alias("total_clientes_unicos"),
-        mean_of(F.col("receita_total"), F.col("linhas_receita")).alias("ticket_medio"),
-    ).select(*VENDAS_TEMPORAIS_COLUMNS)
+    """The hourly mart as the stream has made it."""
+    return store.read(HOURLY_TABLE).select(*marts.VENDAS_TEMPORAIS_COLUMNS)
 
 
 def hourly_sales_stream(spark: SparkSession, lake_root: str) -> DataFrame:
