@@ -56,7 +56,10 @@ def int_receita_por_cliente(silver_vendas: DataFrame, silver_clientes: DataFrame
     date per (id_cliente, nome_cliente, estado) seen in sales. Sales of
     unknown or NULL customers keep NULL name and state; customers without
     sales are absent."""
-    per_customer = silver_vendas.groupBy("id_cliente").agg(
+    # Nearly every sale has an id of its own, so tasks that read sales would fill
+    # their memory with ids and merge hardly any: the rows are dealt by id first.
+    dealt = silver_vendas.select("id_cliente", "id_venda", "receita_total", "data_venda_date").repartition("id_cliente", "id_venda")
+    per_customer = dealt.groupBy("id_cliente").agg(
         F.sum("receita_total").alias("_rev"),
         F.count("receita_total").alias("_n"),
         F.count_distinct("id_venda").alias("total_compras"),
@@ -93,8 +96,8 @@ def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
 
     Two distinct counts in one aggregate make Spark replicate every row once
     per distinct column (Expand). Instead, sums and each distinct count are
-    separate aggregates over the same hours (each reads only its columns and
-    combines partially per task), joined on the hour afterwards: one row per
+    separate aggregates over the same hours (each reads only its columns; ids
+    are dealt to tasks before they are told apart), joined on the hour afterwards: one row per
     hour on each side. Calendar parts are derived from the date after
     aggregating, so shuffles carry two grouping keys instead of six."""
     keys = ["data_venda", "hora_venda"]
@@ -104,8 +107,9 @@ def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
         F.sum("quantidade").alias("quantidade_total"),
         F.count("receita_total").alias("_n"),
     )
-    sales = hours.groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
-    buyers = hours.groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
+    dealt = lambda name: hours.select(*keys, name).repartition(*keys, name)
+    sales = dealt("id_venda").groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
+    buyers = dealt("id_cliente").groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
     hourly = null_safe_join(null_safe_join(sums, sales, keys), buyers, keys)
     d = F.col("data_venda")
     return hourly.select(
