@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.times import wall_time
-from vitrine.operators.joins import bounded_broadcast, null_safe_join
+from vitrine.operators.joins import bounded_broadcast, null_safe_join, without_keys
 
 HISTORY_KEYS = ["id_produto", "nome_concorrente"]
 
@@ -77,12 +77,9 @@ def incremental_upsert(target: DataFrame, delta: DataFrame, key: str = "id_venda
     """Stored rows whose key is not in the delta, plus every delta row.
 
     A delta key replaces all stored rows with that key; repeated keys inside
-    the delta are all kept. The delta's key set is broadcast when its size is
-    within bound, so the stored table is filtered where it lies without
-    being shuffled."""
+    the delta are all kept."""
     keys = delta.where(F.col(key).isNotNull()).select(key).distinct()
-    kept = target.join(bounded_broadcast(keys), key, "left_anti")
-    return kept.select(*target.columns).unionByName(delta.select(*target.columns))
+    return without_keys(target, key, keys).unionByName(delta.select(*target.columns))
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:

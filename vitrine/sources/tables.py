@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import vitrine
-from vitrine.operators.joins import bounded_broadcast
+from vitrine.operators.joins import without_keys
 from vitrine.sources.checkpoints import checkpoint_folder
 from vitrine.sources.lake import lake_path
 from vitrine.sources.schemas import LAKE_TABLES
@@ -258,8 +258,7 @@ def merged(base: DataFrame, log: "BatchLog", key: str) -> DataFrame:
     rows = log.read(base.schema, with_batch=True)
     latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("batch").alias("_last"))
     newest = rows.join(latest, key, "left").where(F.col(key).isNull() | (F.col("batch") == F.col("_last")))
-    kept = base.join(bounded_broadcast(latest.select(key)), key, "left_anti")
-    return kept.select(*base.columns).unionByName(newest.select(*base.columns))
+    return without_keys(base, key, latest).unionByName(newest.select(*base.columns))
 
 
 class BatchLog:
