@@ -28,7 +28,7 @@ from vitrine.llm.token_files import with_end
 from vitrine.llm.tokens import encoder, pieces_within
 
 #: Text bytes encoded at a time, and pieces handed to Spark at a time.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 4 << 20
 BATCH_PIECES = 4096
 
 #: Full windows are numbered apart from combined ones, from here on.
