@@ -5,7 +5,8 @@ import re
 import tempfile
 from decimal import Decimal as D
 
-from vitrine.operators import layers, marts
+from vitrine.operators import joins, layers, marts
+from vitrine.operators.history import version_diff
 from vitrine.operators.joins import without_keys
 from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.schemas import CLIENTES, VENDAS
@@ -44,3 +45,11 @@ def test_ids_are_dealt_before_they_are_told_apart(spark):
     for mart, dealt in ((marts.vendas_temporais(sales), 2), (marts.int_receita_por_cliente(sales, customers), 1)):
         steps = re.findall(r"Exchange hashpartitioning\([^\n]*REPARTITION_BY_COL[^\n]*\n[^\n]*?(\w+)[ (]", _plan(mart))
         assert len(steps) == dealt and "HashAggregate" not in steps
+
+
+def test_versions_are_compared_by_moving_digests_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    sales = _sales(spark)
+    changed = version_diff(sales, sales.where("id_venda <> 3"))
+    assert _plan(changed).count("Exchange hashpartitioning") == 1 and "Join" not in _plan(changed)
+    assert [(r.id_venda, r.mudanca) for r in changed.collect()] == [(3, "removida")]

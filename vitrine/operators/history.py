@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.times import wall_time
-from vitrine.operators.joins import bounded_broadcast, null_safe_join, without_keys
+from vitrine.operators.joins import dealt, without_keys
 
 HISTORY_KEYS = ["id_produto", "nome_concorrente"]
 
@@ -182,28 +182,23 @@ def price_volatility(history: DataFrame) -> DataFrame:
     )
 
 
-# Keys in a row whose rows are compared by one digest first.
-DIFF_RANGE = 4096
-
-
 def version_diff(before: DataFrame, after: DataFrame, key: str = "id_venda", revenue: str = "receita_total") -> DataFrame:
     """Keys whose rows differ between two states of a table, with the rows and the
     revenue of either state. Rows are compared over all columns; their order
     doesn't matter, the number of identical ones does.
 
-    Digests of key ranges come first, so only rows of ranges that changed are
-    shuffled and compared one by one."""
-    sides = [df.select(*before.columns, F.lit(sign).alias("_side")) for df, sign in ((before, -1), (after, 1))]
-    rows = sides[0].unionByName(sides[1]).withColumn("_range", F.coalesce(F.expr(f"{key} div {DIFF_RANGE}"), F.lit(-1)))
+    Each row is reduced to a digest and its revenue where it lies. Those meet by
+    key once, so what moves is the same however many rows changed."""
     # Null flags tell apart rows that hold the same values in other columns.
-    digest = F.xxhash64(*before.columns, *[F.col(c).isNull() for c in before.columns]).cast("decimal(20,0)")
-    ranges = rows.groupBy("_range").agg(F.sum(digest * F.col("_side")).alias("d"), F.sum("_side").alias("n")).where("d <> 0 or n <> 0")
-    rows = rows.join(bounded_broadcast(ranges.select("_range")), "_range", "left_semi")
-    changed = rows.groupBy(*before.columns).agg(F.sum("_side").alias("n")).where("n <> 0").select(key).distinct()
+    digest = F.xxhash64(*before.columns, *[F.col(c).isNull() for c in before.columns])
+    sides = [df.select(key, digest.alias("_digest"), F.col(revenue).alias("_revenue"), F.lit(sign).alias("_side")) for df, sign in ((before, -1), (after, 1))]
+    rows = dealt(sides[0].unionByName(sides[1]), before.count() + after.count(), key)
     side = lambda sign, value: F.when(F.col("_side") == sign, value)
-    found = null_safe_join(rows, changed, [key]).groupBy(key).agg(
+    compared = rows.groupBy(key).agg(
+        F.sum(F.col("_digest").cast("decimal(20,0)") * F.col("_side")).alias("_difference"),
         F.count(side(-1, 1)).alias("linhas_anterior"), F.count(side(1, 1)).alias("linhas_atual"),
-        F.sum(side(-1, F.col(revenue))).cast("decimal(38,2)").alias("receita_anterior"),
-        F.sum(side(1, F.col(revenue))).cast("decimal(38,2)").alias("receita_atual"))
+        F.sum(side(-1, F.col("_revenue"))).cast("decimal(38,2)").alias("receita_anterior"),
+        F.sum(side(1, F.col("_revenue"))).cast("decimal(38,2)").alias("receita_atual"))
+    found = compared.where("_difference <> 0 or linhas_anterior <> linhas_atual")
     change = F.when(F.col("linhas_anterior") == 0, "incluida").when(F.col("linhas_atual") == 0, "removida").otherwise("alterada")
     return found.select(key, change.alias("mudanca"), "linhas_anterior", "linhas_atual", "receita_anterior", "receita_atual")

@@ -94,6 +94,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
 
 
+# Rows that a task gets where rows are told apart by ids.
+TASK_ROWS = 500_000
+
+
+def dealt(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Deals ``df``, of about ``rows`` rows, by ``cols`` to tasks of some
+    ``TASK_ROWS`` rows.
+
+    Ids take few bytes once compressed, so tasks of a set size in bytes would
+    hold many millions of them in memory. Dealt before they are grouped, no
+    task gets more as the table grows."""
+    return df.repartition(max(1, -(-rows // TASK_ROWS)), *cols)
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     """Stacks DataFrames with the same columns, matched by name."""
     out = parts[0]
