@@ -6,10 +6,11 @@ import tempfile
 from decimal import Decimal as D
 
 from vitrine.operators import joins, layers, marts
+from vitrine.operators.analytics import revenue_by_category_month
 from vitrine.operators.history import version_diff
 from vitrine.operators.joins import without_keys
 from vitrine.plans.builds import store_silver_vendas
-from vitrine.sources.schemas import CLIENTES, VENDAS
+from vitrine.sources.schemas import CLIENTES, PRODUTOS, VENDAS
 from vitrine.sources.tables import TableStore
 
 
@@ -53,3 +54,18 @@ def test_versions_are_compared_by_moving_digests_once(spark, monkeypatch):
     changed = version_diff(sales, sales.where("id_venda <> 3"))
     assert _plan(changed).count("Exchange hashpartitioning") == 1 and "Join" not in _plan(changed)
     assert [(r.id_venda, r.mudanca) for r in changed.collect()] == [(3, "removida")]
+
+
+def test_sales_of_a_category_are_told_apart_in_tasks_of_a_set_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    products = spark.createDataFrame([(1, "p", category, None, None, None) for category in "abb"], PRODUTOS)
+    found = revenue_by_category_month(_sales(spark, months=1), products)
+    assert sorted((r.categoria, r.total_vendas, r.receita_total) for r in found.collect()) == [("a", 30, D("60.00")), ("b", 30, D("120.00"))]
+    assert re.search(r"hashpartitioning\([^\n]*id_venda[^\n]*, 3\), REPARTITION_BY_NUM", _plan(found))
+
+
+def test_keys_are_counted_only_where_they_can_be_hot(spark):
+    big = spark.createDataFrame([(k if k < 50 else 7, k) for k in range(150)], "k long, v long")
+    small = spark.createDataFrame([(k, -k) for k in range(50)], "k long, w long")
+    joined = joins.salted_join(big, small, "k", "v", hot_rows=100, salts=4)
+    assert sorted(r.v for r in joined.collect()) == list(range(150)) and {r.w for r in joined.where("v >= 50").collect()} == {-7}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import latest_quotes
-from vitrine.operators.joins import distinct_keys, null_safe_join, salted_join
+from vitrine.operators.joins import dealt, distinct_keys, salted_join
 from vitrine.operators.ranking import global_row_number
 
 
@@ -119,36 +119,23 @@ def revenue_by_category_month(silver_vendas: DataFrame, produtos: DataFrame) ->
     """Revenue, units and distinct sales per category and calendar month.
 
     Each sale counts once per product row with its id (unknown ids fall
-    under a NULL category). Sums are taken per (month, product) first and
-    scaled by the product row count; distinct sales are counted over
-    (month, category, sale id) after mapping products to categories."""
+    under a NULL category). Products are mapped to categories first; then the
+    rows of one sale are added up per month and category, scaled by the product
+    row count, and the sales counted."""
     cats = produtos.groupBy("id_produto", "categoria").agg(F.count(F.lit(1)).alias("_m"))
-    per_product = silver_vendas.groupBy("ano_venda", "mes_venda", "id_produto").agg(
-        F.sum("receita_total").alias("_rev"), F.sum("quantidade").alias("_qty")
-    )
+    rows = silver_vendas.select("ano_venda", "mes_venda", "id_produto", "id_venda", "receita_total", "quantidade")
     m = F.coalesce(F.col("_m"), F.lit(1))
-    sums = (
-        per_product.join(cats, "id_produto", "left")
-        .groupBy("ano_venda", "mes_venda", "categoria")
-        .agg(
-            F.sum(F.col("_rev") * m).cast("decimal(38,2)").alias("receita_total"),
-            F.sum(F.col("_qty") * m).cast("long").alias("quantidade_total"),
-        )
-    )
-    sale_ids = (
-        silver_vendas.where(F.col("id_venda").isNotNull())
-        .select("ano_venda", "mes_venda", "id_produto", "id_venda")
-        .distinct()
+    keys = ["ano_venda", "mes_venda", "categoria"]
+    mapped = salted_join(rows, cats, "id_produto", "id_venda", "left").select(
+        *keys, "id_venda", (F.col("receita_total") * m).alias("_rev"), (F.col("quantidade") * m).alias("_qty")
     )
-    distinct_sales = (
-        salted_join(sale_ids, cats.select("id_produto", "categoria"), "id_produto", "id_venda", "left")
-        .groupBy("ano_venda", "mes_venda", "categoria")
-        .agg(F.count_distinct("id_venda").alias("total_vendas"))
+    per_sale = dealt(mapped, silver_vendas.count(), *keys, "id_venda").groupBy(*keys, "id_venda").agg(
+        F.sum("_rev").alias("_rev"), F.sum("_qty").alias("_qty")
     )
-    keys = ["ano_venda", "mes_venda", "categoria"]
-    return null_safe_join(sums, distinct_sales, keys, "left").select(
-        *keys, "receita_total", "quantidade_total",
-        F.coalesce(F.col("total_vendas"), F.lit(0)).cast("long").alias("total_vendas"),
+    return per_sale.groupBy(*keys).agg(
+        F.sum("_rev").cast("decimal(38,2)").alias("receita_total"),
+        F.sum("_qty").cast("long").alias("quantidade_total"),
+        F.count("id_venda").alias("total_vendas"),
     )
 
 

@@ -122,27 +122,33 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 HOT_KEY_ROWS = 1_000_000
 SALTS = 64
 
+# Keys are first counted by this many groups of their hashes.
+KEY_GROUPS = 1 << 16
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Values of ``key`` that at least ``hot_rows`` rows have, for broadcast.
+
+    Rows are counted per group of keys, then per key in the groups that have
+    enough of them, so no task holds a count for every key."""
+    keyed = df.where(F.col(key).isNotNull()).select(key, F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("_group"))
+    full = keyed.groupBy("_group").count().where(F.col("count") >= F.lit(hot_rows)).select("_group").collect()  # KEY_GROUPS at most
+    counts = keyed.where(F.col("_group").isin([r._group for r in full])).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # Bounded by rows / hot_rows, and counted before it is broadcast.
+    return bounded_broadcast(counts.where(F.col("_rows") >= F.lit(hot_rows)).select(key))
+
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by, how: str = "inner",
                 hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS, also=None) -> DataFrame:
     """Joins ``big`` to ``small`` (a few rows per key) on ``key`` without
     sending all rows of a hot key to one task.
 
-    Hot keys are found by counting ``big`` per key (partial aggregation, so
-    the count itself is not skewed). Rows of a hot key get a salt from a hash
+    Rows of a hot key (see ``hot_keys``) get a salt from a hash
     of ``spread_by`` (a column or a list of columns; deterministic, so a
     retried task rebuilds the same rows); the hot keys' rows of ``small`` are
     repeated once per salt. Other keys join with salt 0, exactly as a plain
     join. ``also`` is a further condition on columns of both sides."""
-    hot = (
-        big.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(hot_rows))
-        .select(key, F.lit(True).alias("_hot"))
-    )
-    # Bounded by rows / hot_rows, and counted before it is broadcast.
-    hot = bounded_broadcast(hot)
+    hot = hot_keys(big, key, hot_rows).withColumn("_hot", F.lit(True))
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
     # A null key matches nothing, but an outer join keeps its rows: spread them too.
     salt = F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts))).otherwise(F.lit(0))
