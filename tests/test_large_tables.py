@@ -9,6 +9,7 @@ from vitrine.operators import joins, layers, marts
 from vitrine.operators.analytics import revenue_by_category_month
 from vitrine.operators.history import version_diff
 from vitrine.operators.joins import without_keys
+from vitrine.operators.sessions import purchase_sessions
 from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.schemas import CLIENTES, PRODUTOS, VENDAS
 from vitrine.sources.tables import TableStore
@@ -64,6 +65,17 @@ def test_sales_of_a_category_are_told_apart_in_tasks_of_a_set_size(spark, monkey
     assert re.search(r"hashpartitioning\([^\n]*id_venda[^\n]*, 3\), REPARTITION_BY_NUM", _plan(found))
 
 
+def test_sessions_of_a_customer_with_very_many_sales_are_spread_over_days(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    start, minutes = dt.datetime(2025, 1, 1, 20), [0, 0, 25, 200, 230, 245, 270, 1700, 4600, 4625, 9000] + [10000 + 30 * i for i in range(150)]
+    rows = [(i // 2, start + dt.timedelta(minutes=m), c, 1, "x", 1, D("2")) for c in (1, 2) for i, m in enumerate(minutes)]
+    sales = spark.createDataFrame(rows, VENDAS)
+    whole, spread = purchase_sessions(sales), purchase_sessions(sales, hot_rows=100)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, spread.select(*whole.columns).collect()))
+    assert sorted(r.quantidade_total for r in whole.where("id_cliente = 1").collect()) == [1, 1, 2, 3, 4, 150]
+    assert "dia" in _plan(spread) and re.search(r"hashpartitioning\([^\n]*, 4\), REPARTITION_BY_NUM", _plan(whole))
+
+
 def test_keys_are_counted_only_where_they_can_be_hot(spark):
     big = spark.createDataFrame([(k if k < 50 else 7, k) for k in range(150)], "k long, v long")
     small = spark.createDataFrame([(k, -k) for k in range(50)], "k long, w long")

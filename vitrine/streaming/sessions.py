@@ -31,8 +31,11 @@ class SessionStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("id_cliente is not null and data_venda is not null")
         self.arrivals.write(rows.select(*[c.split()[0] for c in ARRIVAL.split(", ")]), batch_id)
-        touched = checkpointed(self.arrivals.read(ARRIVAL, ids=[batch_id]).select("id_cliente").distinct())
-        known = self.arrivals.read(ARRIVAL, up_to=batch_id).join(touched, "id_cliente", "left_semi")
+        known = self.arrivals.read(ARRIVAL, ids=[batch_id])
+        earlier = [b for b in self.arrivals.committed_ids(up_to=batch_id) if b != batch_id]
+        if earlier:
+            touched = checkpointed(known.select("id_cliente").distinct())
+            known = known.unionByName(self.arrivals.read(ARRIVAL, ids=earlier).join(touched, "id_cliente", "left_semi"))
         self.sessions.write(sessions_of(known, self.intervalo), batch_id)
 
     def start(self, sales: DataFrame):
@@ -42,6 +45,8 @@ class SessionStream:
 
     def read(self) -> DataFrame:
         """The current sessions: each customer's from the last batch that named them."""
+        if len(self.sessions.committed_ids()) < 2:  # nothing was replaced yet
+            return self.sessions.read(SESSION)
         rows = self.sessions.read(SESSION, with_batch=True)
         last = rows.groupBy("id_cliente").agg(F.max("batch").alias("batch"))
         return rows.join(last, ["id_cliente", "batch"], "left_semi").drop("batch")
