@@ -9,9 +9,10 @@ from vitrine.operators import joins, layers, marts
 from vitrine.operators.analytics import revenue_by_category_month
 from vitrine.operators.history import version_diff
 from vitrine.operators.joins import without_keys
+from vitrine.operators.pricing import prices_in_force
 from vitrine.operators.sessions import purchase_sessions
 from vitrine.plans.builds import store_silver_vendas
-from vitrine.sources.schemas import CLIENTES, PRODUTOS, VENDAS
+from vitrine.sources.schemas import CLIENTES, PRECO_COMPETIDORES, PRODUTOS, VENDAS
 from vitrine.sources.tables import TableStore
 
 
@@ -81,3 +82,13 @@ def test_keys_are_counted_only_where_they_can_be_hot(spark):
     small = spark.createDataFrame([(k, -k) for k in range(50)], "k long, w long")
     joined = joins.salted_join(big, small, "k", "v", hot_rows=100, salts=4)
     assert sorted(r.v for r in joined.collect()) == list(range(150)) and {r.w for r in joined.where("v >= 50").collect()} == {-7}
+
+
+def test_prices_in_force_are_found_by_moving_quotes_by_product_only(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    quotes = [(p, c, D(p + day), dt.datetime(2025, 1, day)) for p in (1, 2) for c in "ab" for day in (1, 2)]
+    found = prices_in_force(spark.createDataFrame(quotes, PRECO_COMPETIDORES))
+    moves = re.findall(r"Exchange hashpartitioning\((.*)", _plan(found))
+    assert moves and all("REPARTITION_BY_NUM" in move and move.startswith("id_produto") for move in moves)
+    assert sorted((r.id_produto, r.desde.day, r.soma, r.concorrentes) for r in found.collect()) == [
+        (1, 1, D(4), 2), (1, 2, D(6), 2), (2, 1, D(6), 2), (2, 2, D(8), 2)]

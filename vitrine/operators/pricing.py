@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.rules import classe_preco
-from vitrine.operators.joins import salted_join
+from vitrine.operators.joins import dealt, salted_join
 
 
 def _week(time: Column) -> Column:
@@ -22,6 +22,8 @@ def prices_in_force(quotes: DataFrame) -> DataFrame:
     without a name, price or time are ignored. The work grows with the changes of
     a product times its competitors, of which there are few."""
     quotes = quotes.dropna(subset=["id_produto", "nome_concorrente", "preco_concorrente", "data_coleta"])
+    # All steps go by product. Each quote makes a row for every competitor of its product, often ten.
+    quotes = dealt(quotes.select("id_produto", "nome_concorrente", "preco_concorrente", "data_coleta"), 10 * quotes.count(), "id_produto")
     quotes = quotes.groupBy("id_produto", "nome_concorrente", F.col("data_coleta").alias("desde")).agg(F.max("preco_concorrente").alias("preco"))
     # Every competitor of a product at every moment of change, with the price it had by then.
     moments = quotes.select("id_produto", "desde").distinct()
