@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import chat, decontamination, near_duplicates, packing, quality_classifier, quality_rules, queries, sharding
-from vitrine.llm import token_files, toxicity, url_filters
+from vitrine.llm import components, token_files, toxicity, url_filters
 from vitrine.llm.common import shared_path
 from vitrine.llm.fm_index import FMIndex
 from vitrine.llm.set_trie import linked
@@ -143,6 +143,27 @@ def test_trie_connects_what_pairs_connect():
         assert parts(linked(sets, 80)) == parts(every)
 
 
+def test_sets_that_have_met_are_not_compared_again():
+    sets = [np.arange(k, k + 40, dtype=np.uint64) for k in (0, 1, 500, 501, 502, 900)]
+    assert linked(sets, 80) == [(1, 0), (3, 2), (4, 2)]
+    assert linked(sets, 80, [1]) == [(1, 0)]
+    assert linked(sets, 80, [5]) == linked(sets, 80, []) == []
+
+
+def test_each_round_of_a_component_search_moves_links_twice(spark, monkeypatch):
+    moves, stored = [], components.stored
+
+    def watched(df, label):
+        moves.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return stored(df, label)
+
+    monkeypatch.setattr(components, "stored", watched)
+    path = [(i, i + 1) for i in range(10, 40)] + [(7, 3), (3, 7), (3, 3), (5, 7), (5, 7), (60, 50)]
+    got = components.components(spark.createDataFrame(path, "a long, b long")).collect()
+    assert sorted(got) == [(3, 3), (5, 3), (7, 3), *((i, 10) for i in range(10, 41)), (50, 50), (60, 50)]
+    assert moves[0] == 3 and set(moves[1:]) == {2} and len(moves) < 8  # equal links meet once, at first
+
+
 def test_fm_index_finds_every_place():
     rng = np.random.default_rng(4)
     line = np.append(rng.integers(0, 4, 400), 0)

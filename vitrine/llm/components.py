@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import stored
 
 
 def _to_least(arcs: DataFrame) -> DataFrame:
-    """Adds ``m``, the least of ``a`` and all its ``b``."""
-    least = arcs.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return arcs.join(least, "a")
-
-
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+    """Distinct ``arcs`` with ``m``, the least of ``a`` and all its ``b``. Rows
+    move once: equal ones meet where their ``a`` is."""
+    arcs = arcs.repartition("a").distinct()
+    return arcs.withColumn("m", F.least("a", F.min("b").over(Window.partitionBy("a"))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,16 +21,14 @@ def components(links: DataFrame) -> DataFrame:
     their least one, so the rounds grow with the logarithm of the longest path.
     Links that already lead to the least id take a single round.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(links)
+    links = links.where("a <> b").select("a", "b").distinct()
     while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _to_least(large)
-        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = stored(small.where("a <> b").distinct(), "links")
-        now = _state(links)
-        if now == state:
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"), (F.col("m") < F.col("a")).alias("moved"))
+        small = _to_least(large).withColumn("moved", F.expr("moved or m < b"))
+        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"), "moved")
+        links = stored(small.where("a <> b"), "links")
+        if links.where("moved").isEmpty():
             break
-        state = now
+        links = links.select("a", "b")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(links.select("b", "b").distinct())

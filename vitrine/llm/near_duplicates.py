@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from vitrine.llm.common import stored
 from vitrine.llm.components import components
@@ -60,12 +60,13 @@ def ngram_hashes(text: str | None, n: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    h = np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
     n = min(n, len(words))
     grams = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
         grams = _mixed(grams * PRIME + h[k:len(h) - n + 1 + k])
-    return np.unique(grams)
+    grams.sort()
+    return grams[np.append(True, grams[1:] != grams[:-1])]
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -78,17 +79,17 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         _, parts, rounds, take = LEVELS[i]
         take -= fewer
         shuffled = np.sort(_mixed(grams[None] * ODD[:rounds, None]), axis=1)
-        borders = (np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else np.zeros(1, np.uint64)
-        for r, row in enumerate(shuffled):
-            first = np.searchsorted(row, borders)
-            end = np.append(first[1:], len(row))
-            at = first[:, None] + np.arange(take)
-            low = np.where(at < end[:, None], row[np.minimum(at, len(row) - 1)], np.uint64(0))
-            sign = np.arange(parts, dtype=np.uint64) + np.uint64(1000 * (64 * i + r))
-            for k in range(take):
-                sign = _mixed(sign * PRIME + low[:, k])
-            # Parts with hardly any hash would agree by chance.
-            out.append(np.where(end - first >= min(4, len(row)), sign, np.uint64(0)))
+        # All parts of all permutations lie one after the other.
+        part = (shuffled >> np.uint64(65 - parts.bit_length())).astype(np.int64) if parts > 1 else np.zeros(shuffled.shape, np.int64)
+        held = np.bincount((part + parts * np.arange(rounds)[:, None]).ravel(), minlength=SIGNATURES)
+        end, shuffled = np.cumsum(held), shuffled.ravel()
+        at = end - held + np.arange(take)[:, None]
+        low = np.where(at < end, shuffled[np.minimum(at, len(shuffled) - 1)], np.uint64(0))
+        sign = (np.arange(parts) + 1000 * (64 * i + np.arange(rounds)[:, None])).ravel().astype(np.uint64)
+        for row in low:
+            sign = _mixed(sign * PRIME + row)
+        # Parts with hardly any hash would agree by chance.
+        out.append(np.where(held >= min(4, len(grams)), sign, np.uint64(0)))
     return np.concatenate(out).view(np.int64)
 
 
@@ -153,11 +154,13 @@ def _visits(known: DataFrame, percent: int, block_size: int) -> DataFrame:
 
 def _joined(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) within each group of ``block``, ``part`` and ``visitors``, from
-    each id to the least of its component there."""
+    each id to the least of its component there. Only rows that ``ask`` look for
+    others: those that have met before need not be compared again."""
     def join(group: pa.Table) -> pa.Table:
         names, texts = group.column("id").to_pylist(), group.column("text")
         order = sorted(range(len(names)), key=names.__getitem__)
-        pairs = linked([ngram_hashes(texts[i].as_py(), n) for i in order], percent)
+        asking = np.flatnonzero(group.column("ask").to_numpy()[order]).tolist()
+        pairs = linked([ngram_hashes(texts[i].as_py(), n) for i in order], percent, asking)
         names.sort()
         return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
 
@@ -197,7 +200,7 @@ def near_duplicate_components(
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts") * block_size) < PIVOTS
     dealt = texts.withColumn("part", F.explode(F.when((F.col("parts") > 1) & pivot, every).otherwise(F.array(own))))
-    links = stored(_joined(dealt.withColumn("visitors", F.lit(0)), n, percent), "links")
+    links = stored(_joined(dealt.withColumns({"visitors": F.lit(0), "ask": F.lit(True)}), n, percent), "links")
     large = blocks.where("parts > 1").withColumn("part", own)
     if not large.isEmpty():
         known = large.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -213,7 +216,8 @@ def near_duplicate_components(
         hosts = texts.join(groups, ["block", "part"]).withColumn("visitors", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         guests = texts.drop("block", "part").join(visits, "id").join(groups, ["block", "part"])
         guests = guests.withColumn("visitors", F.pmod(F.xxhash64("id", F.lit(2)), F.col("groups")).cast("int"))
-        links = links.unionAll(_joined(hosts.unionByName(guests), n, percent))
+        met = hosts.withColumn("ask", F.lit(False)).unionByName(guests.withColumn("ask", F.lit(True)))
+        links = links.unionAll(_joined(met, n, percent))
 
     found = components(links).withColumnRenamed("id", "class")
     named = classes.join(found, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))

@@ -58,10 +58,11 @@ def build(sets: list[np.ndarray]) -> _Node:
     return root
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked(sets: list[np.ndarray], percent: int, asking: list[int] | None = None) -> list[tuple[int, int]]:
     """Components of the sets under links of Jaccard similarity ``percent`` / 100
     or more, as pairs (i, j): every set but the first of its component, and that
-    first one. Sets must not be empty."""
+    first one. Sets must not be empty. With ``asking``, only links of the sets at
+    these places count."""
     if len(sets) < 2:
         return []
     sets, n_ranks = ordered_sets(sets)
@@ -73,7 +74,8 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         return i
 
     has = np.zeros(n_ranks, bool)
-    for x, own in enumerate(sets):
+    for x in range(len(sets)) if asking is None else asking:
+        own = sets[x]
         has[own] = True
         size = len(own)
         todo = [(root, 0, False)]
