@@ -25,7 +25,7 @@ from vitrine.functions.rules import (
     percent_gap,
     segmento_cliente,
 )
-from vitrine.operators.joins import null_safe_join
+from vitrine.operators.joins import dealt, null_safe_join
 from vitrine.operators.ranking import global_row_number
 
 CLIENTES_SEGMENTACAO_COLUMNS = [
@@ -58,8 +58,8 @@ def int_receita_por_cliente(silver_vendas: DataFrame, silver_clientes: DataFrame
     sales are absent."""
     # Nearly every sale has an id of its own, so tasks that read sales would fill
     # their memory with ids and merge hardly any: the rows are dealt by id first.
-    dealt = silver_vendas.select("id_cliente", "id_venda", "receita_total", "data_venda_date").repartition("id_cliente", "id_venda")
-    per_customer = dealt.groupBy("id_cliente").agg(
+    sales = silver_vendas.select("id_cliente", "id_venda", "receita_total", "data_venda_date")
+    per_customer = dealt(sales, silver_vendas.count(), "id_cliente", "id_venda").groupBy("id_cliente").agg(
         F.sum("receita_total").alias("_rev"),
         F.count("receita_total").alias("_n"),
         F.count_distinct("id_venda").alias("total_compras"),
