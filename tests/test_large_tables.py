@@ -42,11 +42,12 @@ def test_many_new_keys_do_not_move_the_stored_rows(spark):
     assert [r.v for r in every.collect()] == ["d"]
 
 
-def test_ids_are_dealt_before_they_are_told_apart(spark):
+def test_ids_are_dealt_before_they_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
     sales = store_silver_vendas(TableStore(spark, tempfile.mkdtemp(prefix="st-")), _sales(spark))
     customers = layers.silver_clientes(spark.createDataFrame([], CLIENTES))
     for mart, dealt in ((marts.vendas_temporais(sales), 2), (marts.int_receita_por_cliente(sales, customers), 1)):
-        steps = re.findall(r"Exchange hashpartitioning\([^\n]*REPARTITION_BY_COL[^\n]*\n[^\n]*?(\w+)[ (]", _plan(mart))
+        steps = re.findall(r"Exchange hashpartitioning\([^\n]*, 3\), REPARTITION_BY_NUM[^\n]*\n[^\n]*?(\w+)[ (]", _plan(mart))
         assert len(steps) == dealt and "HashAggregate" not in steps
 
 

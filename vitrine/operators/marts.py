@@ -107,9 +107,10 @@ def vendas_temporais(silver_vendas: DataFrame) -> DataFrame:
         F.sum("quantidade").alias("quantidade_total"),
         F.count("receita_total").alias("_n"),
     )
-    dealt = lambda name: hours.select(*keys, name).repartition(*keys, name)
-    sales = dealt("id_venda").groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
-    buyers = dealt("id_cliente").groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
+    rows = silver_vendas.count()
+    ids = lambda name: dealt(hours.select(*keys, name), rows, *keys, name)
+    sales = ids("id_venda").groupBy(*keys).agg(F.count_distinct("id_venda").alias("total_vendas"))
+    buyers = ids("id_cliente").groupBy(*keys).agg(F.count_distinct("id_cliente").alias("total_clientes_unicos"))
     hourly = null_safe_join(null_safe_join(sums, sales, keys), buyers, keys)
     d = F.col("data_venda")
     return hourly.select(
