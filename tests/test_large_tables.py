@@ -10,6 +10,7 @@ from vitrine.operators.analytics import revenue_by_category_month
 from vitrine.operators.history import version_diff
 from vitrine.operators.joins import without_keys
 from vitrine.operators.pricing import prices_in_force
+from vitrine.operators.quality import check_unique
 from vitrine.operators.sessions import purchase_sessions
 from vitrine.plans.builds import store_silver_vendas
 from vitrine.sources.schemas import CLIENTES, PRECO_COMPETIDORES, PRODUTOS, VENDAS
@@ -51,6 +52,13 @@ def test_ids_are_dealt_before_they_are_told_apart(spark, monkeypatch):
         assert len(steps) == dealt and "HashAggregate" not in steps
 
 
+def test_key_values_are_dealt_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    repeated = check_unique(_sales(spark).unionByName(_sales(spark).where("id_venda = 3")), "id_venda")
+    assert re.findall(r"Exchange hashpartitioning\([^\n]*", _plan(repeated))[0].count(", 4), REPARTITION_BY_NUM") == 1
+    assert _plan(repeated).count("Exchange") == 1 and [tuple(r) for r in repeated.collect()] == [(3, 2)]
+
+
 def test_versions_are_compared_by_moving_digests_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 10)
     sales = _sales(spark)
