@@ -7,12 +7,13 @@ from decimal import Decimal as D
 
 from vitrine.operators import joins, layers, marts
 from vitrine.operators.analytics import revenue_by_category_month
-from vitrine.operators.history import version_diff
+from vitrine.operators.history import latest_quotes, version_diff
 from vitrine.operators.joins import without_keys
 from vitrine.operators.pricing import prices_in_force
 from vitrine.operators.quality import check_unique
 from vitrine.operators.sessions import purchase_sessions
 from vitrine.plans.builds import store_silver_vendas
+from vitrine.plans.history import PriceHistory, snapshot_run
 from vitrine.sources.schemas import CLIENTES, PRECO_COMPETIDORES, PRODUTOS, VENDAS
 from vitrine.sources.tables import TableStore
 
@@ -101,3 +102,17 @@ def test_prices_in_force_are_found_by_moving_quotes_by_product_only(spark, monke
     assert moves and all("REPARTITION_BY_NUM" in move and move.startswith("id_produto") for move in moves)
     assert sorted((r.id_produto, r.desde.day, r.soma, r.concorrentes) for r in found.collect()) == [
         (1, 1, D(4), 2), (1, 2, D(6), 2), (2, 1, D(6), 2), (2, 2, D(8), 2)]
+
+
+def test_open_prices_move_once_and_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="st-"))
+    quotes = lambda day: spark.createDataFrame([(p, "a", D(p * day if p < 3 else p), dt.datetime(2025, 1, day)) for p in range(1, 31)], PRECO_COMPETIDORES)
+    for day in (1, 2):
+        snapshot_run(store, "h", quotes(day), dt.datetime(2025, 1, day + 1))
+    still_open = PriceHistory(store, "h").still_open()
+    for found, tasks in ((still_open, 4), (latest_quotes(quotes(2)), 3)):
+        moves = re.findall(r"Exchange hashpartitioning\((.*)", _plan(found))
+        assert len(moves) == 1 and f", {tasks}), REPARTITION_BY_NUM" in moves[0]
+        assert "Join" not in _plan(found) and "SortAggregate" not in _plan(found)
+        assert {r.id_produto: r.preco_concorrente for r in found.collect()} == {p: D(p * 2 if p < 3 else p) for p in range(1, 31)}

@@ -82,20 +82,21 @@ def incremental_upsert(target: DataFrame, delta: DataFrame, key: str = "id_venda
     return without_keys(target, key, keys).unionByName(delta.select(*target.columns))
 
 
-def latest_quotes(quotes: DataFrame) -> DataFrame:
+def latest_quotes(quotes: DataFrame, rows: int | None = None) -> DataFrame:
     """The latest quote per (id_produto, nome_concorrente): latest
     data_coleta, ties by higher price, NULLs lowest. Rows with a NULL key
-    are left out. A max over a struct is a plain aggregate, so repeated and
-    hot keys are combined in each task before the shuffle."""
+    are left out.
+
+    Quotes are dealt by key to tasks of a set size, for ``rows`` rows (those of
+    ``quotes``, if not given). Prices of one time are compared before times
+    are, so each step keeps plain values that Spark aggregates without sorting."""
     keyed = quotes.where(F.col("id_produto").isNotNull() & F.col("nome_concorrente").isNotNull())
-    best = keyed.groupBy(*HISTORY_KEYS).agg(
-        F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l")
-    )
+    keyed = dealt(keyed.select(*HISTORY_KEYS, "preco_concorrente", "data_coleta"), quotes.count() if rows is None else rows, *HISTORY_KEYS)
+    price, time = F.col("preco_concorrente"), F.col("data_coleta")
+    best = keyed.groupBy(*HISTORY_KEYS, "data_coleta").agg(F.max(price).alias("preco_concorrente")).groupBy(*HISTORY_KEYS).agg(
+        F.max_by(price, time).alias("_timed"), F.max(F.when(time.isNull(), price)).alias("_untimed"), F.max(time).alias("data_coleta"))
     return best.select(
-        *HISTORY_KEYS,
-        F.col("_l.preco_concorrente").alias("preco_concorrente"),
-        F.col("_l.data_coleta").alias("data_coleta"),
-    )
+        *HISTORY_KEYS, F.when(time.isNotNull(), F.col("_timed")).otherwise(F.col("_untimed")).alias("preco_concorrente"), "data_coleta")
 
 
 def empty_history(spark) -> DataFrame:
@@ -103,58 +104,50 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
+def _version(valid_from, valid_to, prefix: str = "") -> list:
+    """The columns of a version whose price and collection time are in the
+    columns with ``prefix``. Its id follows from its key and its start."""
+    scd_id = F.md5(F.concat_ws("|", F.col("id_produto").cast("string"), F.col("nome_concorrente"), valid_from.cast("string")))
+    return [*[F.col(c) for c in HISTORY_KEYS], *[F.col(prefix + c).alias(c) for c in ("preco_concorrente", "data_coleta")],
+            scd_id.alias("scd_id"), valid_from.alias("updated_at"), valid_from.alias("valid_from"), valid_to.cast("timestamp_ntz").alias("valid_to")]
+
+
+def newest_versions(versions: DataFrame, rows: int) -> DataFrame:
+    """The open version of each key, from all ``versions`` ever opened or from
+    any of them that hold it: a version is only closed by opening the next one,
+    so the newest is open. ``versions`` are dealt by key, for ``rows`` rows."""
+    start = F.col("valid_from")
+    newest = dealt(versions.select(*HISTORY_KEYS, "preco_concorrente", "data_coleta", "valid_from"), rows, *HISTORY_KEYS).groupBy(*HISTORY_KEYS).agg(
+        F.max_by("preco_concorrente", start).alias("preco_concorrente"), F.max_by("data_coleta", start).alias("data_coleta"), F.max(start).alias("valid_from"))
+    return newest.select(*_version(start, F.lit(None)))
+
+
+def snapshot_changes(versions: DataFrame, quotes: DataFrame, as_of) -> DataFrame:
+    """What one snapshot run at ``as_of`` changes: versions that it closes, and
+    those that it opens for keys with a new or another price. ``versions`` must
+    hold the open version of each key and may hold earlier ones.
+
+    Versions and quotes are dealt by key alike, so each moves once and they meet
+    where they are."""
+    at = wall_time(as_timestamp(as_of))
+    rows = versions.count() + quotes.count()
+    opened = newest_versions(versions, rows).select(
+        *HISTORY_KEYS, *[F.col(c).alias("_" + c) for c in ("preco_concorrente", "data_coleta", "valid_from")])
+    known = F.col("_valid_from").isNotNull()
+    changed = latest_quotes(quotes, rows).join(opened, HISTORY_KEYS, "left").where(
+        ~known | ~F.col("preco_concorrente").eqNullSafe(F.col("_preco_concorrente")))
+    old = F.when(known, F.struct(*_version(F.col("_valid_from"), at, "_")))
+    new = F.struct(*_version(at, F.lit(None)))
+    return changed.select(F.explode(F.array_compact(F.array(old, new))).alias("v")).select("v.*").select(*HISTORY_COLUMNS)
+
+
 def snapshot_scd2(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
-    """Applies one snapshot run at ``as_of`` to a type-2 history.
-
-    Closed versions pass through. Open versions are joined once (full outer,
-    on the key) with the latest quotes; each joined row yields the open
-    version (closed at ``as_of`` when the price changed) and, for a new or
-    changed key, a new open version."""
-    as_of = as_timestamp(as_of)
-    at = wall_time(as_of)
-    closed = history.where(F.col("valid_to").isNotNull())
-    opened = history.where(F.col("valid_to").isNull())
-    h = opened.select(*[F.col(c).alias("h_" + c) for c in HISTORY_COLUMNS])
-    s = latest.select(*[F.col(c).alias("s_" + c) for c in HISTORY_KEYS + ["preco_concorrente", "data_coleta"]])
-    j = h.join(
-        s,
-        (F.col("h_id_produto") == F.col("s_id_produto")) & (F.col("h_nome_concorrente") == F.col("s_nome_concorrente")),
-        "full_outer",
-    )
-    has_h = F.col("h_scd_id").isNotNull()
-    has_s = F.col("s_id_produto").isNotNull()
-    changed = has_h & has_s & ~F.col("h_preco_concorrente").eqNullSafe(F.col("s_preco_concorrente"))
-    old_version = F.when(
-        has_h,
-        F.struct(
-            F.col("h_id_produto").alias("id_produto"),
-            F.col("h_nome_concorrente").alias("nome_concorrente"),
-            F.col("h_preco_concorrente").alias("preco_concorrente"),
-            F.col("h_data_coleta").alias("data_coleta"),
-            F.col("h_scd_id").alias("scd_id"),
-            F.col("h_updated_at").alias("updated_at"),
-            F.col("h_valid_from").alias("valid_from"),
-            F.when(changed, at).otherwise(F.col("h_valid_to")).alias("valid_to"),
-        ),
-    )
-    scd_id = F.md5(
-        F.concat_ws("|", F.col("s_id_produto").cast("string"), F.col("s_nome_concorrente"), at.cast("string"))
-    )
-    new_version = F.when(
-        (~has_h & has_s) | changed,
-        F.struct(
-            F.col("s_id_produto").alias("id_produto"),
-            F.col("s_nome_concorrente").alias("nome_concorrente"),
-            F.col("s_preco_concorrente").alias("preco_concorrente"),
-            F.col("s_data_coleta").alias("data_coleta"),
-            scd_id.alias("scd_id"),
-            at.alias("updated_at"),
-            at.alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        ),
-    )
-    versions = j.select(F.explode(F.array_compact(F.array(old_version, new_version))).alias("v")).select("v.*")
-    return closed.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS))
+    """Applies one snapshot run at ``as_of`` to a whole type-2 history: open
+    versions with another price are closed, and new ones follow them."""
+    changes = snapshot_changes(history.where(F.col("valid_to").isNull()), latest, as_of)
+    closed = changes.where(F.col("valid_to").isNotNull()).select(*HISTORY_KEYS, "valid_from", F.col("valid_to").alias("_closed"))
+    kept = history.join(closed, [*HISTORY_KEYS, "valid_from"], "left").withColumn("valid_to", F.coalesce("valid_to", "_closed"))
+    return kept.select(*HISTORY_COLUMNS).unionByName(changes.where(F.col("valid_to").isNull()))
 
 
 def price_change_counts(history: DataFrame) -> DataFrame:

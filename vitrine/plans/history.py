@@ -164,12 +164,15 @@ class PriceHistory:
         """Versions that the runs (all, or ``ids``) opened or closed."""
         return self.runs.read(_RUN_SCHEMA, ids=ids).where(F.col("aberta") == opened).select(*ops.HISTORY_COLUMNS)
 
-    def still_open(self) -> DataFrame:
-        """The newest stored open set and what was opened since, without what was closed since."""
+    def _opened(self) -> DataFrame:
+        """The newest stored open set and what was opened since."""
         stored = self.open_sets.committed_ids()[-1:]
         since = [run for run in self.runs.committed_ids() if not stored or run > stored[0]]
-        opened = self.open_sets.read(ops.HISTORY_SCHEMA, ids=stored).unionByName(self._changes(True, since))
-        return opened.join(self._changes(False, since).select("scd_id"), "scd_id", "left_anti").select(*ops.HISTORY_COLUMNS)
+        return self.open_sets.read(ops.HISTORY_SCHEMA, ids=stored).unionByName(self._changes(True, since))
+
+    def still_open(self) -> DataFrame:
+        opened = self._opened()
+        return ops.newest_versions(opened, opened.count())
 
     def read(self) -> DataFrame:
         return self._changes(False).unionByName(self.still_open())
@@ -181,9 +184,7 @@ class PriceHistory:
         as_of = ops.as_timestamp(as_of)
         last = self.last_as_of()
         if last is None or as_of > last:
-            updated = ops.snapshot_scd2(self.still_open(), ops.latest_quotes(quotes), as_of)
-            at = wall_time(as_of)
-            changed = updated.where((F.col("valid_from") == at) | (F.col("valid_to") == at))
+            changed = ops.snapshot_changes(self._opened(), quotes, as_of)
             self.runs.write(
                 changed.withColumn("aberta", F.col("valid_to").isNull()), self._run_id(as_of), partition_by=["aberta"]
             )
