@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from vitrine.operators import joins, layers, marts
 from vitrine.operators.analytics import revenue_by_category_month
-from vitrine.operators.history import latest_quotes, version_diff
+from vitrine.operators.history import HISTORY_SCHEMA, latest_quotes, price_volatility, version_diff
 from vitrine.operators.joins import without_keys
 from vitrine.operators.pricing import prices_in_force
 from vitrine.operators.quality import check_unique
@@ -116,3 +116,13 @@ def test_open_prices_move_once_and_are_not_sorted(spark, monkeypatch):
         assert len(moves) == 1 and f", {tasks}), REPARTITION_BY_NUM" in moves[0]
         assert "Join" not in _plan(found) and "SortAggregate" not in _plan(found)
         assert {r.id_produto: r.preco_concorrente for r in found.collect()} == {p: D(p * 2 if p < 3 else p) for p in range(1, 31)}
+
+
+def test_versions_of_a_price_are_put_in_order_in_tasks_of_a_set_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    day = lambda d: dt.datetime(2025, 1, d)
+    rows = [(p, "a", D(price), day(d), f"{p}-{d}", day(d), day(d), None) for p in range(15) for d, price in ((1, 10), (2, 15))]
+    found = price_volatility(spark.createDataFrame(rows, HISTORY_SCHEMA))
+    moves = re.findall(r"Exchange hashpartitioning\((.*)", _plan(found))
+    assert len(moves) == 1 and ", 3), REPARTITION_BY_NUM" in moves[0]
+    assert sorted(map(tuple, found.collect())) == [(p, "a", 1, 50.0) for p in range(15)]

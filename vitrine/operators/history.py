@@ -169,7 +169,8 @@ def price_volatility(history: DataFrame) -> DataFrame:
     from zero, counts but has no relative size."""
     before = F.lag("preco_concorrente").over(Window.partitionBy(*HISTORY_KEYS).orderBy("valid_from"))
     old, new = F.col("_old").cast("double"), F.col("preco_concorrente").cast("double")
-    return history.withColumn("_old", before).groupBy(*HISTORY_KEYS).agg(
+    versions = dealt(history.select(*HISTORY_KEYS, "preco_concorrente", "valid_from"), history.count(), *HISTORY_KEYS)
+    return versions.withColumn("_old", before).groupBy(*HISTORY_KEYS).agg(
         (F.count(F.lit(1)) - F.lit(1)).alias("mudancas"),
         F.max(F.when(old > 0, F.abs(new - old) / old * 100)).alias("maior_variacao_pct"),
     )
