@@ -126,3 +126,17 @@ def test_versions_of_a_price_are_put_in_order_in_tasks_of_a_set_size(spark, monk
     moves = re.findall(r"Exchange hashpartitioning\((.*)", _plan(found))
     assert len(moves) == 1 and ", 3), REPARTITION_BY_NUM" in moves[0]
     assert sorted(map(tuple, found.collect())) == [(p, "a", 1, 50.0) for p in range(15)]
+
+
+def test_sales_move_once_to_their_customer(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    rows = [(i // 2, dt.datetime(2025, 1, 5), c, 1, "x", 1, D("2")) for c, n in ((1, 40), (2, 6), (None, 4)) for i in range(n)]
+    sales = layers.silver_vendas(spark.createDataFrame(rows, VENDAS))
+    customers = layers.silver_clientes(spark.createDataFrame([], CLIENTES))
+    plain, spread = (marts.int_receita_por_cliente(sales, customers, **hot) for hot in ({}, {"hot_rows": 20}))
+    moves = re.findall(r"Exchange hashpartitioning\((id_cliente#\d+)L?, (.*)", _plan(plain))
+    dealt = [customer for customer, rest in moves if "REPARTITION_BY_NUM" in rest]
+    assert len(dealt) == 1 and [rest.split(",")[0] for customer, rest in moves if customer == dealt[0]] == ["5)"]
+    assert re.search(r"hashpartitioning\(id_cliente#\d+L?, id_venda", _plan(spread))
+    for found in (plain, spread):
+        assert {r.id_cliente: (r.total_compras, r.receita_total) for r in found.collect()} == {1: (20, D(80)), 2: (3, D(12)), None: (2, D(8))}

@@ -2,8 +2,12 @@
 
 import json
 
+from pyspark.sql import functions as F
+
+from vitrine.plans.builds import customer_revenue, silver_sales_build, stored_mart
 from vitrine.plans.dashboard import dashboard_refresh
 from vitrine.plans.report import daily_report_run
+from vitrine.sources.tables import TableStore
 
 
 def test_dashboard_pages_hold_every_panel(spark, data_dir):
@@ -24,3 +28,19 @@ def test_daily_report_keeps_section_order(spark, data_dir):
     sections = [r.secao for r in rows]
     assert sections[0] == "vendas_recentes" and sections[-1] == "produtos_criticos"
     assert sections.count("vendas_recentes") == 7 and [r.ordem for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_marts_built_one_after_another_share_the_stored_sales(spark, data_dir, tmp_path):
+    lake = f"{tmp_path}/lake"
+    for table in ("vendas", "clientes"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").write.parquet(f"{lake}/{table}.parquet")
+    store = TableStore.for_lake(spark, lake)
+    stored_mart(spark, lake, "vendas_temporais")
+    version = store.latest_version("silver_vendas")
+    # Sales that a later run adds belong to the table, not to the marts of the lake.
+    store.increments("silver_vendas").write(store.read("silver_vendas").limit(1).withColumn("id_venda", F.lit(-1).cast("long")), 1)
+    customers = stored_mart(spark, lake, "clientes_segmentacao")
+    assert store.latest_version("silver_vendas") == version
+    assert customers.agg(F.sum("total_compras")).first() == customer_revenue(spark, lake).agg(F.sum("total_compras")).first()
+    silver_sales_build(spark, lake)
+    assert store.latest_version("silver_vendas") != version

@@ -25,7 +25,7 @@ from vitrine.functions.rules import (
     percent_gap,
     segmento_cliente,
 )
-from vitrine.operators.joins import dealt, null_safe_join
+from vitrine.operators.joins import HOT_KEY_ROWS, dealt, hot_keys, null_safe_join
 from vitrine.operators.ranking import global_row_number
 
 CLIENTES_SEGMENTACAO_COLUMNS = [
@@ -51,21 +51,33 @@ def dimension_versions(dim: DataFrame, cols: list[str]) -> DataFrame:
     return dim.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def int_receita_por_cliente(silver_vendas: DataFrame, silver_clientes: DataFrame) -> DataFrame:
+def int_receita_por_cliente(silver_vendas: DataFrame, silver_clientes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Revenue, distinct purchases, mean ticket and first and last purchase
     date per (id_cliente, nome_cliente, estado) seen in sales. Sales of
     unknown or NULL customers keep NULL name and state; customers without
     sales are absent."""
     # Nearly every sale has an id of its own, so tasks that read sales would fill
-    # their memory with ids and merge hardly any: the rows are dealt by id first.
-    sales = silver_vendas.select("id_cliente", "id_venda", "receita_total", "data_venda_date")
-    per_customer = dealt(sales, silver_vendas.count(), "id_cliente", "id_venda").groupBy("id_cliente").agg(
-        F.sum("receita_total").alias("_rev"),
-        F.count("receita_total").alias("_n"),
-        F.count_distinct("id_venda").alias("total_compras"),
-        F.min("data_venda_date").alias("primeira_compra"),
-        F.max("data_venda_date").alias("ultima_compra"),
-    )
+    # their memory with ids and merge hardly any: the rows are dealt by customer
+    # first. Only those of customers with very many are dealt by sale as well.
+    sales, rows = silver_vendas.select("id_cliente", "id_venda", "receita_total", "data_venda_date"), silver_vendas.count()
+
+    def totals(part: DataFrame, *keys: str) -> DataFrame:
+        return dealt(part, rows, *keys).groupBy("id_cliente").agg(
+            F.sum("receita_total").alias("_rev"),
+            F.count("receita_total").alias("_n"),
+            F.count_distinct("id_venda").alias("total_compras"),
+            F.min("data_venda_date").alias("primeira_compra"),
+            F.max("data_venda_date").alias("ultima_compra"),
+        )
+
+    unknown = F.col("id_cliente").isNull()
+    hot = hot_keys(sales, "id_cliente", hot_rows)
+    if hot.isEmpty() and sales.where(unknown).count() < hot_rows:
+        per_customer = totals(sales, "id_cliente")
+    else:
+        many = sales.join(hot, "id_cliente", "left_semi").unionByName(sales.where(unknown))
+        few = sales.where(~unknown).join(hot, "id_cliente", "left_anti")
+        per_customer = totals(few, "id_cliente").unionByName(totals(many, "id_cliente", "id_venda"))
     versions = dimension_versions(silver_clientes, ["id_cliente", "nome_cliente", "estado"])
     joined = per_customer.join(versions, "id_cliente", "left")
     m = F.coalesce(F.col("_m"), F.lit(1))
